@@ -185,8 +185,8 @@ def _tukey_frame(moments: DataFrame, group_col: str, by: Sequence[str]) -> DataF
     by = list(by)
     ss = F.when(F.col("n") > 1, (F.col("n") - 1) * F.col("_var")).otherwise(F.lit(0.0))
     seg = (moments.groupBy(*by)
-                  .agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"), F.sum(ss).alias("_ssw"))
-                  .withColumn("df_error", (F.col("N") - F.col("k")).cast("double"))
+                  .agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("_total_n"), F.sum(ss).alias("_ssw"))
+                  .withColumn("df_error", (F.col("_total_n") - F.col("k")).cast("double"))
                   .withColumn("mse", F.when(F.col("df_error") >= 1, F.col("_ssw") / F.col("df_error")))
                   .withColumn("q_crit", tukey_quantile(1 - ALPHA, F.col("k"), F.col("df_error"))))
     return _segment_join(moments, seg, by)
@@ -324,37 +324,42 @@ def shapiro_wilk(df: DataFrame, value: str, keys: Sequence[str] = (), alpha: flo
     moments = rows.groupBy(*keys).agg((F.var_pop(F.col(value).cast("double")) * F.count(value)).alias("_ssx"))
     g = ends.join(sums, on=keys) if keys else _segment_join(ends, sums, ())
     g = g.join(moments, on=keys) if keys else _segment_join(g, moments, ())
-    n = F.col("group_n").cast("double")
-    m1 = normal.ndtri((F.lit(1.0) - 0.375) / (n + 0.25))
-    m2 = normal.ndtri((F.lit(2.0) - 0.375) / (n + 0.25))
-    ssumm2 = F.sqrt(F.col("_mm"))
-    rsn = F.lit(1.0) / F.sqrt(n)
-    a1 = _poly_low_first(SW_C1, rsn) - m1 / ssumm2
-    a2 = _poly_low_first(SW_C2, rsn) - m2 / ssumm2
-    fac_big = F.sqrt((F.col("_mm") - 2 * m1 * m1 - 2 * m2 * m2) / (F.lit(1.0) - 2 * a1 * a1 - 2 * a2 * a2))
-    fac_small = F.sqrt((F.col("_mm") - 2 * m1 * m1) / (F.lit(1.0) - 2 * a1 * a1))
-    fac = F.when(n > 5, fac_big).otherwise(fac_small)
-    lin = (F.col("_a") / fac + (a1 + m1 / fac) * (F.col("_xn") - F.col("_x1"))
-           + F.when(n > 5, (a2 + m2 / fac) * (F.col("_xn1") - F.col("_x2"))).otherwise(F.lit(0.0)))
-    lin3 = F.lit(math.sqrt(0.5)) * (F.col("_xn") - F.col("_x1"))
-    w_raw = F.when(n == 3, lin3 * lin3).otherwise(lin * lin) / F.col("_ssx")
-    defined = (n >= 3) & (F.col("_ssx") > 0)
-    w = F.when(defined, F.least(w_raw, F.lit(1.0)))
+    n = F.col("_nd")
+    col = F.col
+    # Each step is a named column, so later expressions refer to it instead of
+    # copying its expression tree.
+    g = (g.withColumn("_nd", F.col("group_n").cast("double"))
+          .withColumn("_m1", normal.ndtri((F.lit(1.0) - 0.375) / (n + 0.25)))
+          .withColumn("_m2", normal.ndtri((F.lit(2.0) - 0.375) / (n + 0.25)))
+          .withColumn("_rsn", F.lit(1.0) / F.sqrt(n))
+          .withColumn("_a1", _poly_low_first(SW_C1, col("_rsn")) - col("_m1") / F.sqrt(col("_mm")))
+          .withColumn("_a2", _poly_low_first(SW_C2, col("_rsn")) - col("_m2") / F.sqrt(col("_mm")))
+          .withColumn("_fac", F.when(n > 5, F.sqrt((col("_mm") - 2 * col("_m1") * col("_m1") - 2 * col("_m2") * col("_m2"))
+                                                  / (F.lit(1.0) - 2 * col("_a1") * col("_a1") - 2 * col("_a2") * col("_a2"))))
+                               .otherwise(F.sqrt((col("_mm") - 2 * col("_m1") * col("_m1"))
+                                                 / (F.lit(1.0) - 2 * col("_a1") * col("_a1")))))
+          .withColumn("_lin", F.when(n == 3, F.lit(math.sqrt(0.5)) * (col("_xn") - col("_x1")))
+                               .otherwise(col("_a") / col("_fac")
+                                          + (col("_a1") + col("_m1") / col("_fac")) * (col("_xn") - col("_x1"))
+                                          + F.when(n > 5, (col("_a2") + col("_m2") / col("_fac")) * (col("_xn1") - col("_x2")))
+                                          .otherwise(F.lit(0.0))))
+          .withColumn("statistic", F.when((n >= 3) & (col("_ssx") > 0),
+                                          F.least(col("_lin") * col("_lin") / col("_ssx"), F.lit(1.0))))
+          .withColumn("_y", F.log(F.lit(1.0) - col("statistic")))
+          .withColumn("_gamma", _poly_low_first(SW_GAMMA, n))
+          .withColumn("_ln_n", F.log(n)))
+    w, y, gamma = col("statistic"), col("_y"), col("_gamma")
     # p-value: exact for n = 3, Royston's normal approximation otherwise.
     p3 = F.greatest(F.lit(6.0 / math.pi) * (F.asin(F.sqrt(w)) - F.lit(math.pi / 3.0)), F.lit(0.0))
-    y = F.log(F.lit(1.0) - w)
-    gamma = _poly_low_first(SW_GAMMA, n)
     small_z = (-F.log(gamma - y) - _poly_low_first(SW_C3, n)) / F.exp(_poly_low_first(SW_C4, n))
-    ln_n = F.log(n)
-    big_z = (y - _poly_low_first(SW_C5, ln_n)) / F.exp(_poly_low_first(SW_C6, ln_n))
-    z = F.when(n <= 11, F.when(y < gamma, small_z)).otherwise(big_z)
-    g = (g.withColumn("statistic", w).withColumn("_z", z)
-          .withColumn("_p_tail", normal_upper_tail(F.col("_z"))))
-    p = (F.when(F.col("statistic").isNull(), F.lit(None).cast("double"))
+    big_z = (y - _poly_low_first(SW_C5, col("_ln_n"))) / F.exp(_poly_low_first(SW_C6, col("_ln_n")))
+    g = (g.withColumn("_z", F.when(n <= 11, F.when(y < gamma, small_z)).otherwise(big_z))
+          .withColumn("_p_tail", normal_upper_tail(col("_z"))))
+    p = (F.when(w.isNull(), F.lit(None).cast("double"))
          .when(n == 3, p3)
-         .when(F.col("statistic") >= 1.0, F.lit(1.0))
+         .when(w >= 1.0, F.lit(1.0))
          .when((n <= 11) & (y >= gamma), F.lit(1e-99))
-         .otherwise(F.col("_p_tail")))
+         .otherwise(col("_p_tail")))
     out = (g.withColumn("p_value", p)
             .withColumn("reject", verdict(F.col("p_value"), alpha)))
     return out.select(*keys, F.lit("shapiro_wilk").alias("test"), F.col("group_n").alias("n"), "statistic",
