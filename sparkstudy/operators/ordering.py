@@ -8,7 +8,8 @@ single task. The helpers here keep every step distributed:
 * positions within a group come from range buckets: approximate bucket
   bounds per group, exact counts per bucket, a prefix sum over the small
   bucket table, and a window inside each bucket only;
-* global row numbers use range partitioning and per-partition offsets.
+* global row numbers use deterministic blocks of the order, block offsets
+  from a small count table, and a window inside each block.
 """
 
 from __future__ import annotations
@@ -115,29 +116,31 @@ def expand_positions(pos: DataFrame, chunk: int = 1 << 20) -> DataFrame:
                   .drop("_chunk", "_start", "_end"))
 
 
-def dense_row_index(df: DataFrame, order_cols: Sequence[str], out: str = "row_index",
-                    partitions: int | None = None) -> DataFrame:
+def dense_row_index(df: DataFrame, order_cols: Sequence[str], split_col: str, out: str = "row_index",
+                    block_size: int = 1 << 20) -> DataFrame:
     """Numbers rows 0..n-1 by ``order_cols`` (which must be unique), with no gaps.
 
-    Rows are range-partitioned on the order, sorted within partitions, counted
-    per partition; a prefix sum over the per-partition counts (one row per
-    partition, a proven bound for the broadcast) turns local numbers into
-    global ones. No step puts all rows in one task.
-    """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
-                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    part_w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-                     .withColumn("_offset", F.coalesce(F.sum("_cnt").over(part_w), F.lit(0)))
-                     .drop("_cnt"))
-    return (ranged.join(F.broadcast(offsets), on="_part", how="inner")
-                  .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-                  .drop("_mid", "_part", "_local", "_offset"))
+    Rows fall into contiguous blocks of the order: the order columns before
+    ``split_col`` plus ``floor(split_col / block_size)``, so no block is larger
+    than ``block_size`` values of ``split_col`` however skewed the leading
+    columns are. Rows are counted per block; a running sum over the small
+    block table gives each block's offset; a window inside each block numbers
+    its rows. Every step is deterministic, so a recomputed task gives the same
+    numbers."""
+    order_cols = list(order_cols)
+    idx = order_cols.index(split_col)
+    block_cols = order_cols[:idx] + ["_block"]
+    blocked = df.withColumn("_block", F.floor(F.col(split_col) / F.lit(block_size)))
+    # One row per block; the running sum below is a window over that small table.
+    offsets = (blocked.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+               .withColumn("_offset", F.coalesce(
+                   F.sum("_cnt").over(Window.orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .drop("_cnt"))
+    within = Window.partitionBy(*block_cols).orderBy(*order_cols[idx:])
+    return (blocked.join(offsets, on=block_cols, how="inner")
+                   .withColumn(out, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
+                   .drop("_block", "_offset"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:

@@ -38,11 +38,15 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or write intermediate output put it here, never
-    in a machine-local temporary folder.
+    in a machine-local temporary folder. Without that setting the session's
+    warehouse folder (``spark.sql.warehouse.dir``) is used.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found:
+        # The session's table storage is the other shared location it names.
+        found = spark.conf.get("spark.sql.warehouse.dir", None)
     if not found and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
