@@ -21,19 +21,24 @@ from pyspark.sql import functions as F
 from sparkstudy.functions import normal
 from sparkstudy.functions.pvalues import (f_pvalue, normal_upper_tail, t_pvalue, t_pvalue_by, tukey_pvalue,
                                           tukey_quantile, verdict)
-from sparkstudy.operators.ordering import (expand_positions, order_statistic_expr, positions, present,
-                                           quantile_exprs, value_counts)
+from sparkstudy.operators.ordering import (expand_positions, keyed_join, order_statistic_expr, positions, present,
+                                           quantile_exprs)
 
 ALPHA = 0.05
 
 
 def _segment_join(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two per-segment tables; with no segment keys the right side is one
-    row (a proven size bound) and is broadcast."""
+    """Join two per-segment tables on the segment keys (NULL equal to NULL);
+    with no keys the right side is one row and is broadcast."""
+    return keyed_join(left, right, by, how)
+
+
+def _pair_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every group with every group of the same segment, from per-group tables
+    (one row per group), joined on the segment keys."""
     if by:
-        return left.join(right, on=list(by), how=how)
-    return (left.withColumn("_seg", F.lit(0))
-            .join(F.broadcast(right.withColumn("_seg", F.lit(0))), on="_seg", how=how).drop("_seg"))
+        return keyed_join(left, right, by)
+    return left.withColumn("_seg", F.lit(0)).join(right.withColumn("_seg", F.lit(0)), on="_seg").drop("_seg")
 
 
 # --- two-sample and one-sample t-tests ---------------------------------------
@@ -147,14 +152,14 @@ def levene(df: DataFrame, value: str, group_col: str, groups: Sequence[str] | No
     keys = by + [group_col]
     pos = positions(rows, value, keys)
     medians = pos.groupBy(*keys).agg(*quantile_exprs(value, {"_median": 0.5}))
-    dev = (pos.join(medians, on=keys)
+    dev = (keyed_join(pos, medians, keys)
               .withColumn("_z", F.abs(F.col(value).cast("double") - F.col("_median"))))
     gstats = dev.groupBy(*keys).agg(F.sum("n").alias("_ni"),
                                     (F.sum(F.col("n") * F.col("_z")) / F.sum("n")).alias("_zbar_i"))
-    spread = (dev.join(gstats, on=keys)
+    spread = (keyed_join(dev, gstats, keys)
                  .groupBy(*keys)
                  .agg(F.sum(F.col("n") * F.pow(F.col("_z") - F.col("_zbar_i"), 2)).alias("_ss_i")))
-    g = gstats.join(spread, on=keys)
+    g = keyed_join(gstats, spread, keys)
     seg = g.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("k"), F.sum("_ni").alias("n"),
                              (F.sum(F.col("_ni") * F.col("_zbar_i")) / F.sum("_ni")).alias("_zbar"),
                              F.sum("_ss_i").alias("_within"))
@@ -209,11 +214,8 @@ def tukey_hsd(df: DataFrame, value: str, group_col: str, by: Sequence[str] = (),
     left = frame.select(*by, F.col(group_col).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("mean1"),
                         "k", "df_error", "mse", "q_crit")
     right = frame.select(*by, F.col(group_col).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("mean2"))
-    if by:
-        pairs = left.join(right, on=by).where(F.col("group1") < F.col("group2"))
-    else:
-        pairs = (left.withColumn("_seg", F.lit(0)).join(right.withColumn("_seg", F.lit(0)), on="_seg")
-                 .where(F.col("group1") < F.col("group2")).drop("_seg"))
+    # Pairs of groups of one segment: the moments table has one row per group.
+    pairs = _pair_join(left, right, by).where(F.col("group1") < F.col("group2"))
     se = F.sqrt(F.col("mse") / 2 * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
     out = (pairs.where(F.col("mse").isNotNull())
                 .withColumn("meandiff", F.col("mean2") - F.col("mean1"))
@@ -233,16 +235,13 @@ def tukey_intervals(df: DataFrame, value: str, group_col: str, focus: str, by: S
     frame = _tukey_frame(group_moments(df, value, group_col, by), group_col, by)
     a = frame.select(*by, F.col(group_col).alias("_gi"), F.col("n").alias("_ni"))
     b = frame.select(*by, F.col(group_col).alias("_gj"), F.col("n").alias("_nj"), "mse")
-    if by:
-        pairs = a.join(b, on=by)
-    else:
-        pairs = a.withColumn("_seg", F.lit(0)).join(b.withColumn("_seg", F.lit(0)), on="_seg").drop("_seg")
+    pairs = _pair_join(a, b, by)
     pairs = (pairs.where(F.col("_gi") != F.col("_gj"))
                   .withColumn("_d", F.sqrt(F.col("mse") / F.col("_ni") + F.col("mse") / F.col("_nj"))))
     per_group = pairs.groupBy(*by, F.col("_gi").alias(group_col)).agg(F.sum("_d").alias("_row_sum"))
     # Each unordered pair appears twice among the ordered pairs.
     totals = pairs.groupBy(*by).agg((F.sum("_d") / 2).alias("_pair_sum"))
-    g = _segment_join(frame.join(per_group, on=by + [group_col], how="left"), totals, by, how="left")
+    g = _segment_join(keyed_join(frame, per_group, by + [group_col], how="left"), totals, by, how="left")
     k = F.col("k")
     half = (F.col("q_crit") / F.lit(math.sqrt(2.0))) * F.when(
         k > 2, ((k - 1) * F.col("_row_sum") - F.col("_pair_sum")) / ((k - 1) * (k - 2))
@@ -322,8 +321,7 @@ def shapiro_wilk(df: DataFrame, value: str, keys: Sequence[str] = (), alpha: flo
         order_statistic_expr(value, F.lit(0), "_x1"), order_statistic_expr(value, F.lit(1), "_x2"),
         order_statistic_expr(value, n_col - 2, "_xn1"), order_statistic_expr(value, n_col - 1, "_xn"))
     moments = rows.groupBy(*keys).agg((F.var_pop(F.col(value).cast("double")) * F.count(value)).alias("_ssx"))
-    g = ends.join(sums, on=keys) if keys else _segment_join(ends, sums, ())
-    g = g.join(moments, on=keys) if keys else _segment_join(g, moments, ())
+    g = keyed_join(keyed_join(ends, sums, keys), moments, keys)
     n = F.col("_nd")
     col = F.col
     # Each step is a named column, so later expressions refer to it instead of

@@ -30,6 +30,24 @@ def present(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys with NULL equal to NULL, keeping one copy of the keys.
+
+    With no keys the right side must be a single row (a whole-table
+    statistic): a proven size bound, so it is broadcast."""
+    keys = list(keys)
+    if not keys:
+        return (left.withColumn("_seg", F.lit(0))
+                .join(F.broadcast(right.withColumn("_seg", F.lit(0))), on="_seg", how=how).drop("_seg"))
+    renamed = right.select(*[F.col(f"`{c}`").alias(f"_rk_{c}") if c in keys else F.col(f"`{c}`")
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(f"`{k}`").eqNullSafe(F.col(f"_rk_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), count_col: str = "n") -> DataFrame:
     """One row per distinct (keys, value) with its row count; NULL/NaN values are skipped."""
     return (df.where(present(value))
@@ -45,12 +63,7 @@ def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), c
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(F.col(value).cast("double"), fractions, 1000).alias("_bounds"))
-    if not keys:
-        # One row of bounds for the whole table: a proven size bound for a broadcast.
-        with_bounds = (counts.withColumn("_seg", F.lit(0))
-                       .join(F.broadcast(bounds.withColumn("_seg", F.lit(0))), on="_seg").drop("_seg"))
-    else:
-        with_bounds = counts.join(bounds, on=keys, how="inner")
+    with_bounds = keyed_join(counts, bounds, keys)
     with_bounds = with_bounds.withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value).cast("double")))).drop("_bounds")
     bucket_w = Window.partitionBy(*keys).orderBy("_bucket")
@@ -61,7 +74,7 @@ def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), c
                .drop("_bucket_n"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     within = with_bounds.withColumn("_within", F.coalesce(F.sum(count_col).over(in_bucket), F.lit(0)))
-    return (within.join(offsets, on=keys + ["_bucket"], how="inner")
+    return (keyed_join(within, offsets, keys + ["_bucket"])
                   .withColumn("below", (F.col("_offset") + F.col("_within")).cast("long"))
                   .withColumn("group_n", F.col("group_n").cast("long"))
                   .drop("_bucket", "_offset", "_within"))

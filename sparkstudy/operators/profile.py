@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from sparkstudy.operators.ordering import positions, present, quantile_exprs
+from sparkstudy.operators.ordering import keyed_join, positions, present, quantile_exprs
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -63,7 +63,7 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) ->
                                        F.max("value").alias("max"))
     quart = positions(long, "value", group).groupBy(*group).agg(
         *quantile_exprs("value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}))
-    return (moments.join(quart, on=group, how="inner")
+    return (keyed_join(moments, quart, group)
                    .select(*group, "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
