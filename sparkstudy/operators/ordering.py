@@ -56,9 +56,11 @@ def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), count_col:
 
 
 def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), count_col: str = "n",
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Adds ``below`` (rows with a smaller value in the same group) and
-    ``group_n`` (rows in the group) to a table of distinct (keys, value, n)."""
+                      buckets: int = DEFAULT_BUCKETS, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Adds ``below`` (rows ordered before this one in the same group) and
+    ``group_n`` (rows in the group) to a table of distinct (keys, value, n).
+    Rows sharing a value are ordered by ``tiebreak`` columns, which must then
+    make the order unique."""
     keys = list(keys)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
@@ -72,7 +74,8 @@ def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), c
                    F.sum("_bucket_n").over(bucket_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("group_n", F.sum("_bucket_n").over(Window.partitionBy(*keys)))
                .drop("_bucket_n"))
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = (Window.partitionBy(*keys, "_bucket").orderBy(value, *tiebreak)
+                 .rowsBetween(Window.unboundedPreceding, -1))
     within = with_bounds.withColumn("_within", F.coalesce(F.sum(count_col).over(in_bucket), F.lit(0)))
     return (keyed_join(within, offsets, keys + ["_bucket"])
                   .withColumn("below", (F.col("_offset") + F.col("_within")).cast("long"))

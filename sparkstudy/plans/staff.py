@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.functions.pvalues import verdict
-from sparkstudy.operators import inference, profile
-from sparkstudy.operators.ordering import present
+from sparkstudy.operators import classify, correlation, distributions, inference, profile
+from sparkstudy.operators.ordering import average_rank, present
 from sparkstudy.sources.tables import read_table
 
 # The five continuous features, in the order used by every feature report.
@@ -212,3 +212,166 @@ def hours_salary_levene(spark: SparkSession, tables_dir: str) -> DataFrame:
                         .otherwise(F.array(F.lit("low_high"), F.lit("all_levels"))))
     tagged = emp.select("salary", "average_montly_hours", variant.alias("variant"))
     return inference.levene(tagged, "average_montly_hours", "salary", by=["variant"])
+
+
+# --- ranks and correlation ---------------------------------------------------------------
+
+def spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of every ordered pair of the five continuous features."""
+    return correlation.spearman_matrix(employees(spark, tables_dir), FEATURES).select("feature1", "feature2", "rho")
+
+
+def correlation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct feature pair once with |rho|."""
+    pairs = correlation.spearman_pairs(employees(spark, tables_dir), FEATURES)
+    return correlation.correlation_pairs(pairs).select("feature1", "feature2", "abs_correlation")
+
+
+def extreme_correlation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most and the least correlated feature pair."""
+    return correlation.extreme_pairs(correlation.spearman_pairs(employees(spark, tables_dir), FEATURES))
+
+
+def spearman_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of every feature pair within each department, one job for all."""
+    emp = employees(spark, tables_dir).where(F.col("department").isNotNull())
+    pairs = correlation.spearman_pairs(emp, FEATURES, keys=["department"])
+    return pairs.where(F.col("pos1") < F.col("pos2")).select("department", "feature1", "feature2", "n", "rho")
+
+
+def feature_average_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct value of each feature with its count and mean rank."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    r = average_rank(long, "value", ["feature"])
+    return r.select("feature", "value", "n", "avg_rank")
+
+
+FEATURE_AVERAGE_RANK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, v AS value, count(*) AS n,
+       (SELECT count(*) FROM employees e2 WHERE CAST(e2."{c}" AS DOUBLE) < v
+          AND CAST(e2."{c}" AS VARCHAR) NOT LIKE '%nan') + (count(*) + 1) / 2.0 AS avg_rank
+FROM (SELECT CAST("{c}" AS DOUBLE) AS v FROM employees WHERE "{c}" IS NOT NULL AND CAST("{c}" AS VARCHAR) NOT LIKE '%nan')
+GROUP BY v""" for c in FEATURES)
+
+
+# --- distribution tables -----------------------------------------------------------------
+
+def employee_normality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapiro-Wilk and D'Agostino-Pearson for each continuous feature, one job."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    return inference.normality_report(long, "value", ["feature"])
+
+
+def employee_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers of monthly hours per salary level and stay/leave status."""
+    emp = employees(spark, tables_dir).where(F.col("salary").isNotNull())
+    b = distributions.box_stats_iqr_whiskers(emp, "average_montly_hours", ["salary", "left"])
+    return b.select("salary", "left", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers")
+
+
+EMPLOYEE_BOX_STATS_SQL = """
+WITH s AS (SELECT salary, "left", CAST(average_montly_hours AS DOUBLE) AS x FROM employees WHERE salary IS NOT NULL),
+q AS (SELECT salary, "left", count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM s GROUP BY salary, "left"),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.salary, f."left", f.n, f.q1, f.median, f.q3, f.iqr,
+       (SELECT min(x) FROM s WHERE s.salary = f.salary AND s."left" = f."left" AND x >= f.lo) AS lower_whisker,
+       (SELECT max(x) FROM s WHERE s.salary = f.salary AND s."left" = f."left" AND x <= f.hi) AS upper_whisker,
+       (SELECT count(*) FROM s WHERE s.salary = f.salary AND s."left" = f."left" AND (x < f.lo OR x > f.hi)) AS n_outliers
+FROM f
+"""
+
+
+def employee_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram of each feature with as many bins as distinct values."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    return distributions.histogram(long, "value", ["feature"])
+
+
+def employee_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of each feature on a 200-point grid."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    return distributions.kde(long, "value", ["feature"])
+
+
+def employee_normal_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal fit of each feature and its squared error against a 100-bin density histogram."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    return distributions.normal_fit(long, "value", ["feature"])
+
+
+def employee_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal quantile plot points of each feature."""
+    long = inference.long_values(employees(spark, tables_dir), FEATURES)
+    return distributions.qq_points(long, "value", ["feature"])
+
+
+def employee_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binned joint counts of every feature pair, split by stay/leave status."""
+    return distributions.pair_density(employees(spark, tables_dir), FEATURES, "left").select(
+        "feature1", "feature2", "left", "xbin", "ybin", "n")
+
+
+# --- attrition classifier ----------------------------------------------------------------------
+
+MODEL_FEATURES = FEATURES + ["Work_accident", "promotion_last_5years"]
+
+
+def employee_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staff row with split 'train' or 'test': seed 42, 30% test, unstratified."""
+    return classify.train_test_split(employees(spark, tables_dir), 0.3, seed=42)
+
+
+def _split_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.complete_rows(employee_train_test_split(spark, tables_dir), MODEL_FEATURES)
+
+
+def employee_standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven model features standardised with the training rows' statistics."""
+    rows = _split_complete(spark, tables_dir)
+    stats = classify.scaler_stats(rows.where(F.col("split") == "train"), MODEL_FEATURES)
+    return classify.standard_scale(rows, stats, MODEL_FEATURES).select("employee_id", "left", "split", *MODEL_FEATURES)
+
+
+def attrition_lda_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear discriminant model of leaving on all complete rows: priors, means, pooled covariance."""
+    rows = classify.complete_rows(employees(spark, tables_dir), MODEL_FEATURES)
+    return classify.lda_fit(rows, MODEL_FEATURES, "left").as_table(spark)
+
+
+def attrition_lda_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted leaving for every complete row, with the model fitted on all of them."""
+    rows = classify.complete_rows(employees(spark, tables_dir), MODEL_FEATURES)
+    model = classify.lda_fit(rows, MODEL_FEATURES, "left")
+    return model.predict(rows).select("employee_id", "left", "predicted")
+
+
+def _held_out(spark: SparkSession, tables_dir: str, features=None, scaled: bool = False) -> DataFrame:
+    features = list(features or MODEL_FEATURES)
+    rows = _split_complete(spark, tables_dir)
+    if scaled:
+        stats = classify.scaler_stats(rows.where(F.col("split") == "train"), features)
+        rows = classify.standard_scale(rows, stats, features)
+    model = classify.lda_fit(rows.where(F.col("split") == "train"), features, "left")
+    return model.predict(rows.where(F.col("split") == "test"))
+
+
+def attrition_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared error, mean absolute error and accuracy on the held-out rows."""
+    return classify.prediction_metrics(_held_out(spark, tables_dir), "left")
+
+
+def attrition_confusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion matrix, class totals and correct-to-wrong ratios on the held-out rows."""
+    return classify.confusion_report(_held_out(spark, tables_dir), "left")
+
+
+def attrition_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw against standardised features and seven against five features, on one split."""
+    variants = [("raw7", MODEL_FEATURES, False), ("scaled7", MODEL_FEATURES, True), ("raw5", FEATURES, False)]
+    out = None
+    for name, feats, scaled in variants:
+        m = classify.prediction_metrics(_held_out(spark, tables_dir, feats, scaled), "left").select(
+            F.lit(name).alias("variant"), "n_test", "mse", "mae", "accuracy")
+        out = m if out is None else out.unionByName(m)
+    return out
