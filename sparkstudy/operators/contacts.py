@@ -128,3 +128,44 @@ def group_balance(tagged: DataFrame, decimals: int = 3) -> DataFrame:
     return (counts.withColumn("_one", F.lit(1))
             .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one").drop("_one")
             .select("tag", "n", F.bround(F.lit(100.0) * F.col("n") / F.col("_total"), decimals).alias("pct")))
+
+
+# --- master contact table ---------------------------------------------------------------
+
+MASTER_STATE_COLUMNS = ["name", "phone", "file_id", "first_key", "first_line", "received_at"]
+
+
+def master_state(leads: DataFrame, files: DataFrame) -> DataFrame:
+    """Merge state of a batch of lead lines: one row per (name, phone, file) with
+    the file's earliest line for the pair and the file's arrival time.
+
+    Keeping the state at (pair, file) grain makes merging idempotent (a batch
+    merged twice yields the same rows) and lets ``n_files`` be counted exactly."""
+    arrivals = files.select("file_id", "received_at")
+    lines = leads.where(F.col("phone").isNotNull()).join(arrivals, on="file_id", how="inner")
+    return (lines.groupBy("name", "phone", "file_id")
+                 .agg(F.min(F.struct(*LINE_ORDER)).alias("first_key"),
+                      F.min_by(F.struct("row_id", "year"), F.struct(*LINE_ORDER)).alias("first_line"),
+                      F.min("received_at").alias("received_at")))
+
+
+def merge_master(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merged state: union, then one row per (name, phone, file), so re-merging a
+    batch leaves the state unchanged."""
+    both = batch if state is None else state.select(*MASTER_STATE_COLUMNS).unionByName(batch.select(*MASTER_STATE_COLUMNS))
+    return (both.groupBy("name", "phone", "file_id")
+                .agg(F.min("first_key").alias("first_key"),
+                     F.min_by("first_line", "first_key").alias("first_line"),
+                     F.min("received_at").alias("received_at")))
+
+
+def master_table(state: DataFrame) -> DataFrame:
+    """The master contact table: one row per raw (name, phone) with the earliest
+    line's row_id and year, first and last arrival, and the number of files."""
+    agg = state.groupBy("name", "phone").agg(
+        F.min_by("first_line", "first_key").alias("_first"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("n_files"))
+    return agg.select("name", "phone", F.col("_first.row_id").alias("row_id"), F.col("_first.year").alias("year"),
+                      "first_received_at", "last_received_at", "n_files")

@@ -405,3 +405,39 @@ def lead_yield_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = lines.join(deduped, "year", "left").join(numbers, "year", "left").join(audience, "year", "left")
     return out.select("year", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                 for c in ("n_lines", "n_deduped", "n_with_phone", "n_numbers", "n_audience")])
+
+
+# --- master contact table ---------------------------------------------------------------------
+
+def contact_master_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the lead files into a master contact table one arrival batch at a
+    time (files sharing a received_at form a batch), in arrival order; each
+    merged state is written to the shared folder, which also cuts the lineage.
+    The last batch is merged a second time, as a re-delivered batch would be,
+    which leaves the table unchanged. Returns the master table as written."""
+    out = output_dir or run_folder(spark, "contact-master")
+    files = read_table(spark, tables_dir, "lead_files")
+    leads = lead_source.canonical_leads(files, read_table(spark, tables_dir, "lead_rows"))
+    # The arrival times are file metadata: one value per delivered file.
+    arrivals = [r.received_at for r in files.select("received_at").distinct().orderBy("received_at").collect()]
+    state = None
+    for version, arrived in enumerate(arrivals + arrivals[-1:]):
+        batch_files = files.where(F.col("received_at") == F.lit(arrived))
+        batch = contacts.master_state(leads.join(batch_files.select("file_id"), on="file_id", how="left_semi"),
+                                      batch_files)
+        merged = contacts.merge_master(state, batch)
+        state = export.write_table(merged, f"{out}/state/v{version:06d}")
+    return export.write_table(contacts.master_table(state), f"{out}/master")
+
+
+CONTACT_MASTER_UPSERT_SQL = "WITH" + _LEADS_CTES + """,
+agg AS (
+  SELECT l.name, l.phone, min(f.received_at) AS first_received_at, max(f.received_at) AS last_received_at,
+         count(DISTINCT l.file_id) AS n_files
+  FROM leads l JOIN lead_files f ON l.file_id = f.file_id WHERE l.phone IS NOT NULL GROUP BY l.name, l.phone)
+SELECT k.name, k.phone, k.row_id, k.year, a.first_received_at, a.last_received_at, a.n_files
+FROM kept k JOIN agg a ON k.name IS NOT DISTINCT FROM a.name AND k.phone = a.phone"""
+
+# Canonical lead lines, first lines per raw pair and kept lines, for SQL over the raw tables.
+LEAD_LINES_CTES = _LEADS_CTES
+

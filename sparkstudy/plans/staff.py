@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sparkstudy.functions.pvalues import verdict
 from sparkstudy.operators import classify, correlation, distributions, inference, profile
 from sparkstudy.operators.ordering import average_rank, present
+from sparkstudy.session import run_folder
+from sparkstudy.sources import export
 from sparkstudy.sources.tables import read_table
 
 # The five continuous features, in the order used by every feature report.
@@ -375,3 +377,140 @@ def attrition_model_comparison(spark: SparkSession, tables_dir: str) -> DataFram
             F.lit(name).alias("variant"), "n_test", "mse", "mae", "accuracy")
         out = m if out is None else out.unionByName(m)
     return out
+
+
+# --- intake -----------------------------------------------------------------------------------
+
+def intake_rules() -> list[tuple[str, object]]:
+    """(rule name, condition a valid row meets), checked in order; the first
+    rule a row breaks is its quarantine reason."""
+    def unit(c: str):
+        return present(c) & (F.col(c) >= 0) & (F.col(c) <= 1)
+
+    def flag(c: str):
+        return F.col(c).isin(0, 1)
+
+    return [
+        ("satisfaction_level", unit("satisfaction_level")),
+        ("last_evaluation", unit("last_evaluation")),
+        ("number_project", F.col("number_project") >= 1),
+        ("average_montly_hours", (F.col("average_montly_hours") >= 0) & (F.col("average_montly_hours") <= 744)),
+        ("time_spend_company", F.col("time_spend_company") >= 0),
+        ("Work_accident", flag("Work_accident")),
+        ("left", flag("left")),
+        ("promotion_last_5years", flag("promotion_last_5years")),
+        ("salary", F.col("salary").isin(*SALARY_LEVELS)),
+        ("department", F.length(F.trim(F.col("department"))) > 0),
+    ]
+
+
+def validate_employees(df: DataFrame) -> DataFrame:
+    """Adds ``failed_rule``: the first broken rule, NULL for a good row."""
+    failed = F.lit(None).cast("string")
+    for name, ok in reversed(intake_rules()):
+        failed = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(failed)
+    return df.withColumn("failed_rule", failed)
+
+
+def intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Check schema and ranges, write quarantined rows with their reason and the
+    clean table with identical rows collapsed (an aggregate, so a row exported
+    many times collapses map-side); returns both as written."""
+    emp = employees(spark, tables_dir)
+    expected = {"employee_id": "bigint", "satisfaction_level": "double", "last_evaluation": "double",
+                "number_project": "bigint", "average_montly_hours": "bigint", "time_spend_company": "bigint",
+                "Work_accident": "int", "left": "int", "promotion_last_5years": "int", "department": "string",
+                "salary": "string"}
+    actual = {f.name: f.dataType.simpleString() for f in emp.schema.fields}
+    if any(actual.get(c) != t for c, t in expected.items()):
+        raise ValueError(f"staff table schema {actual} does not match {expected}")
+    out = output_dir or run_folder(spark, "staff-intake")
+    checked = validate_employees(emp.select(*expected))
+    quarantine = export.write_table(checked.where(F.col("failed_rule").isNotNull()), f"{out}/quarantine")
+    clean = export.write_table(checked.where(F.col("failed_rule").isNull()).drop("failed_rule").distinct(),
+                               f"{out}/clean")
+    return {"clean": clean, "quarantine": quarantine}
+
+
+def employee_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean staff table, written and read back."""
+    return intake(spark, tables_dir)["clean"]
+
+
+# --- the whole study ----------------------------------------------------------------------------
+
+def attrition_study_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every step of the staff study over one input, persisted once so each step
+    reads it from executor memory (recomputed from the files if a block is lost)."""
+    from pyspark import StorageLevel
+
+    emp = employees(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = correlation.spearman_pairs(emp, FEATURES)
+    rows = classify.complete_rows(classify.train_test_split(emp, 0.3, seed=42), MODEL_FEATURES)
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    model = classify.lda_fit(train, MODEL_FEATURES, "left")
+    stats = classify.scaler_stats(train, MODEL_FEATURES)
+    scaled = classify.standard_scale(rows, stats, MODEL_FEATURES)
+    scaled_model = classify.lda_fit(scaled.where(F.col("split") == "train"), MODEL_FEATURES, "left")
+    scored = model.predict(test)
+    return {
+        "null_profile": profile.null_profile(emp),
+        "numeric_profile": profile.numeric_profile(emp, FEATURES),
+        "category_frequency": profile.frequency_table(emp, ["department", "salary"]),
+        "normality": inference.normality_report(inference.long_values(emp, FEATURES), "value", ["feature"]),
+        "spearman": pairs,
+        "extreme_pairs": correlation.extreme_pairs(pairs),
+        "headcount": profile.group_count(emp, ["department", "salary"], "satisfaction_level"),
+        "crosstab": profile.crosstab(emp, "department", "salary", ["high", "medium", "low"], "satisfaction_level",
+                                     ["high_salary", "medium_salary", "low_salary"]),
+        "hours_welch": inference.two_sample_ttest(emp, "average_montly_hours", "salary", "low", "high"),
+        "hours_levene": inference.levene(emp, "average_montly_hours", "salary", groups=["low", "high"]),
+        "metrics": classify.prediction_metrics(scored, "left"),
+        "metrics_scaled": classify.prediction_metrics(scaled_model.predict(scaled.where(F.col("split") == "test")),
+                                                      "left"),
+        "confusion": classify.confusion_report(scored, "left"),
+    }
+
+
+def attrition_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study's headline numbers as one long table (section, item, value)."""
+    r = attrition_study_report(spark, tables_dir)
+    parts = [
+        r["extreme_pairs"].select(F.lit("correlation").alias("section"),
+                                  F.concat_ws(" ", "kind", "feature1", "feature2").alias("item"),
+                                  F.col("abs_correlation").alias("value")),
+        r["hours_welch"].select(F.lit("hours_low_vs_high").alias("section"),
+                                F.explode(F.array(F.struct(F.lit("welch_t").alias("item"), F.col("statistic").alias("value")),
+                                                  F.struct(F.lit("welch_p").alias("item"), F.col("p_value").alias("value"))))
+                                .alias("_e")).select("section", "_e.item", "_e.value"),
+        r["hours_levene"].select(F.lit("hours_low_vs_high").alias("section"),
+                                 F.explode(F.array(F.struct(F.lit("levene_w").alias("item"), F.col("statistic").alias("value")),
+                                                   F.struct(F.lit("levene_p").alias("item"), F.col("p_value").alias("value"))))
+                                 .alias("_e")).select("section", "_e.item", "_e.value"),
+        r["metrics"].select(F.lit("classifier").alias("section"), F.lit("accuracy").alias("item"),
+                            F.col("accuracy").alias("value")),
+        r["metrics_scaled"].select(F.lit("classifier").alias("section"), F.lit("accuracy_scaled").alias("item"),
+                                   F.col("accuracy").alias("value")),
+        r["confusion"].select(F.lit("classifier").alias("section"), F.lit("tp_per_fn").alias("item"),
+                              F.col("tp_per_fn").alias("value")),
+        r["numeric_profile"].select(F.lit("profile").alias("section"),
+                                    F.concat_ws(" ", F.lit("median"), "column_name").alias("item"),
+                                    F.col("median").alias("value")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+EMPLOYEE_INTAKE_SQL = """
+SELECT DISTINCT employee_id, satisfaction_level, last_evaluation, number_project, average_montly_hours,
+       time_spend_company, Work_accident, "left", promotion_last_5years, department, salary
+FROM employees
+WHERE satisfaction_level IS NOT NULL AND CAST(satisfaction_level AS VARCHAR) NOT LIKE '%nan'
+  AND satisfaction_level BETWEEN 0 AND 1
+  AND last_evaluation IS NOT NULL AND CAST(last_evaluation AS VARCHAR) NOT LIKE '%nan' AND last_evaluation BETWEEN 0 AND 1
+  AND number_project >= 1 AND average_montly_hours BETWEEN 0 AND 744 AND time_spend_company >= 0
+  AND Work_accident IN (0, 1) AND "left" IN (0, 1) AND promotion_last_5years IN (0, 1)
+  AND salary IN ('low', 'medium', 'high') AND length(trim(department)) > 0
+"""
