@@ -5,8 +5,7 @@ pandas UDFs, see :mod:`sparkstudy.functions.pvalues`. Methods:
 
 * regularized incomplete beta by its continued fraction (modified Lentz),
   for Student's t and Fisher's F;
-* the standard normal CDF from ``math.erfc`` (scalar) or an erf series and
-  continued fraction (vectorised);
+* the standard normal CDF from ``math.erfc``;
 * the inverse normal CDF by Wichura's algorithm AS 241 (PPND16);
 * the studentized range distribution by Gauss-Legendre quadrature of its
   defining double integral, and its quantile by bisection.
@@ -169,37 +168,13 @@ def ndtri(p):
 
 # --- vectorised normal CDF ---------------------------------------------------
 
-def _erf_series(x):
-    # erf(x) = 2/sqrt(pi) exp(-x^2) sum_n 2^n x^(2n+1) / (1*3*...*(2n+1)); all terms positive.
-    term = x.copy()
-    total = x.copy()
-    x2 = x * x
-    for n in range(1, 90):
-        term = term * 2.0 * x2 / (2 * n + 1)
-        total = total + term
-    return 2.0 / _SQRT_PI * np.exp(-x2) * total
-
-
-def _erfc_cf(x):
-    # erfc(x) = exp(-x^2)/sqrt(pi) * 1/(x + (1/2)/(x + 1/(x + (3/2)/(x + ...)))), for x >= 3.
-    frac = np.zeros_like(x)
-    for n in range(80, 0, -1):
-        frac = (n / 2.0) / (x + frac)
-    return np.exp(-x * x) / _SQRT_PI / (x + frac)
+_ERFC = np.frompyfunc(math.erfc, 1, 1)
 
 
 def norm_cdf_vec(z):
-    """Standard normal CDF of a numpy array, accurate to about 1e-15."""
+    """Standard normal CDF of a numpy array, from ``math.erfc`` (accurate in both tails)."""
     z = np.asarray(z, dtype=float)
-    x = z / _SQRT2
-    out = np.empty_like(x)
-    small = np.abs(x) < 3.0
-    xs = np.where(small, x, 0.0)
-    out = np.where(small, 0.5 * (1.0 + _erf_series(xs)), 0.0)
-    xa = np.where(small, 3.0, np.abs(x))
-    tail = 0.5 * _erfc_cf(xa)
-    out = np.where(small, out, np.where(x < 0, tail, 1.0 - tail))
-    return out
+    return 0.5 * _ERFC(-z / _SQRT2).astype(float)
 
 
 # --- studentized range -------------------------------------------------------

@@ -132,37 +132,40 @@ def group_balance(tagged: DataFrame, decimals: int = 3) -> DataFrame:
 
 # --- master contact table ---------------------------------------------------------------
 
-MASTER_STATE_COLUMNS = ["name", "phone", "file_id", "first_key", "first_line", "received_at"]
+MASTER_STATE_COLUMNS = ["name", "phone", "file_id", "batch", "first_key", "first_line", "received_at"]
 
 
 def master_state(leads: DataFrame, files: DataFrame) -> DataFrame:
-    """Merge state of a batch of lead lines: one row per (name, phone, file) with
-    the file's earliest line for the pair and the file's arrival time.
+    """Merge rows of lead lines: one row per (name, phone, file) with the file's
+    earliest line for the pair, the file's arrival time and its arrival batch.
+    ``files`` carries ``file_id``, ``received_at`` and ``batch``.
 
-    Keeping the state at (pair, file) grain makes merging idempotent (a batch
-    merged twice yields the same rows) and lets ``n_files`` be counted exactly."""
-    arrivals = files.select("file_id", "received_at")
+    Keeping merge rows at (pair, file) grain makes merging idempotent: a batch
+    merged twice adds identical rows, which the master view collapses."""
+    arrivals = files.select("file_id", "received_at", "batch")
     lines = leads.where(F.col("phone").isNotNull()).join(arrivals, on="file_id", how="inner")
-    return (lines.groupBy("name", "phone", "file_id")
+    return (lines.groupBy("name", "phone", "file_id", "batch")
                  .agg(F.min(F.struct(*LINE_ORDER)).alias("first_key"),
                       F.min_by(F.struct("row_id", "year"), F.struct(*LINE_ORDER)).alias("first_line"),
-                      F.min("received_at").alias("received_at")))
+                      F.min("received_at").alias("received_at"))
+                 .select(*MASTER_STATE_COLUMNS))
 
 
-def merge_master(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merged state: union, then one row per (name, phone, file), so re-merging a
-    batch leaves the state unchanged."""
-    both = batch if state is None else state.select(*MASTER_STATE_COLUMNS).unionByName(batch.select(*MASTER_STATE_COLUMNS))
-    return (both.groupBy("name", "phone", "file_id")
-                .agg(F.min("first_key").alias("first_key"),
-                     F.min_by("first_line", "first_key").alias("first_line"),
-                     F.min("received_at").alias("received_at")))
+def merge_batch(batch_rows: DataFrame, log_dir: str) -> None:
+    """Merge one arrival batch into the master's merge log: its rows are
+    appended under their batch folder. The cost is that of the batch, not of
+    the master; nothing already in the log is rewritten."""
+    batch_rows.select(*MASTER_STATE_COLUMNS).write.mode("append").partitionBy("batch").parquet(log_dir)
 
 
-def master_table(state: DataFrame) -> DataFrame:
-    """The master contact table: one row per raw (name, phone) with the earliest
-    line's row_id and year, first and last arrival, and the number of files."""
-    agg = state.groupBy("name", "phone").agg(
+def master_table(log: DataFrame) -> DataFrame:
+    """The master contact table from the merge log: one row per raw (name,
+    phone) with the earliest line's row_id and year, first and last arrival,
+    and the number of distinct files. Two aggregates, both combined map-side."""
+    per_file = log.groupBy("name", "phone", "file_id").agg(
+        F.min("first_key").alias("first_key"), F.min_by("first_line", "first_key").alias("first_line"),
+        F.min("received_at").alias("received_at"))
+    agg = per_file.groupBy("name", "phone").agg(
         F.min_by("first_line", "first_key").alias("_first"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),

@@ -9,7 +9,7 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.operators import contacts, profile
@@ -410,24 +410,26 @@ def lead_yield_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- master contact table ---------------------------------------------------------------------
 
 def contact_master_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the lead files into a master contact table one arrival batch at a
-    time (files sharing a received_at form a batch), in arrival order; each
-    merged state is written to the shared folder, which also cuts the lineage.
-    The last batch is merged a second time, as a re-delivered batch would be,
-    which leaves the table unchanged. Returns the master table as written."""
+    """Merge the lead files into a master contact table keyed by raw (name, phone).
+
+    Files sharing a received_at form one arrival batch, numbered in arrival
+    order. The master is kept as a merge log partitioned by batch: the history
+    is loaded in one pass (each batch's merge rows land in its own folder), the
+    last batch is then merged a second time as a re-delivered batch would be
+    (which leaves the master unchanged), and the master table is compacted
+    from the log and written. Returns the master table as written."""
     out = output_dir or run_folder(spark, "contact-master")
+    log_dir = f"{out}/merge_log"
     files = read_table(spark, tables_dir, "lead_files")
+    # One row per delivered file: the arrival-order window runs over file metadata only.
+    batches = files.withColumn("batch", F.dense_rank().over(Window.orderBy("received_at")) - 1)
     leads = lead_source.canonical_leads(files, read_table(spark, tables_dir, "lead_rows"))
-    # The arrival times are file metadata: one value per delivered file.
-    arrivals = [r.received_at for r in files.select("received_at").distinct().orderBy("received_at").collect()]
-    state = None
-    for version, arrived in enumerate(arrivals + arrivals[-1:]):
-        batch_files = files.where(F.col("received_at") == F.lit(arrived))
-        batch = contacts.master_state(leads.join(batch_files.select("file_id"), on="file_id", how="left_semi"),
-                                      batch_files)
-        merged = contacts.merge_master(state, batch)
-        state = export.write_table(merged, f"{out}/state/v{version:06d}")
-    return export.write_table(contacts.master_table(state), f"{out}/master")
+    rows = contacts.master_state(leads, batches)
+    rows.write.mode("errorifexists").partitionBy("batch").parquet(log_dir)
+    # The re-delivered batch is rebuilt from its files, as a second delivery would arrive.
+    last = batches.agg(F.max("batch").alias("batch"))
+    contacts.merge_batch(contacts.master_state(leads, batches.join(last, on="batch", how="left_semi")), log_dir)
+    return export.write_table(contacts.master_table(spark.read.parquet(log_dir)), f"{out}/master")
 
 
 CONTACT_MASTER_UPSERT_SQL = "WITH" + _LEADS_CTES + """,
