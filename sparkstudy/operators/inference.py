@@ -326,7 +326,10 @@ def shapiro_wilk(df: DataFrame, value: str, keys: Sequence[str] = (), alpha: flo
     col = F.col
     # Each step is a named column, so later expressions refer to it instead of
     # copying its expression tree.
-    g = (g.withColumn("_nd", F.col("group_n").cast("double"))
+    # Below three values the test is undefined: a NULL _mm makes every later
+    # step NULL instead of dividing by the zero sum of a lone middle score.
+    g = (g.withColumn("_mm", F.when(F.col("group_n") >= 3, F.col("_mm")))
+          .withColumn("_nd", F.col("group_n").cast("double"))
           .withColumn("_m1", normal.ndtri((F.lit(1.0) - 0.375) / (n + 0.25)))
           .withColumn("_m2", normal.ndtri((F.lit(2.0) - 0.375) / (n + 0.25)))
           .withColumn("_rsn", F.lit(1.0) / F.sqrt(n))

@@ -157,3 +157,12 @@ def test_tukey_pairs_use_all_groups(spark):
     md = grp.mean()["r"] - grp.mean()["p"]
     assert out[("p", "r")].meandiff == pytest.approx(md)
     assert out[("p", "r")].lower == pytest.approx(md - q * se, rel=1e-6)
+
+
+def test_shapiro_small_groups_are_null_not_errors(spark):
+    rows = [("a", 1.0), ("b", 1.0), ("b", 2.0), ("c", 1.0), ("c", 2.0), ("c", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in inference.shapiro_wilk(df, "x", ["g"]).collect()}
+    assert got["a"].statistic is None and got["a"].p_value is None and got["a"].reject is None
+    assert got["b"].statistic is None
+    assert got["c"].statistic is not None and 0 < got["c"].statistic <= 1
