@@ -234,20 +234,41 @@ def tukey_sf(q, k: int, df: float):
 
 
 def qtukey(p: float, k: int, df: float) -> float:
-    """Quantile of the studentized range: q with P(Q <= q) = p."""
+    """Quantile of the studentized range: q with P(Q <= q) = p.
+
+    False position with the Illinois modification on a bracket that starts at
+    [0, 8] and doubles until it holds the root; it keeps the bracket like
+    bisection but needs about a quarter of the CDF evaluations."""
     if k < 2 or not (df > 0) or not (0.0 < p < 1.0):
         return math.nan
-    lo, hi = 0.0, 8.0
-    while ptukey(hi, k, df)[0] < p:
+
+    def f(q: float) -> float:
+        return float(ptukey(q, k, df)[0]) - p
+
+    lo, f_lo = 0.0, -p
+    hi = 8.0
+    f_hi = f(hi)
+    while f_hi < 0:
+        lo, f_lo = hi, f_hi
         hi *= 2.0
         if hi > 1e4:
             return math.nan
-    for _ in range(60):
-        mid = 0.5 * (lo + hi)
-        if ptukey(mid, k, df)[0] < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-10:
+        f_hi = f(hi)
+    side = 0
+    x = 0.5 * (lo + hi)
+    for _ in range(200):
+        x = (lo * f_hi - hi * f_lo) / (f_hi - f_lo)
+        fx = f(x)
+        if fx == 0.0 or abs(fx) < 1e-13 or hi - lo < 1e-10:
             break
-    return 0.5 * (lo + hi)
+        if fx < 0:
+            lo, f_lo = x, fx
+            if side == -1:
+                f_hi *= 0.5
+            side = -1
+        else:
+            hi, f_hi = x, fx
+            if side == 1:
+                f_lo *= 0.5
+            side = 1
+    return x
\ No newline at end of file

@@ -23,6 +23,7 @@ from sparkstudy.functions.pvalues import (f_pvalue, normal_upper_tail, t_pvalue,
                                           tukey_quantile, verdict)
 from sparkstudy.operators.ordering import (expand_positions, keyed_join, order_statistic_expr, positions, present,
                                            quantile_exprs)
+from sparkstudy.session import materialize
 
 ALPHA = 0.05
 
@@ -150,7 +151,7 @@ def levene(df: DataFrame, value: str, group_col: str, groups: Sequence[str] | No
     if groups is not None:
         rows = rows.where(F.col(group_col).isin(*groups))
     keys = by + [group_col]
-    pos = positions(rows, value, keys)
+    pos = positions(rows, value, keys, reuse=True)
     medians = pos.groupBy(*keys).agg(*quantile_exprs(value, {"_median": 0.5}))
     dev = (keyed_join(pos, medians, keys)
               .withColumn("_z", F.abs(F.col(value).cast("double") - F.col("_median"))))
@@ -185,6 +186,17 @@ def group_moments(df: DataFrame, value: str, group_col: str, by: Sequence[str] =
               .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("_var")))
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition a small per-segment table over the task slots (at most
+    256 partitions), so that the Python p-value work of many segments runs in
+    parallel instead of in the single task an aggregate's output lands in."""
+    keys = list(keys)
+    if not keys:
+        return df
+    n = max(1, min(df.sparkSession.sparkContext.defaultParallelism, 256))
+    return df.repartition(n, *keys)
+
+
 def _tukey_frame(moments: DataFrame, group_col: str, by: Sequence[str]) -> DataFrame:
     """Groups with k, N, MSE and the 5% critical studentized range per segment."""
     by = list(by)
@@ -192,8 +204,8 @@ def _tukey_frame(moments: DataFrame, group_col: str, by: Sequence[str]) -> DataF
     seg = (moments.groupBy(*by)
                   .agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("_total_n"), F.sum(ss).alias("_ssw"))
                   .withColumn("df_error", (F.col("_total_n") - F.col("k")).cast("double"))
-                  .withColumn("mse", F.when(F.col("df_error") >= 1, F.col("_ssw") / F.col("df_error")))
-                  .withColumn("q_crit", tukey_quantile(1 - ALPHA, F.col("k"), F.col("df_error"))))
+                  .withColumn("mse", F.when(F.col("df_error") >= 1, F.col("_ssw") / F.col("df_error"))))
+    seg = _spread(seg, by).withColumn("q_crit", tukey_quantile(1 - ALPHA, F.col("k"), F.col("df_error")))
     return _segment_join(moments, seg, by)
 
 
@@ -210,14 +222,16 @@ def tukey_hsd(df: DataFrame, value: str, group_col: str, by: Sequence[str] = (),
         moments = moments.where(F.col("n") >= min_group_rows)
     if alpha != ALPHA:
         raise ValueError("only alpha = 0.05 critical values are tabulated per segment")
-    frame = _tukey_frame(moments, group_col, by)
+    # One row per group, read twice for the pairs: written once so the source
+    # is scanned and the critical value computed a single time.
+    frame = materialize(_tukey_frame(moments, group_col, by), "tukey-groups")
     left = frame.select(*by, F.col(group_col).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("mean1"),
                         "k", "df_error", "mse", "q_crit")
     right = frame.select(*by, F.col(group_col).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("mean2"))
     # Pairs of groups of one segment: the moments table has one row per group.
     pairs = _pair_join(left, right, by).where(F.col("group1") < F.col("group2"))
     se = F.sqrt(F.col("mse") / 2 * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
-    out = (pairs.where(F.col("mse").isNotNull())
+    out = (_spread(pairs.where(F.col("mse").isNotNull()), by + ["group1"])
                 .withColumn("meandiff", F.col("mean2") - F.col("mean1"))
                 .withColumn("_se", se)
                 .withColumn("p_adj", tukey_pvalue(F.abs(F.col("meandiff")) / F.col("_se"), F.col("k"), F.col("df_error")))
@@ -232,7 +246,8 @@ def tukey_intervals(df: DataFrame, value: str, group_col: str, focus: str, by: S
     from pairwise standard errors), flagging groups whose interval is disjoint
     from the ``focus`` group's."""
     by = list(by)
-    frame = _tukey_frame(group_moments(df, value, group_col, by), group_col, by)
+    # One row per group, read by every step below: written once.
+    frame = materialize(_tukey_frame(group_moments(df, value, group_col, by), group_col, by), "tukey-groups")
     a = frame.select(*by, F.col(group_col).alias("_gi"), F.col("n").alias("_ni"))
     b = frame.select(*by, F.col(group_col).alias("_gj"), F.col("n").alias("_nj"), "mse")
     pairs = _pair_join(a, b, by)
@@ -308,7 +323,7 @@ def shapiro_wilk(df: DataFrame, value: str, keys: Sequence[str] = (), alpha: flo
     """
     keys = list(keys)
     rows = df.where(present(value))
-    pos = positions(rows, value, keys)
+    pos = positions(rows, value, keys, reuse=True)
     n_d = F.col("group_n").cast("double")
     m_i = normal.ndtri((F.col("i").cast("double") - 0.375) / (n_d + 0.25))
     sums = (expand_positions(pos)

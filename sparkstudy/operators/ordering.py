@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkstudy.session import materialize
+
 # Range buckets per group for position windows; each window task then holds
 # about 1/DEFAULT_BUCKETS of a group's distinct values.
 DEFAULT_BUCKETS = 64
@@ -83,9 +85,17 @@ def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), c
                   .drop("_bucket", "_offset", "_within"))
 
 
-def positions(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct present values per group with ``n``, ``below`` and ``group_n``."""
-    return cumulative_counts(value_counts(df, value, keys), value, keys)
+def positions(df: DataFrame, value: str, keys: Sequence[str] = (), reuse: bool = False) -> DataFrame:
+    """Distinct present values per group with ``n``, ``below`` and ``group_n``.
+
+    The per-value counts are written once to the shared folder, since bucket
+    bounds, offsets and in-bucket sums all read them and would otherwise each
+    re-scan and re-aggregate the source. With ``reuse`` the finished table is
+    written too, for callers that read it more than once (medians and then
+    deviations, order statistics and then position sums)."""
+    counts = materialize(value_counts(df, value, keys), "value-counts")
+    pos = cumulative_counts(counts, value, keys)
+    return materialize(pos, "positions") if reuse else pos
 
 
 def average_rank(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sparkstudy",
@@ -65,3 +65,16 @@ def ensure_local_checkpoint_dir(spark: SparkSession, folder: str) -> None:
     if not shared_dir(spark, required=False):
         os.makedirs(folder, exist_ok=True)
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Operators that refer to one intermediate table several times (per-value
+    counts, positions) call this so the plan reads the source once instead of
+    re-deriving the table in every branch. The written copy survives executor
+    loss, unlike a cached or locally checkpointed one."""
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
