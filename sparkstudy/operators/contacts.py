@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.functions import phones
 from sparkstudy.operators.ordering import dense_row_index, first_per_key, round_robin_tags
+from sparkstudy.session import materialize
 
 LINE_ORDER = ["year", "file_id", "row_seq"]
 # Weekday send groups in dealing order.
@@ -109,8 +110,10 @@ def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str =
 def assign_send_groups(audience: DataFrame, tags: Sequence[str] = SEND_TAGS) -> DataFrame:
     """Rows with a number, numbered 0..n-1 by (year, file_id, row_seq, phone_pos)
     and dealt round-robin into the tags; no padding rows."""
-    numbered = dense_row_index(audience.where(F.col("formatted_phone").isNotNull()),
-                               LINE_ORDER + ["phone_pos"], split_col="row_seq", out="row_index")
+    # Numbering reads its input twice (block counts, then rows); writing the
+    # audience once keeps ingest, dedup and cleaning from running twice.
+    rows = materialize(audience.where(F.col("formatted_phone").isNotNull()), "audience")
+    numbered = dense_row_index(rows, LINE_ORDER + ["phone_pos"], split_col="row_seq", out="row_index")
     return round_robin_tags(numbered, "row_index", tags)
 
 
@@ -124,10 +127,10 @@ def dedup_formatted(audience: DataFrame) -> DataFrame:
 def group_balance(tagged: DataFrame, decimals: int = 3) -> DataFrame:
     """Rows per tag and their percent of all rows (rounded half to even)."""
     counts = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), on="_one").drop("_one")
-            .select("tag", "n", F.bround(F.lit(100.0) * F.col("n") / F.col("_total"), decimals).alias("pct")))
+    # The total is a window over the counts (one row per tag), so the tagged
+    # rows are read once.
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select("tag", "n", F.bround(F.lit(100.0) * F.col("n") / total, decimals).alias("pct"))
 
 
 # --- master contact table ---------------------------------------------------------------

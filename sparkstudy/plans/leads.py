@@ -370,18 +370,22 @@ def lead_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted file: lines, missing phones, repeated contacts and phone pieces by status."""
     files = read_table(spark, tables_dir, "lead_files")
     leads = lead_source.canonical_leads(files, read_table(spark, tables_dir, "lead_rows"))
-    per_file = leads.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                            F.count_if(F.col("phone").isNull()).alias("n_null_phone"))
     firsts = contacts.first_lines(leads).groupBy("file_id").agg(F.count(F.lit(1)).alias("_n_first"))
-    p = contacts.pieces(leads, _plan(spark, tables_dir), keep=("file_id",))
-    piece_counts = p.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_pieces"),
-        F.count_if(F.col("status") == "possible").alias("n_possible"),
-        F.count_if(F.col("status") == "impossible").alias("n_impossible"),
-        F.count_if(F.col("status") == "unparsable").alias("n_unparsable"))
+    # Line counts and piece counts in one aggregate: each line's pieces are
+    # counted inside its own array, so the lines are not exploded and re-read.
+    lines = contacts.classified(leads, _plan(spark, tables_dir))
+    has_phone = F.col("phone").isNotNull()
+
+    def n_pieces(status: str | None = None):
+        arr = F.col("pieces") if status is None else F.filter("pieces", lambda x: x["status"] == F.lit(status))
+        return F.sum(F.when(has_phone, F.size(arr)).otherwise(F.lit(0)))
+
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(~has_phone).alias("n_null_phone"),
+        n_pieces().alias("n_pieces"), n_pieces("possible").alias("n_possible"),
+        n_pieces("impossible").alias("n_impossible"), n_pieces("unparsable").alias("n_unparsable"))
     accepted = lead_source.header_mapping(files).where(F.col("accepted")).select("file_id", "file_name", "year")
-    out = (accepted.join(per_file, "file_id", "left").join(firsts, "file_id", "left")
-                   .join(piece_counts, "file_id", "left"))
+    out = accepted.join(per_file, "file_id", "left").join(firsts, "file_id", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

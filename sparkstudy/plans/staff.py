@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkstudy.functions.pvalues import verdict
 from sparkstudy.operators import classify, correlation, distributions, inference, profile
 from sparkstudy.operators.ordering import average_rank, present
-from sparkstudy.session import run_folder
+from sparkstudy.session import materialize, run_folder
 from sparkstudy.sources import export
 from sparkstudy.sources.tables import read_table
 
@@ -348,9 +348,16 @@ def attrition_lda_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.predict(rows).select("employee_id", "left", "predicted")
 
 
-def _held_out(spark: SparkSession, tables_dir: str, features=None, scaled: bool = False) -> DataFrame:
+def _split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split rows, written once: fitting, scaling and scoring all read them,
+    and recomputing the seeded split for each would repeat its shuffles."""
+    return materialize(_split_complete(spark, tables_dir), "staff-split")
+
+
+def _held_out(spark: SparkSession, tables_dir: str, features=None, scaled: bool = False,
+              rows: DataFrame | None = None) -> DataFrame:
     features = list(features or MODEL_FEATURES)
-    rows = _split_complete(spark, tables_dir)
+    rows = rows if rows is not None else _split_table(spark, tables_dir)
     if scaled:
         stats = classify.scaler_stats(rows.where(F.col("split") == "train"), features)
         rows = classify.standard_scale(rows, stats, features)
@@ -371,9 +378,10 @@ def attrition_confusion_report(spark: SparkSession, tables_dir: str) -> DataFram
 def attrition_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw against standardised features and seven against five features, on one split."""
     variants = [("raw7", MODEL_FEATURES, False), ("scaled7", MODEL_FEATURES, True), ("raw5", FEATURES, False)]
+    rows = _split_table(spark, tables_dir)
     out = None
     for name, feats, scaled in variants:
-        m = classify.prediction_metrics(_held_out(spark, tables_dir, feats, scaled), "left").select(
+        m = classify.prediction_metrics(_held_out(spark, tables_dir, feats, scaled, rows), "left").select(
             F.lit(name).alias("variant"), "n_test", "mse", "mae", "accuracy")
         out = m if out is None else out.unionByName(m)
     return out
