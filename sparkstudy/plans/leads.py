@@ -399,14 +399,16 @@ def lead_yield_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, how many leads survive each stage of the campaign."""
     leads = _leads(spark, tables_dir)
     lines = leads.groupBy("year").agg(F.count(F.lit(1)).alias("n_lines"))
-    firsts = contacts.first_lines(leads)
+    # Deduplicated lines, lines with a phone and possible numbers in one
+    # aggregate: numbers are counted inside each line's piece array.
+    firsts = contacts.classified(contacts.first_lines(leads), _plan(spark, tables_dir))
+    has_phone = F.col("phone").isNotNull()
+    possible = F.size(F.filter("pieces", lambda x: x["status"] == F.lit("possible")))
     deduped = firsts.groupBy("year").agg(F.count(F.lit(1)).alias("n_deduped"),
-                                         F.count_if(F.col("phone").isNotNull()).alias("n_with_phone"))
-    plan = _plan(spark, tables_dir)
-    numbers = (contacts.pieces(firsts.where(F.col("phone").isNotNull()), plan, keep=("year",))
-               .where(F.col("status") == "possible").groupBy("year").agg(F.count(F.lit(1)).alias("n_numbers")))
+                                         F.count_if(has_phone).alias("n_with_phone"),
+                                         F.sum(F.when(has_phone, possible).otherwise(F.lit(0))).alias("n_numbers"))
     audience = campaign_rows(spark, tables_dir).groupBy("year").agg(F.count(F.lit(1)).alias("n_audience"))
-    out = lines.join(deduped, "year", "left").join(numbers, "year", "left").join(audience, "year", "left")
+    out = lines.join(deduped, "year", "left").join(audience, "year", "left")
     return out.select("year", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                 for c in ("n_lines", "n_deduped", "n_with_phone", "n_numbers", "n_audience")])
 
