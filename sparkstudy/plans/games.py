@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstudy.functions.pvalues import t_pvalue, verdict
-from sparkstudy.operators import distributions, inference, profile
+from sparkstudy.operators import correlation, distributions, inference, profile
 from sparkstudy.operators.ordering import present
 from sparkstudy.session import run_folder
 from sparkstudy.sources import export
@@ -295,6 +295,18 @@ def score_normal_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.normal_fit(s, SCORE, ["genre"])
 
 
+def user_critic_score_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of user and critic scores per platform over valid releases
+    that carry both scores (ties share their mean rank), to see whether the two
+    review sources agree before either is tested. rho is NULL for a platform
+    with fewer than two such releases or a constant score."""
+    checked = validate_titles(titles(spark, tables_dir))
+    rows = clean_titles(checked.where(F.col("failed_rule").isNull()))
+    pairs = correlation.spearman_pairs(rows.where(F.col("Platform").isNotNull()), [SCORE, "user_score"],
+                                       keys=["Platform"])
+    return pairs.where(F.col("pos1") < F.col("pos2")).select("Platform", "n", "rho")
+
+
 def _pc_ps4_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PC and PS4 scored rows tagged 'all', plus those kept by the trim tagged 'trimmed'."""
     s = scored(spark, tables_dir).where(F.col("Platform").isin("PC", "PS4"))
