@@ -77,3 +77,23 @@ def test_round_robin_sizes(spark):
     out = ordering.round_robin_tags(df, "i", tags).groupBy("tag").count().collect()
     sizes = {r.tag: r["count"] for r in out}
     assert [sizes[t] for t in tags] == [2, 2, 2, 1, 1, 1, 1]
+
+
+def test_row_index_with_one_file_holding_a_third_of_lines(spark):
+    # One hot (year, file) with 30 of 90 lines, cut into blocks of 4 line numbers.
+    rows = [(2015, 1, s) for s in range(30)] + [(2014, f, s) for f in range(2, 8) for s in range(5)] + \
+           [(2016, f, s) for f in range(8, 38) for s in range(1)]
+    df = spark.createDataFrame(rows, "year int, file_id int, row_seq int")
+    out = ordering.dense_row_index(df, ["year", "file_id", "row_seq"], split_col="row_seq", block_size=4)
+    got = sorted((r.row_index, (r.year, r.file_id, r.row_seq)) for r in out.collect())
+    assert [i for i, _ in got] == list(range(len(rows)))
+    assert [k for _, k in got] == sorted(rows)
+
+
+def test_first_per_key_with_a_hot_key(spark):
+    # A third of the rows share one (name, phone); the earliest by order wins.
+    rows = [("hot", "1", 2015 - (i % 5), i) for i in range(30)] + [(f"n{i}", str(i), 2014, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "name string, phone string, year int, seq int")
+    got = {(r.name, r.phone): (r.year, r.seq) for r in ordering.first_per_key(df, ["name", "phone"], ["year", "seq"]).collect()}
+    assert len(got) == 61
+    assert got[("hot", "1")] == (2011, 4)
