@@ -454,7 +454,9 @@ def attrition_study_report(spark: SparkSession, tables_dir: str) -> dict[str, Da
 
     emp = employees(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = correlation.spearman_pairs(emp, FEATURES)
-    rows = classify.complete_rows(classify.train_test_split(emp, 0.3, seed=42), MODEL_FEATURES)
+    # The split feeds both fits, the scaler and the scoring: written once.
+    rows = materialize(classify.complete_rows(classify.train_test_split(emp, 0.3, seed=42), MODEL_FEATURES),
+                       "staff-split")
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     model = classify.lda_fit(train, MODEL_FEATURES, "left")
     stats = classify.scaler_stats(train, MODEL_FEATURES)
