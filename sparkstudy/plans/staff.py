@@ -447,44 +447,69 @@ def employee_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the whole study ----------------------------------------------------------------------------
 
-def attrition_study_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Every step of the staff study over one input, persisted once so each step
-    reads it from executor memory (recomputed from the files if a block is lost)."""
+def attrition_study_report(spark: SparkSession, tables_dir: str,
+                           sections: list[str] | None = None) -> dict[str, DataFrame]:
+    """Steps of the staff study over one input, persisted once so each step
+    reads it from executor memory (recomputed from the files if a block is lost).
+
+    Only the requested ``sections`` (all by default) are built: several steps
+    write intermediates or fit a model while being built, so an unused step
+    would still cost its jobs."""
     from pyspark import StorageLevel
 
     emp = employees(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = correlation.spearman_pairs(emp, FEATURES)
-    # The split feeds both fits, the scaler and the scoring: written once.
-    rows = materialize(classify.complete_rows(classify.train_test_split(emp, 0.3, seed=42), MODEL_FEATURES),
-                       "staff-split")
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    model = classify.lda_fit(train, MODEL_FEATURES, "left")
-    stats = classify.scaler_stats(train, MODEL_FEATURES)
-    scaled = classify.standard_scale(rows, stats, MODEL_FEATURES)
-    scaled_model = classify.lda_fit(scaled.where(F.col("split") == "train"), MODEL_FEATURES, "left")
-    scored = model.predict(test)
-    return {
-        "null_profile": profile.null_profile(emp),
-        "numeric_profile": profile.numeric_profile(emp, FEATURES),
-        "category_frequency": profile.frequency_table(emp, ["department", "salary"]),
-        "normality": inference.normality_report(inference.long_values(emp, FEATURES), "value", ["feature"]),
+    memo: dict[str, object] = {}
+
+    def once(key, make):
+        if key not in memo:
+            memo[key] = make()
+        return memo[key]
+
+    def pairs():
+        return once("pairs", lambda: correlation.spearman_pairs(emp, FEATURES))
+
+    def rows():
+        # The split feeds both fits, the scaler and the scoring: written once.
+        return once("rows", lambda: materialize(
+            classify.complete_rows(classify.train_test_split(emp, 0.3, seed=42), MODEL_FEATURES), "staff-split"))
+
+    def model():
+        return once("model", lambda: classify.lda_fit(rows().where(F.col("split") == "train"), MODEL_FEATURES, "left"))
+
+    def scored():
+        return once("scored", lambda: model().predict(rows().where(F.col("split") == "test")))
+
+    def scaled_scored():
+        def make():
+            stats = classify.scaler_stats(rows().where(F.col("split") == "train"), MODEL_FEATURES)
+            scaled = classify.standard_scale(rows(), stats, MODEL_FEATURES)
+            fit = classify.lda_fit(scaled.where(F.col("split") == "train"), MODEL_FEATURES, "left")
+            return fit.predict(scaled.where(F.col("split") == "test"))
+        return once("scaled_scored", make)
+
+    builders = {
+        "null_profile": lambda: profile.null_profile(emp),
+        "numeric_profile": lambda: profile.numeric_profile(emp, FEATURES),
+        "category_frequency": lambda: profile.frequency_table(emp, ["department", "salary"]),
+        "normality": lambda: inference.normality_report(inference.long_values(emp, FEATURES), "value", ["feature"]),
         "spearman": pairs,
-        "extreme_pairs": correlation.extreme_pairs(pairs),
-        "headcount": profile.group_count(emp, ["department", "salary"], "satisfaction_level"),
-        "crosstab": profile.crosstab(emp, "department", "salary", ["high", "medium", "low"], "satisfaction_level",
-                                     ["high_salary", "medium_salary", "low_salary"]),
-        "hours_welch": inference.two_sample_ttest(emp, "average_montly_hours", "salary", "low", "high"),
-        "hours_levene": inference.levene(emp, "average_montly_hours", "salary", groups=["low", "high"]),
-        "metrics": classify.prediction_metrics(scored, "left"),
-        "metrics_scaled": classify.prediction_metrics(scaled_model.predict(scaled.where(F.col("split") == "test")),
-                                                      "left"),
-        "confusion": classify.confusion_report(scored, "left"),
+        "extreme_pairs": lambda: correlation.extreme_pairs(pairs()),
+        "headcount": lambda: profile.group_count(emp, ["department", "salary"], "satisfaction_level"),
+        "crosstab": lambda: profile.crosstab(emp, "department", "salary", ["high", "medium", "low"],
+                                             "satisfaction_level", ["high_salary", "medium_salary", "low_salary"]),
+        "hours_welch": lambda: inference.two_sample_ttest(emp, "average_montly_hours", "salary", "low", "high"),
+        "hours_levene": lambda: inference.levene(emp, "average_montly_hours", "salary", groups=["low", "high"]),
+        "metrics": lambda: classify.prediction_metrics(scored(), "left"),
+        "metrics_scaled": lambda: classify.prediction_metrics(scaled_scored(), "left"),
+        "confusion": lambda: classify.confusion_report(scored(), "left"),
     }
+    return {name: builders[name]() for name in (sections or list(builders))}
 
 
 def attrition_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The study's headline numbers as one long table (section, item, value)."""
-    r = attrition_study_report(spark, tables_dir)
+    r = attrition_study_report(spark, tables_dir, ["extreme_pairs", "hours_welch", "hours_levene", "metrics",
+                                                   "metrics_scaled", "confusion", "numeric_profile"])
     parts = [
         r["extreme_pairs"].select(F.lit("correlation").alias("section"),
                                   F.concat_ws(" ", "kind", "feature1", "feature2").alias("item"),
