@@ -307,33 +307,32 @@ def user_critic_score_spearman(spark: SparkSession, tables_dir: str) -> DataFram
     return pairs.where(F.col("pos1") < F.col("pos2")).select("Platform", "n", "rho")
 
 
-def _pc_ps4_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PC and PS4 scored rows tagged 'all', plus those kept by the trim tagged 'trimmed'."""
-    s = scored(spark, tables_dir).where(F.col("Platform").isin("PC", "PS4"))
+def _passes(spark: SparkSession, tables_dir: str, group1: str, group2: str) -> DataFrame:
+    """Scored rows of two platforms tagged 'all', plus those kept by the trim tagged 'trimmed'."""
+    s = scored(spark, tables_dir).where(F.col("Platform").isin(group1, group2))
     z = inference.group_zscore(s, SCORE, "Platform", "_z")
     return z.select("title_id", "Platform", SCORE, F.explode(
         F.when(F.col("_z") < 3, F.array(F.lit("all"), F.lit("trimmed"))).otherwise(F.array(F.lit("all")))
     ).alias("pass"))
 
 
+def _pc_ps4_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _passes(spark, tables_dir, "PC", "PS4")
+
+
 def score_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal quantile plot points of PC and PS4 scores, before and after trimming."""
     return distributions.qq_points(_pc_ps4_passes(spark, tables_dir), SCORE, ["pass", "Platform"])
 
 
 def compare_groups_report(spark: SparkSession, tables_dir: str, group1: str = "PC", group2: str = "PS4",
-                          alpha: float = 0.05) -> dict[str, DataFrame]:
+                          alpha: float = 0.05, with_normality: bool = True) -> dict[str, DataFrame]:
     """The full two-group comparison: normality per group and pass, Levene on
     the untrimmed pass to choose between the pooled and Welch tests, and that
-    same test on both passes. Returns the tests and the normality report."""
-    passes = _pc_ps4_passes(spark, tables_dir) if (group1, group2) == ("PC", "PS4") else None
-    if passes is None:
-        s = scored(spark, tables_dir).where(F.col("Platform").isin(group1, group2))
-        z = inference.group_zscore(s, SCORE, "Platform", "_z")
-        passes = z.select("title_id", "Platform", SCORE, F.explode(
-            F.when(F.col("_z") < 3, F.array(F.lit("all"), F.lit("trimmed"))).otherwise(F.array(F.lit("all")))
-        ).alias("pass"))
-    normality = inference.normality_report(passes, SCORE, ["pass", "Platform"])
+    same test on both passes. Returns the tests and, unless ``with_normality``
+    is off, the normality report (built only when asked for, since building it
+    already writes its position tables)."""
+    passes = _passes(spark, tables_dir, group1, group2)
     lev = (inference.levene(passes.where(F.col("pass") == "all"), SCORE, "Platform")
            .select(F.col("statistic").alias("levene_statistic"), F.col("p_value").alias("levene_p")))
     m = inference.two_group_moments(passes, SCORE, "Platform", group1, group2, by=["pass"])
@@ -353,12 +352,15 @@ def compare_groups_report(spark: SparkSession, tables_dir: str, group1: str = "P
     tests = out.select("pass", F.lit(group1).alias("group1"), F.lit(group2).alias("group2"), "n1", "n2", "mean1",
                        "mean2", "sizes_ok", "levene_statistic", "levene_p", "equal_var", "test", "statistic", "df",
                        "p_value", "reject")
-    return {"tests": tests, "normality": normality}
+    report = {"tests": tests}
+    if with_normality:
+        report["normality"] = inference.normality_report(passes, SCORE, ["pass", "Platform"])
+    return report
 
 
 def compare_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PC against PS4: size check, Levene-chosen t-test, before and after trimming outliers."""
-    return compare_groups_report(spark, tables_dir)["tests"]
+    return compare_groups_report(spark, tables_dir, with_normality=False)["tests"]
 
 
 GAME_NULL_PROFILE_COLUMNS = [
