@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import materialize
 
-CACHE_COLUMNS = "tokenizer string, digest string, n_tokens long"
+CACHE_COLUMNS = "tokenizer string, digest binary, n_tokens long"
 #: Counts of single words that a Python worker remembers before it starts afresh.
 WORDS_KEPT = 500_000
 
@@ -27,7 +27,7 @@ def content_digest(drops_space: bool, text: str = "text") -> Column:
     For a tokenizer that drops white space, texts that differ only in runs of spaces
     and line ends have equal counts and so share a digest."""
     content = F.coalesce(text, F.lit(""))
-    return F.sha2(F.trim(F.regexp_replace(content, r"[ \n]+", " ")) if drops_space else content, 256)
+    return F.unhex(F.sha2(F.trim(F.regexp_replace(content, r"[ \n]+", " ")) if drops_space else content, 256))
 
 
 class TokenCounter:
@@ -46,13 +46,17 @@ class TokenCounter:
         if not self.drops_space:
             return len(self.tokenizer.encode(text, add_special_tokens=False))
         words = text.replace("\n", " ").split(" ")
-        missing = list({w for w in words if w not in self.known})
+        missing = {w for w in words if w not in self.known}
         if missing:
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self.known.update(zip(missing, map(len, found)))
+                missing = set(words)
+            bare = {w: w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w for w in missing}
+            new = list({b for b in bare.values() if b not in self.known})
+            found = self.tokenizer.encode_batch_fast([*new, ".", ","], add_special_tokens=False)
+            self.known.update(zip([*new, ".", ","], map(len, found)))
+            # After letters, a full stop or comma is a piece of its own.
+            self.known.update((w, self.known[b] + self.known[w[-1]]) for w, b in bare.items() if b != w)
         return sum(map(self.known.__getitem__, words))
 
 
@@ -90,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, drops_sp
     # The narrow side is hashed, so that the texts cross the network once and are not sorted.
     chosen = docs.join(missing.hint("shuffle_hash"), docs.doc_id.eqNullSafe(missing.first_id))
     chosen = chosen.filter(F.col("digest") == content_digest(drops_space)).select("digest", "text")
-    counted = chosen.mapInPandas(encode, "digest string, n_tokens long").dropDuplicates(["digest"])
+    counted = chosen.mapInPandas(encode, "digest binary, n_tokens long").dropDuplicates(["digest"])
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
     known = read_cache(docs, cache_path).filter(F.col("tokenizer") == version).dropDuplicates(["digest"])
     return keyed.join(known, "digest").select("doc_id", "n_bytes", "n_tokens")
