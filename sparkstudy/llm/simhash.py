@@ -75,6 +75,10 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a negative number, it would count the bits of its absolute value
+
+
 def _spanning_links(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links that connect what chains of near fingerprints connect, one fewer than each group has members."""
     links, rest = [], fps
@@ -83,7 +87,7 @@ def _spanning_links(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
         while len(edge) and len(rest):
             near = np.zeros(len(rest), dtype=bool)
             for x in edge:
-                near |= np.bitwise_count(rest ^ x) <= radius
+                near |= _distance(rest, x) <= radius
             edge, rest = rest[near], rest[~near]
             links += [(root, x) for x in edge]
     return links
@@ -111,7 +115,7 @@ def _links(bucket: np.ndarray, fp: np.ndarray, radius: int) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else np.array([], int)
     sizes = np.diff(np.concatenate((starts, [len(bucket)])))
     two = starts[sizes == 2]
-    two = two[np.bitwise_count(fp[two] ^ fp[two + 1]) <= radius] if len(two) else two
+    two = two[_distance(fp[two], fp[two + 1]) <= radius] if len(two) else two
     more = [x for s, n in zip(starts[sizes > 2], sizes[sizes > 2]) for x in _spanning_links(fp[s:s + n], radius)]
     more = np.array(more, dtype=np.int64).reshape(-1, 2)
     return pd.DataFrame({"a": np.concatenate((fp[two], more[:, 0])), "b": np.concatenate((fp[two + 1], more[:, 1]))})
