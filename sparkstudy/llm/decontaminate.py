@@ -27,7 +27,7 @@ BETWEEN_WORDS = re.compile(r"[^\w\s]+")
 #: Words of a benchmark passage at most, and of the document blocks; a window is two neighbouring blocks.
 PASSAGE, STRIDE = 64, 32
 #: Benchmark passages searched for at once, and dimensions of their latent space.
-PASSAGES_AT_ONCE, RANK = 2048, 128
+PASSAGES_AT_ONCE, RANK = 2048, 64
 #: Least cosine of a candidate; least share of a passage in common order; the same for a paraphrase that has the answer.
 COSINE, COPIED, PARAPHRASED = 0.5, 0.7, 0.45
 #: Words in more than this share of documents tell no passages apart; only passages of little else use them.
