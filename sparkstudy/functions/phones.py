@@ -23,9 +23,6 @@ SPLIT_PATTERN = "[,;] "
 PARSABLE_PATTERN = r"^\+[0-9][0-9 .()\-]*$"
 # Surrounding white space (Unicode-aware) ignored before parsing.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
-MAX_CALLING_CODE_DIGITS = 3
-# Largest lookup table turned into a literal map; larger location tables are joined.
-MAX_LITERAL_LOOKUP_ROWS = 20_000
 
 
 def split_pieces(cell: Column) -> Column:
@@ -34,26 +31,19 @@ def split_pieces(cell: Column) -> Column:
     return F.split(cell, SPLIT_PATTERN, -1)
 
 
-def plan_map(plan: DataFrame) -> Column:
-    """The numbering plan as a literal map ``calling_code -> lengths``.
-
-    The plan has a proven bound (codes of at most three digits); the check
-    rejects anything that is not a calling-code table."""
-    rows = plan.select("calling_code", "lengths").limit(1001).collect()
-    if len(rows) > 1000:
-        raise ValueError("numbering plan has more than 1,000 calling codes")
-    for r in rows:
-        if not (r.calling_code and r.calling_code.isdigit() and len(r.calling_code) <= MAX_CALLING_CODE_DIGITS):
-            raise ValueError(f"calling code {r.calling_code!r} is not 1 to 3 digits")
+def plan_map(plan: DataFrame) -> tuple[Column, list[int]]:
+    """The numbering plan as a literal map ``calling_code -> lengths``, and the
+    lengths of its codes. The plan is a table of the world's calling codes."""
+    rows = plan.select("calling_code", "lengths").collect()
     if not rows:
-        return F.create_map().cast("map<string,array<int>>")
+        return F.create_map().cast("map<string,array<int>>"), []
     kv = []
     for r in rows:
         kv += [F.lit(r.calling_code), F.array(*[F.lit(int(x)) for x in r.lengths]).cast("array<int>")]
-    return F.create_map(*kv)
+    return F.create_map(*kv), sorted({len(r.calling_code) for r in rows})
 
 
-def classified_pieces(cell: Column, codes: Column) -> Column:
+def classified_pieces(cell: Column, codes: Column, code_lengths: Sequence[int]) -> Column:
     """Array of structs (pos, piece, status, calling_code, national), one per piece
     of the cell; status is 'possible', 'impossible' or 'unparsable'.
 
@@ -68,8 +58,9 @@ def classified_pieces(cell: Column, codes: Column) -> Column:
         F.regexp_replace(x["t"], "[^0-9]", "").alias("d")))
     step3 = F.transform(step2, lambda x: F.struct(
         x["pos"].alias("pos"), x["piece"].alias("piece"), x["parsable"].alias("parsable"), x["d"].alias("d"),
-        F.coalesce(*[F.when(F.try_element_at(codes, F.substring(x["d"], 1, n)).isNotNull(), F.substring(x["d"], 1, n))
-                     for n in range(1, MAX_CALLING_CODE_DIGITS + 1)]).alias("code")))
+        F.coalesce(F.lit(None).cast("string"), *[
+            F.when(F.try_element_at(codes, F.substring(x["d"], 1, n)).isNotNull(), F.substring(x["d"], 1, n))
+            for n in code_lengths]).alias("code")))
 
     def finish(x: Column) -> Column:
         code, d = x["code"], x["d"]
@@ -79,7 +70,7 @@ def classified_pieces(cell: Column, codes: Column) -> Column:
                   .otherwise(F.lit("impossible")))
         return F.struct(x["pos"].alias("pos"), x["piece"].alias("piece"), status.alias("status"),
                         F.when(possible, code).alias("calling_code"),
-                        F.when(possible, d.substr(F.length(code) + 1, F.lit(1 << 20))).alias("national"))
+                        F.when(possible, F.right(d, F.length(d) - F.length(code))).alias("national"))
 
     return F.transform(step3, finish)
 
@@ -89,36 +80,15 @@ def format_e164(calling_code: Column, national: Column) -> Column:
     return F.concat(F.lit("+"), calling_code, national)
 
 
-def location_lookup(locations: DataFrame):
-    """A literal (map, longest prefix length) for a small location table, else None."""
-    rows = locations.select("prefix", "location").limit(MAX_LITERAL_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LITERAL_LOOKUP_ROWS:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,string>"), 0
-    kv = []
-    for r in rows:
-        kv += [F.lit(r.prefix), F.lit(r.location)]
-    return F.create_map(*kv), max(len(r.prefix) for r in rows)
-
-
-def locate_with_map(digits: Column, loc_map: Column, max_len: int, unknown: str = "unknown") -> Column:
-    """Place of the longest prefix of ``digits`` present in the map."""
-    hits = [F.when(F.length(digits) >= n, F.try_element_at(loc_map, F.substring(digits, 1, n)))
-            for n in range(max_len, 0, -1)]
-    return F.coalesce(*hits, F.lit(unknown)) if hits else F.lit(unknown)
-
-
-def locate_by_join(df: DataFrame, digits_col: str, key_cols: Sequence[str], locations: DataFrame,
-                   out: str = "location", unknown: str = "unknown", max_len: int = 15) -> DataFrame:
-    """Longest-prefix place lookup for location tables too large for a literal map:
-    each number's prefixes (at most 15 digits, the E.164 maximum) are joined to
-    the table and the longest hit kept per key."""
-    key_cols = list(key_cols)
-    exploded = (df.select(*key_cols, digits_col)
-                  .withColumn("_len", F.explode(F.sequence(F.lit(1), F.least(F.length(digits_col), F.lit(max_len)))))
-                  .withColumn("prefix", F.expr(f"substring({digits_col}, 1, _len)")))
-    hits = (exploded.join(locations.select("prefix", "location"), on="prefix", how="inner")
-                    .groupBy(*key_cols).agg(F.max_by("location", "_len").alias(out)))
-    return (df.join(hits, on=key_cols, how="left")
-              .withColumn(out, F.coalesce(F.col(out), F.lit(unknown))))
+def with_location(df: DataFrame, digits: str, locations: DataFrame, out: str, unknown: str = "unknown") -> DataFrame:
+    """Adds the place of the longest prefix of ``digits`` in the location table; NULL for a NULL number.
+
+    One hash join for each length that prefixes have, so the cost does not depend
+    on how many places the table holds. Prefixes are unique."""
+    lengths = sorted((r.n for r in locations.select(F.length("prefix").alias("n")).distinct().collect()), reverse=True)
+    keep, found = df.columns, df
+    for n in lengths:
+        places = locations.where(F.length("prefix") == n).select(F.col("prefix").alias(f"_prefix{n}"), F.col("location").alias(f"_place{n}"))
+        found = found.join(places, F.substring(F.col(digits), 1, n) == F.col(f"_prefix{n}"), "left")
+    place = F.coalesce(*[F.col(f"_place{n}") for n in lengths], F.lit(unknown))
+    return found.select(*keep, F.when(F.col(digits).isNotNull(), place).alias(out))

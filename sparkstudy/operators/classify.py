@@ -74,6 +74,12 @@ def standard_scale(df: DataFrame, stats: DataFrame, features: Sequence[str]) ->
     return joined.select(*keep, *scaled)
 
 
+def scaled_model_rows(df: DataFrame, stats: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Complete rows, standardised for a model: a feature that is constant in
+    training is 0 everywhere, so that it has no say."""
+    return standard_scale(df, stats, features).fillna(0.0, subset=list(features))
+
+
 # --- linear discriminant analysis ------------------------------------------------------
 
 @dataclass

@@ -24,7 +24,6 @@ LINE_ORDER = ["year", "file_id", "row_seq"]
 SEND_TAGS = ["cntrl_monday", "cntrl_tuesday", "cntrl_wednesday", "cntrl_thursday", "cntrl_friday",
              "cntrl_saturday", "cntrl_sunday"]
 CONTACT_COLUMNS = ["row_id", "phone_pos", "name", "nationality", "year", "formatted_phone", "phone_country"]
-MAX_LITERAL_TERMS = 20_000
 
 
 def first_lines(leads: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def kept_lines(leads: DataFrame) -> DataFrame:
 
 def classified(lines: DataFrame, plan: DataFrame) -> DataFrame:
     """Lines with their phone cell as an array of classified pieces in ``pieces``."""
-    return lines.withColumn("pieces", phones.classified_pieces(F.col("phone"), phones.plan_map(plan)))
+    return lines.withColumn("pieces", phones.classified_pieces(F.col("phone"), *phones.plan_map(plan)))
 
 
 def pieces(lines: DataFrame, plan: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -50,23 +49,13 @@ def pieces(lines: DataFrame, plan: DataFrame, keep: Sequence[str] = ("row_id",))
             .select(*keep, "_p.pos", "_p.piece", "_p.status", "_p.calling_code", "_p.national"))
 
 
-def _with_location(df: DataFrame, digits: str, locations: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    lookup = phones.location_lookup(locations)
-    if lookup is not None:
-        loc_map, max_len = lookup
-        return df.withColumn(out, F.when(F.col(digits).isNotNull(),
-                                         phones.locate_with_map(F.col(digits), loc_map, max_len)))
-    located = phones.locate_by_join(df.where(F.col(digits).isNotNull()), digits, keys, locations, out=out)
-    return df.join(located.select(*keys, out), on=list(keys), how="left")
-
-
 def possible_numbers(lines: DataFrame, plan: DataFrame, locations: DataFrame,
                      keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """One row per possible piece: keep..., pos, formatted_phone, location."""
     p = (pieces(lines, plan, keep).where(F.col("status") == "possible")
          .withColumn("_digits", F.concat("calling_code", "national"))
          .withColumn("formatted_phone", phones.format_e164(F.col("calling_code"), F.col("national"))))
-    return _with_location(p, "_digits", locations, list(keep) + ["pos"], "location").drop("_digits")
+    return phones.with_location(p, "_digits", locations, "location").drop("_digits")
 
 
 def explode_contacts(lines: DataFrame, plan: DataFrame, locations: DataFrame) -> DataFrame:
@@ -82,7 +71,7 @@ def explode_contacts(lines: DataFrame, plan: DataFrame, locations: DataFrame) ->
                     F.col("_p.pos").alias("phone_pos"),
                     F.concat("_p.calling_code", "_p.national").alias("_digits")))
     out = base.withColumn("formatted_phone", F.when(F.col("_digits").isNotNull(), F.concat(F.lit("+"), "_digits")))
-    return _with_location(out, "_digits", locations, ["row_id", "phone_pos"], "phone_country").drop("_digits")
+    return phones.with_location(out, "_digits", locations, "phone_country").drop("_digits")
 
 
 def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str = "location",
@@ -92,12 +81,6 @@ def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str =
     Passing the same list name twice tests both columns against one list."""
     loc_terms = terms.where(F.col("list_name") == location_list).select("term").distinct()
     nat_terms = terms.where(F.col("list_name") == nationality_list).select("term").distinct()
-    loc_rows = loc_terms.limit(MAX_LITERAL_TERMS + 1).collect()
-    nat_rows = nat_terms.limit(MAX_LITERAL_TERMS + 1).collect()
-    if len(loc_rows) <= MAX_LITERAL_TERMS and len(nat_rows) <= MAX_LITERAL_TERMS:
-        in_loc = F.col("phone_country").isin([r.term for r in loc_rows]) if loc_rows else F.lit(False)
-        in_nat = F.col("nationality").isin([r.term for r in nat_rows]) if nat_rows else F.lit(False)
-        return contacts.where(F.coalesce(in_loc, F.lit(False)) | F.coalesce(in_nat, F.lit(False)))
     flagged = (contacts
                .join(loc_terms.withColumn("_loc_hit", F.lit(True)),
                      contacts["phone_country"] == loc_terms["term"], "left").drop("term")

@@ -68,11 +68,11 @@ def welch_columns(n1: Column, n2: Column, mean1: Column, mean2: Column, v1: Colu
 
 
 def pooled_columns(n1: Column, n2: Column, mean1: Column, mean2: Column, v1: Column, v2: Column):
-    """Student's pooled-variance t statistic and df n1+n2-2; NULL when df < 1 or the pooled variance is 0."""
+    """Student's pooled-variance t statistic and df n1+n2-2; NULL when a group is empty, df < 1 or the pooled variance is 0."""
     dof = n1 + n2 - 2
     ss = F.when(n1 > 1, (n1 - 1) * v1).otherwise(F.lit(0.0)) + F.when(n2 > 1, (n2 - 1) * v2).otherwise(F.lit(0.0))
-    sp2 = ss / dof
-    ok = (dof >= 1) & (sp2 != 0)
+    sp2 = F.try_divide(ss, dof)
+    ok = (n1 >= 1) & (n2 >= 1) & (dof >= 1) & (sp2 != 0)
     stat = F.when(ok, (mean1 - mean2) / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2)))
     return stat, F.when(ok, dof.cast("double"))
 
@@ -212,7 +212,8 @@ def _tukey_frame(moments: DataFrame, group_col: str, by: Sequence[str]) -> DataF
 def tukey_hsd(df: DataFrame, value: str, group_col: str, by: Sequence[str] = (),
               alpha: float = ALPHA, min_group_rows: int = 1) -> DataFrame:
     """All pairs of groups, group1 < group2 in text order: meandiff = mean2 - mean1,
-    simultaneous interval from the studentized range, adjusted p-value.
+    simultaneous interval from the studentized range, adjusted p-value. Without any
+    variance within groups, unequal means have p-value 0 and equal means 1.
 
     The pairs come from joining the small per-group moments table with itself
     on the segment keys; every group of the segment enters MSE and k."""
@@ -234,7 +235,8 @@ def tukey_hsd(df: DataFrame, value: str, group_col: str, by: Sequence[str] = (),
     out = (_spread(pairs.where(F.col("mse").isNotNull()), by + ["group1"])
                 .withColumn("meandiff", F.col("mean2") - F.col("mean1"))
                 .withColumn("_se", se)
-                .withColumn("p_adj", tukey_pvalue(F.abs(F.col("meandiff")) / F.col("_se"), F.col("k"), F.col("df_error")))
+                .withColumn("p_adj", tukey_pvalue(F.try_divide(F.abs("meandiff"), "_se"), F.col("k"), F.col("df_error")))
+                .withColumn("p_adj", F.when(F.col("_se") > 0, F.col("p_adj")).otherwise((F.col("meandiff") == 0).cast("double")))
                 .withColumn("lower", F.col("meandiff") - F.col("q_crit") * F.col("_se"))
                 .withColumn("upper", F.col("meandiff") + F.col("q_crit") * F.col("_se"))
                 .withColumn("reject", verdict(F.col("p_adj"), alpha)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkstudy.functions.pvalues import t_pvalue, verdict
 from sparkstudy.operators import correlation, distributions, inference, profile
 from sparkstudy.operators.ordering import present
-from sparkstudy.session import run_folder
+from sparkstudy.session import materialize, run_folder
 from sparkstudy.sources import export
 from sparkstudy.sources.tables import read_table
 
@@ -359,8 +359,12 @@ def compare_groups_report(spark: SparkSession, tables_dir: str, group1: str = "P
 
 
 def compare_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PC against PS4: size check, Levene-chosen t-test, before and after trimming outliers."""
-    return compare_groups_report(spark, tables_dir, with_normality=False)["tests"]
+    """PC against PS4: size check, Levene-chosen t-test, before and after trimming outliers.
+
+    The normality report of both groups and passes is written to the shared folder, under compare-normality."""
+    report = compare_groups_report(spark, tables_dir)
+    materialize(report["normality"], "compare-normality")
+    return report["tests"]
 
 
 GAME_NULL_PROFILE_COLUMNS = [

@@ -307,7 +307,7 @@ def contact_campaign(spark: SparkSession, tables_dir: str, output_dir: str | Non
     export.write_table(lead_source.rejected_files(files), f"{out}/rejected_files")
     rows = campaign_rows(spark, tables_dir)
     export.write_partitioned(rows, f"{out}/send_lists", "tag")
-    written = export.read_partitioned(spark, f"{out}/send_lists")
+    written = export.read_partitioned(spark, f"{out}/send_lists", rows.schema)
     return written.select(*contacts.CONTACT_COLUMNS, "tag")
 
 
@@ -318,7 +318,7 @@ def send_list_export(spark: SparkSession, tables_dir: str, output_dir: str | Non
     rows = campaign_rows(spark, tables_dir).select("name", "nationality", "year", "formatted_phone",
                                                   "phone_country", "tag")
     export.write_partitioned(rows, out, "tag")
-    written = export.read_partitioned(spark, out)
+    written = export.read_partitioned(spark, out, rows.schema)
     counts = written.groupBy("tag").agg(F.count(F.lit(1)).alias("n_rows"),
                                         F.count_distinct("formatted_phone").alias("n_phones"))
     tags = spark.createDataFrame([(t,) for t in contacts.SEND_TAGS], "tag string")
@@ -361,9 +361,9 @@ def phone_location_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct numbers per year (HyperLogLog++, 1% relative standard error)."""
+    """Approximate distinct numbers per year (HyperLogLog sketch, near exact up to a thousand, 0.8% standard error)."""
     rows = _contacts(spark, tables_dir).where(F.col("formatted_phone").isNotNull())
-    return rows.groupBy("year").agg(F.approx_count_distinct("formatted_phone", 0.01).cast("long").alias("approx_phones"))
+    return rows.groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("formatted_phone", 14)).alias("approx_phones"))
 
 
 def lead_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -360,7 +360,7 @@ def _held_out(spark: SparkSession, tables_dir: str, features=None, scaled: bool
     rows = rows if rows is not None else _split_table(spark, tables_dir)
     if scaled:
         stats = classify.scaler_stats(rows.where(F.col("split") == "train"), features)
-        rows = classify.standard_scale(rows, stats, features)
+        rows = classify.scaled_model_rows(rows, stats, features)
     model = classify.lda_fit(rows.where(F.col("split") == "train"), features, "left")
     return model.predict(rows.where(F.col("split") == "test"))
 
@@ -482,7 +482,7 @@ def attrition_study_report(spark: SparkSession, tables_dir: str,
     def scaled_scored():
         def make():
             stats = classify.scaler_stats(rows().where(F.col("split") == "train"), MODEL_FEATURES)
-            scaled = classify.standard_scale(rows(), stats, MODEL_FEATURES)
+            scaled = classify.scaled_model_rows(rows(), stats, MODEL_FEATURES)
             fit = classify.lda_fit(scaled.where(F.col("split") == "train"), MODEL_FEATURES, "left")
             return fit.predict(scaled.where(F.col("split") == "test"))
         return once("scaled_scored", make)
@@ -506,10 +506,18 @@ def attrition_study_report(spark: SparkSession, tables_dir: str,
     return {name: builders[name]() for name in (sections or list(builders))}
 
 
+def _long_section(table: DataFrame, name: str) -> DataFrame:
+    """A section's table with one row per number: the row's texts and the column's name, and the value."""
+    texts = [c for c, t in table.dtypes if t == "string"]
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                 for c, t in table.dtypes if t != "string"])).alias("_e")
+    return table.select(F.lit(name).alias("section"), *texts, values).select(
+        "section", F.concat_ws(" ", *texts, "_e.column").alias("item"), "_e.value")
+
+
 def attrition_study(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The study's headline numbers as one long table (section, item, value)."""
-    r = attrition_study_report(spark, tables_dir, ["extreme_pairs", "hours_welch", "hours_levene", "metrics",
-                                                   "metrics_scaled", "confusion", "numeric_profile"])
+    """Every section of the study as one long table (section, item, value)."""
+    r = attrition_study_report(spark, tables_dir)
     parts = [
         r["extreme_pairs"].select(F.lit("correlation").alias("section"),
                                   F.concat_ws(" ", "kind", "feature1", "feature2").alias("item"),
@@ -531,6 +539,8 @@ def attrition_study(spark: SparkSession, tables_dir: str) -> DataFrame:
         r["numeric_profile"].select(F.lit("profile").alias("section"),
                                     F.concat_ws(" ", F.lit("median"), "column_name").alias("item"),
                                     F.col("median").alias("value")),
+        *[_long_section(r[name], name) for name in ("null_profile", "category_frequency", "normality", "spearman",
+                                                    "headcount", "crosstab")],
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or write intermediate output put it here, never
-    in a machine-local temporary folder. Without that setting the session's
-    warehouse folder (``spark.sql.warehouse.dir``) is used.
-    """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        # The session's table storage is the other shared location it names.
-        found = spark.conf.get("spark.sql.warehouse.dir", None)
+    Jobs that must cut lineage or write intermediate output put it here. A local
+    session without that setting gets a new temporary folder, which its only
+    machine shares with itself; on a cluster the setting is required."""
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkstudy-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
@@ -60,13 +57,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    """Set a checkpoint folder for local runs when the session has none."""
-    if not shared_dir(spark, required=False):
-        os.makedirs(folder, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -17,6 +18,6 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """A partitioned folder read back with its partition column restored."""
-    return spark.read.parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A partitioned folder read back with the schema it was written with, also if no group had rows."""
+    return spark.read.schema(schema).parquet(path)
