@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import materialize
 
+#: Hashes of the first and the last half of a line, if cut for a line of length {m}.
+CUT = """xxhash64('start', {m}, left(line, cast({m} div 2 as int))), xxhash64('end', {m}, right(line, cast({m} - {m} div 2 as int)))"""
 #: Hashes of the halves that a line shares with any line one edit away. The cut follows
-#: the shorter length m, so a line takes part as the shorter and as the longer one.
-HALVES = """flatten(transform(array(length(line), length(line) - 1), m -> array(
-    xxhash64('start', m, left(line, cast(m div 2 as int))),
-    xxhash64('end', m, right(line, cast(m - m div 2 as int))))))"""
+#: the shorter length, so a line takes part as the shorter and as the longer one.
+HALVES = f"array({CUT.format(m='length(line)')}, {CUT.format(m='(length(line) - 1)')})"
 #: What surrounds each stretch of 64 characters, and the stretch.
 STRETCHES = """flatten(transform(array(length(line), length(line) - 1), m ->
     transform(sequence(0, cast(greatest(m - 1, 0) div 64 as int)), c -> named_struct(
