@@ -13,10 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.operators.ordering import cumulative_counts, keyed_join
+from sparkstudy.session import materialize
+
+# Leading bits of a row's hash that name its range when a table is split.
+HASH_RANGE_BITS = 16
 
 
 # --- split --------------------------------------------------------------------
@@ -26,33 +30,43 @@ def train_test_split(df: DataFrame, test_fraction: float = 0.3, seed: int = 42,
     """Adds ``out`` = 'test' to exactly ceil(test_fraction * N) rows and 'train'
     to the rest, unstratified.
 
-    Identical rows are first collapsed to one row with a copy count (combined
-    map-side, so a heavily repeated row costs nothing). Distinct rows are
-    ordered by a seeded hash of their content (ties broken by the content
-    itself) and the copies of the first ceil(fraction * N) positions are test
-    rows. The result depends only on the seed and the multiset of rows, not on
-    partitioning or row order; copies of one row can straddle the cut."""
-    cols = df.columns
-    content = F.struct(*[F.col(f"`{c}`") for c in cols])
-    distinct = (df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
-                  .withColumn("_h", F.xxhash64(F.lit(seed), content))
-                  .withColumn("_content", content))
-    pos = cumulative_counts(distinct.withColumnRenamed("_copies", "n"), "_h", (), count_col="n",
-                            tiebreak=["_content"])
-    k = F.ceil(F.col("group_n") * F.lit(float(test_fraction)))
-    n_test = F.least(F.greatest(k - F.col("below"), F.lit(0)), F.col("n"))
-    parts = pos.withColumn("_parts", F.array(
-        F.struct(F.lit("test").alias("s"), n_test.alias("c")),
-        F.struct(F.lit("train").alias("s"), (F.col("n") - n_test).alias("c"))))
-    parts = (parts.select("_content", F.explode("_parts").alias("_p"))
-                  .where(F.col("_p.c") > 0)
-                  .select("_content", F.col("_p.s").alias(out), F.col("_p.c").alias("_c")))
+    Rows are ordered by a seeded hash of their content, ties broken by the content
+    itself, and the first ceil(fraction * N) are test rows. Rows are counted per range
+    of hashes to find the one range in which the cut falls. Only that range is ranked;
+    all other rows are decided by their hash alone. The result depends only on the seed
+    and the multiset of rows, not on partitioning or row order; copies of one row can
+    straddle the cut."""
+    content = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    hashed = df.select(content.alias("_content")).withColumn("_h", F.xxhash64(F.lit(seed), "_content"))
+    hashed = hashed.withColumn("_range", F.shiftrightunsigned("_h", 64 - HASH_RANGE_BITS))
+    columns = [F.col(f"_content.`{c}`").alias(c) for c in df.columns]
+    # One row per hash range, so these windows stay small at any input size.
+    so_far = F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    wanted = F.ceil(F.sum("count").over(Window.partitionBy()) * F.lit(float(test_fraction)))
+    ranges = hashed.groupBy("_range").count().select("_range", (wanted - so_far + F.col("count")).alias("rest"), "count")
+    cut = ranges.where((F.col("rest") >= 0) & (F.col("rest") <= F.col("count"))).orderBy("_range").first()
+    if cut is None:
+        return df.withColumn(out, F.lit("train"))
+    side = F.when(F.col("_range") < cut["_range"], "test").otherwise("train")
+    decided = hashed.where(F.col("_range") != cut["_range"]).select(*columns, side.alias(out))
+    return decided.union(_split_range(hashed.where(F.col("_range") == cut["_range"]), cut["rest"], out, chunk).select(*columns, out))
+
+
+def _split_range(hashed: DataFrame, n_test: int, out: str, chunk: int) -> DataFrame:
+    """Ranks the rows of one hash range and marks the first ``n_test`` as test rows.
+
+    Identical rows are collapsed to one with a count and repeated afterwards."""
+    distinct = materialize(hashed.groupBy("_content", "_h").agg(F.count(F.lit(1)).alias("n")), "split-range")
+    pos = cumulative_counts(distinct, "_h", (), count_col="n", tiebreak=["_content"])
+    test = F.least(F.greatest(F.lit(n_test) - F.col("below"), F.lit(0)), F.col("n"))
+    parts = pos.select("_content", F.explode(F.array(
+        F.struct(F.lit("test").alias("s"), test.alias("c")),
+        F.struct(F.lit("train").alias("s"), (F.col("n") - test).alias("c")))).alias("_p")).where(F.col("_p.c") > 0)
     # Long runs of copies are cut into chunks so one row repeated many times spreads over tasks.
-    chunks = (parts.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk))))
-                   .withColumn("_len", F.least(F.col("_c") - F.col("_chunk") * chunk, F.lit(chunk)))
+    chunks = (parts.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_p.c") - 1) / chunk))))
+                   .withColumn("_len", F.least(F.col("_p.c") - F.col("_chunk") * chunk, F.lit(chunk)))
                    .repartition("_chunk", "_content"))
-    rows = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_len"))))
-    return rows.select(*[F.col(f"_content.`{c}`").alias(c) for c in cols], out)
+    return chunks.select("_content", F.col("_p.s").alias(out), F.explode(F.sequence(F.lit(1), F.col("_len"))))
 
 
 # --- scaling -------------------------------------------------------------------
