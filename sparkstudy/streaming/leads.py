@@ -1,18 +1,18 @@
 """Incremental lead ingest with Structured Streaming.
 
-Lead lines are read as a stream of Parquet files, mapped onto the canonical
-columns with the per-file header mapping (a stream-static join with the file
-table), and folded into a running contact table of first-seen raw (name,
-phone) pairs. The aggregation state lives in Spark's state store under the
-checkpoint folder, so a restarted query resumes where it stopped: no line is
-lost or counted twice. Each micro-batch writes the contacts it changed to a
-new folder under its batch id; a replayed batch writes identical rows again,
-and the contact table is the latest version of every pair across batches.
+Lead lines are read as a stream of Parquet files. Each micro-batch reads the
+file table afresh, maps its lines onto the canonical columns and writes what it
+adds to the contact table: per raw (name, phone) pair the first line and the
+number of lines. Lines whose file is not listed yet are written beside them and
+wait there. The contact table merges the additions of all batches with the
+waiting lines whose file has been listed since, so no line is lost or counted
+twice, whatever the order of arrival.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,45 +24,49 @@ from sparkstudy.sources.leads import canonical_leads
 LINE_SCHEMA = "row_id bigint, file_id bigint, row_seq bigint, cells array<string>"
 
 
-def contact_updates(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Running aggregate per raw (name, phone) with a phone: the first line by
-    (year, file_id, row_seq) and the number of lines. Both aggregates are
-    order-independent, so the result does not depend on batch boundaries and a
-    late file of an earlier year replaces the line kept so far."""
+def contact_additions(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per raw (name, phone) with a phone: the first line by (year, file_id,
+    row_seq) and the number of lines. Additions of several batches can be merged
+    in any order, so a late file of an earlier year replaces the line kept so far."""
     leads = canonical_leads(files, lines).where(F.col("phone").isNotNull())
+    order = F.struct(*LINE_ORDER)
     return (leads.groupBy("name", "phone")
-                 .agg(F.min_by(F.struct("email", "nationality", "year", "row_id"), F.struct(*LINE_ORDER)).alias("first"),
+                 .agg(F.min(order).alias("first_key"),
+                      F.min_by(F.struct("email", "nationality", "year", "row_id"), order).alias("first"),
                       F.count(F.lit(1)).alias("n_lines")))
 
 
-def start_contact_stream(spark: SparkSession, lines_dir: str, files: DataFrame, table_dir: str,
+def start_contact_stream(spark: SparkSession, lines_dir: str, read_files: Callable[[], DataFrame], table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume, when ``checkpoint_dir`` holds a previous run) the
-    contact stream over the Parquet files arriving in ``lines_dir``."""
+    contact stream over the Parquet files arriving in ``lines_dir``.
+
+    ``read_files`` returns the file table as it is now; every batch calls it."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(lines_dir)
-    updates = contact_updates(lines, files)
+    lines = reader.parquet(lines_dir).select("row_id", "file_id", "row_seq", "cells")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
+        files = read_files()
+        waiting = batch.join(files.select("file_id"), "file_id", "left_anti").select(F.struct(*batch.columns).alias("waiting"))
+        # Additions and waiting lines go out in one write: a replayed batch has either both or neither.
+        changes = contact_additions(batch, files).unionByName(waiting, allowMissingColumns=True)
+        changes.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}")
 
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(write_batch))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def contact_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current contact table: for every pair, its row from the latest batch
-    (attempts of one replayed batch hold identical rows)."""
-    versions = spark.read.parquet(table_dir)
-    latest = versions.groupBy("name", "phone").agg(
-        F.max_by(F.struct("first", "n_lines"), "batch_id").alias("_v"))
-    return latest.select("name", "phone", F.col("_v.first.email").alias("email"),
-                         F.col("_v.first.nationality").alias("nationality"), F.col("_v.first.year").alias("year"),
-                         F.col("_v.first.row_id").alias("row_id"), F.col("_v.n_lines").alias("n_lines"))
+def contact_table(spark: SparkSession, table_dir: str, files: DataFrame) -> DataFrame:
+    """The current contact table, from one attempt of every batch and the
+    waiting lines of files that ``files`` lists by now."""
+    written = spark.read.parquet(table_dir)
+    attempts = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    changes = written.join(attempts, ["batch_id", "attempt"], "left_semi")
+    late = contact_additions(changes.where(F.col("waiting").isNotNull()).select("waiting.*"), files)
+    added = changes.where(F.col("waiting").isNull()).select(*late.columns).union(late)
+    merged = added.groupBy("name", "phone").agg(F.min_by("first", "first_key").alias("first"), F.sum("n_lines").alias("n_lines"))
+    return merged.select("name", "phone", "first.email", "first.nationality", "first.year", "first.row_id", "n_lines")
