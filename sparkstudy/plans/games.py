@@ -8,7 +8,7 @@ records count as they are. Each job is a function of ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.functions.pvalues import t_pvalue, verdict
@@ -307,6 +307,29 @@ def user_critic_score_spearman(spark: SparkSession, tables_dir: str) -> DataFram
     return pairs.where(F.col("pos1") < F.col("pos2")).select("Platform", "n", "rho")
 
 
+SALES_REGIONS = ("NA", "EU", "JP", "Other")
+
+
+def genre_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release year and genre, the units sold in each region (millions) and
+    their percent of all units sold there that year; NULL where nothing was sold."""
+    amount = {r: F.when(present(f"{r}_Sales"), F.col(f"{r}_Sales")).otherwise(0.0) for r in SALES_REGIONS}
+    sums = titles(spark, tables_dir).groupBy("Year_of_Release", "Genre").agg(
+        *[F.sum(x).alias(f"{r.lower()}_sales") for r, x in amount.items()])
+    # One row per year and genre, so a year's window holds as many rows as there are genres.
+    year = Window.partitionBy("Year_of_Release")
+    shares = [F.when(F.sum(c).over(year) > 0, F.lit(100.0) * F.col(c) / F.sum(c).over(year)).alias(c.replace("sales", "pct"))
+              for c in sums.columns[2:]]
+    return sums.select("*", *shares)
+
+
+GENRE_SALES_SHARE_SQL = "WITH sums AS (SELECT Year_of_Release, Genre, " + ", ".join(
+    f"sum(CASE WHEN {r}_Sales IS NULL OR isnan({r}_Sales) THEN 0.0 ELSE {r}_Sales END) AS {r.lower()}_sales"
+    for r in SALES_REGIONS) + " FROM game_titles GROUP BY ALL) SELECT *, " + ", ".join(
+    f"100.0 * {r.lower()}_sales / nullif(sum({r.lower()}_sales) OVER (PARTITION BY Year_of_Release), 0) AS {r.lower()}_pct"
+    for r in SALES_REGIONS) + " FROM sums"
+
+
 def _passes(spark: SparkSession, tables_dir: str, group1: str, group2: str) -> DataFrame:
     """Scored rows of two platforms tagged 'all', plus those kept by the trim tagged 'trimmed'."""
     s = scored(spark, tables_dir).where(F.col("Platform").isin(group1, group2))

@@ -360,6 +360,23 @@ def phone_location_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.count_distinct("formatted_phone").alias("n_distinct_phones"))
 
 
+def lead_phone_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers that kept leads give under more than one name, such as agency or
+    family numbers: how many names share one, how often it is given, and in which years."""
+    rows = _contacts(spark, tables_dir).where(F.col("formatted_phone").isNotNull())
+    # Names are counted in two steps, so a number that very many leads share is combined before each shuffle.
+    by_name = rows.groupBy("formatted_phone", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"))
+    return by_name.groupBy("formatted_phone").agg(
+        F.count("name").alias("n_names"), F.sum("n").alias("n_uses"), F.min("first").alias("first_year"),
+        F.max("last").alias("last_year")).where(F.col("n_names") > 1)
+
+
+LEAD_PHONE_REUSE_SQL = "WITH" + _CAMPAIGN_CTES + """
+SELECT formatted_phone, count(DISTINCT name) AS n_names, count(*) AS n_uses, min(year) AS first_year, max(year) AS last_year
+FROM exploded WHERE formatted_phone IS NOT NULL GROUP BY formatted_phone HAVING count(DISTINCT name) > 1"""
+
+
 def contact_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct numbers per year (HyperLogLog sketch, near exact up to a thousand, 0.8% standard error)."""
     rows = _contacts(spark, tables_dir).where(F.col("formatted_phone").isNotNull())

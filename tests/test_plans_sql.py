@@ -47,6 +47,8 @@ CASES = [
     (games.score_box_stats, games.SCORE_BOX_STATS_SQL),
     (games.game_null_profile, games.GAME_NULL_PROFILE_SQL),
     (games.critic_score_describe, games.CRITIC_SCORE_DESCRIBE_SQL),
+    (games.genre_sales_share, games.GENRE_SALES_SHARE_SQL),
+    (leads.lead_phone_reuse, leads.LEAD_PHONE_REUSE_SQL),
 ]
 
 
