@@ -63,9 +63,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's shard, with shards of near equal bytes, and its position there."""
     docs = table(spark, sf_dir, "documents").select(
         "doc_id", sharding.byte_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    sizes = sharding.slot_bytes(docs, F.col("size"))
+    sizes = sharding.slot_bytes(docs, F.col("size"), content="text_crc32")
     slot_map = sharding.store_map(spark, run_folder(spark, "shard-map"), sharding.assign_slots(sizes, SHARDS), version=1)
-    placed = sharding.with_position(docs, slot_map)
+    placed = sharding.with_position(docs, slot_map, content="text_crc32")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -18,9 +18,10 @@ SLOTS = 8192
 MAP_COLUMNS = "slot int, shard int, version int"
 
 
-def slot_of(key: str = "doc_id") -> Column:
-    """A record's virtual slot. Records without a key share one."""
-    return F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(SLOTS)).cast("int")
+def slot_of(key: str = "doc_id", content: str = "text") -> Column:
+    """A record's virtual slot. Records without a key go by their content, so that they spread as well."""
+    unnamed = F.when(F.col(key).isNull(), F.col(content))
+    return F.pmod(F.xxhash64(F.lit(0), F.col(key), unnamed), F.lit(SLOTS)).cast("int")
 
 
 def byte_size(text: str = "text") -> Column:
@@ -28,9 +29,9 @@ def byte_size(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def slot_bytes(docs: DataFrame, size: Column) -> dict[int, int]:
+def slot_bytes(docs: DataFrame, size: Column, content: str = "text") -> dict[int, int]:
     """Bytes in each slot that holds records; at most ``SLOTS`` numbers."""
-    return {r.slot: r.size for r in docs.groupBy(slot_of().alias("slot")).agg(F.sum(size).alias("size")).collect()}
+    return {r.slot: r.size for r in docs.groupBy(slot_of(content=content).alias("slot")).agg(F.sum(size).alias("size")).collect()}
 
 
 def assign_slots(sizes: dict[int, int], shards: int) -> dict[int, int]:
@@ -85,12 +86,12 @@ def with_shard(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
     return docs.drop("shard").join(owner, slot_of() == F.col("_slot")).drop("_slot")
 
 
-def with_position(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
+def with_position(docs: DataFrame, slot_map: DataFrame, content: str = "text") -> DataFrame:
     """Adds the virtual slot, the shard and each record's position in its shard, from 0 without gaps.
 
     Positions follow the virtual slots and, within one, the doc_id. Counts per slot
     give each slot its first position, so only the records of one slot are sorted together."""
-    slotted = docs.withColumn("virtual_slot", slot_of())
+    slotted = docs.withColumn("virtual_slot", slot_of(content=content))
     counts = slotted.groupBy("virtual_slot").count().join(F.broadcast(slot_map), F.col("virtual_slot") == F.col("slot"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slot")) - F.col("count")
     starts = counts.select("slot", "shard", before.alias("start"))

@@ -43,13 +43,13 @@ def test_capped_share_goes_to_the_others(spark):
 
 
 def test_shards_are_even_and_positions_gapless(spark, docs_of, tmp_path):
-    docs = docs_of(*[(i, "x" * (i * 37 % 500)) for i in range(3000)], (None, None)).withColumn("size", sharding.byte_size())
+    docs = docs_of(*[(i, "x" * (i * 37 % 500)) for i in range(3000)], (None, None), *[(None, f"{i} " * 50) for i in range(1500)]).withColumn("size", sharding.byte_size())
     docs = docs.selectExpr("doc_id", "size", "crc32(cast(coalesce(text, '') as binary)) as text_crc32")
-    sizes = sharding.slot_bytes(docs, docs["size"])
+    sizes = sharding.slot_bytes(docs, docs["size"], content="text_crc32")
     owner = sharding.assign_slots(sizes, 4)
-    placed = sharding.with_position(docs, sharding.store_map(spark, str(tmp_path), owner, 1)).toPandas()
+    placed = sharding.with_position(docs, sharding.store_map(spark, str(tmp_path), owner, 1), content="text_crc32").toPandas()
     loads = placed.groupby("shard")["size"].sum()
-    assert len(placed) == 3001 and loads.max() - loads.min() <= 0.01 * loads.mean()
+    assert len(placed) == 4501 and loads.max() - loads.min() <= 0.01 * loads.mean()
     assert all(sorted(g["position"]) == list(range(len(g))) for _, g in placed.groupby("shard"))
     grown = sharding.rebalance(owner, sizes, 5)
     moved = {s for s in owner if grown[s] != owner[s]}
