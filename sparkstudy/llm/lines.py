@@ -44,20 +44,22 @@ def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("id", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").count().filter("count > 1")
     likely = materialize(halves.join(shared, "half", "left_semi").select("id").distinct(), "likely")
-    texts = materialize(lines.select("id", "line").join(likely, "id", "left_semi").dropDuplicates(["id"])
-                        .join(firsts.select("id", "first"), "id"), "texts")
-    stretches = materialize(texts.select("id", "first", F.explode(F.expr(STRETCHES)).alias("s")).select("id", "first", "s.*"), "stretches")
-    met = stretches.groupBy("around").agg(F.count_distinct("id").alias("n")).filter("n > 1")
-    variants = stretches.join(met, "around", "left_semi").select("id", "first", F.explode(F.expr(VARIANTS)).alias("v")).select("id", "first", "v.*")
+    texts = (lines.select("id", "line").join(likely, "id", "left_semi").dropDuplicates(["id"])
+             .join(firsts.select("id", "first"), "id"))
+    # After a sort these numbers rise with the order of first occurrence. They are written, so every use sees the same.
+    texts = materialize(texts.orderBy("first").select("id", "line", F.monotonically_increasing_id().alias("nr")), "texts")
+    stretches = materialize(texts.select("nr", F.explode(F.expr(STRETCHES)).alias("s")).select("nr", "s.*"), "stretches")
+    several = F.min("nr") < F.max("nr")
+    met = stretches.groupBy("around").agg(several.alias("several")).filter("several")
+    variants = stretches.join(met, "around", "left_semi").select("nr", F.explode(F.expr(VARIANTS)).alias("v")).select("nr", "v.*")
     role = F.col("role")
     # Two longer lines that meet on a shorter one are two edits apart, so each of them looks at the whole line only.
-    earliest = {r: F.min(F.when(role == r, F.col("first"))).alias(f"first_{r}") for r in ("whole", "replaced", "longer")}
-    groups = variants.groupBy("key").agg(F.count_distinct("id").alias("n"), *earliest.values()).filter("n > 1").drop("n")
+    earliest = {r: F.min(F.when(role == r, F.col("nr"))).alias(f"first_{r}") for r in ("whole", "replaced", "longer")}
+    groups = variants.groupBy("key").agg(several.alias("several"), *earliest.values()).filter("several").drop("several")
     partner = (F.when(role == "whole", F.col("first_longer")).when(role == "longer", F.col("first_whole")).otherwise(F.col("first_replaced")))
-    later = variants.join(groups, "key").withColumn("partner", partner).filter(F.col("partner") < F.col("first"))
-    found = later.groupBy("id").agg(F.min("partner").alias("partner"))
-    named = found.join(texts.select("id", "line"), "id").join(
-        texts.select(F.col("first").alias("partner"), F.col("line").alias("earlier")), "partner")
+    later = variants.join(groups, "key").withColumn("partner", partner).filter("partner < nr")
+    found = later.groupBy("nr").agg(F.min("partner").alias("partner"))
+    named = found.join(texts, "nr").join(texts.select(F.col("nr").alias("partner"), F.col("line").alias("earlier")), "partner")
     return named.filter(F.levenshtein("line", "earlier", 1) >= 0).select("id", "earlier")
 
 
