@@ -103,6 +103,8 @@ class LdaModel:
     priors: np.ndarray
     means: np.ndarray          # classes x features
     covariance: np.ndarray     # pooled within-class, divisor N - K
+    n: int                     # rows the model was fitted on
+    constant: list[bool]       # features with one value in all those rows
 
     def coefficients(self):
         inv = np.linalg.pinv(self.covariance)
@@ -127,6 +129,20 @@ class LdaModel:
                                      for s, lab in zip(scores, self.labels)]))
         return df.withColumn(out, (-best["neg_label"]).cast("int"))
 
+    def importance(self) -> list[tuple[str, float | None, int | None]]:
+        """(feature, coefficient, rank) of a two-class model on standardised features, strongest first.
+
+        Follows from the fitted moments, without another pass over the rows. A constant
+        feature has no coefficient; none has one if a class or a spare row is missing."""
+        used = [i for i, constant in enumerate(self.constant) if len(self.labels) == 2 and self.n > 2 and not constant]
+        gap = (self.means[-1] - self.means[0])[used]
+        between = self.priors[0] * self.priors[-1] * gap ** 2
+        scale = np.sqrt(np.diag(self.covariance)[used] * (self.n - len(self.labels)) / self.n + between)
+        weights = np.linalg.pinv(self.covariance[np.ix_(used, used)] / np.outer(scale, scale)) @ (gap / scale) if used else []
+        ranked = sorted(zip(used, weights), key=lambda x: (-abs(x[1]), x[0]))
+        rows = [(self.features[i], float(w), rank) for rank, (i, w) in enumerate(ranked, 1)]
+        return rows + [(f, None, None) for i, f in enumerate(self.features) if i not in used]
+
     def as_table(self, spark) -> DataFrame:
         rows = []
         for k, lab in enumerate(self.labels):
@@ -140,11 +156,13 @@ class LdaModel:
 
 
 def lda_summary(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per class: count, feature means and within-class co-moments (covar_pop * n),
+    """Per class: count, feature means and ranges, and within-class co-moments (covar_pop * n),
     in one aggregate over the rows."""
     features = list(features)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(F.col(f).cast("double")).alias(f"_m_{i}") for i, f in enumerate(features)]
+    for i, f in enumerate(features):
+        x = F.col(f).cast("double")
+        aggs += [F.avg(x).alias(f"_m_{i}"), F.min(x).alias(f"_lo_{i}"), F.max(x).alias(f"_hi_{i}")]
     for i, a in enumerate(features):
         for j in range(i, len(features)):
             b = features[j]
@@ -171,7 +189,8 @@ def lda_fit(df: DataFrame, features: Sequence[str], label: str) -> LdaModel:
                 scatter[j, i] = scatter[i, j]
     dof = total - len(rows)
     cov = scatter / dof if dof > 0 else np.full((d, d), math.nan)
-    return LdaModel(labels, features, counts / total, means, cov)
+    constant = [len({r[f"_{end}_{i}"] for r in rows for end in ("lo", "hi")}) == 1 for i in range(d)]
+    return LdaModel(labels, features, counts / total, means, cov, int(total), constant)
 
 
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import materialize
 
-# Range buckets per group for position windows; each window task then holds
-# about 1/DEFAULT_BUCKETS of a group's distinct values.
+# Range buckets per group for position windows: at least so many, and more as the
+# distinct values grow, so that a window task holds about VALUES_PER_BUCKET of them.
 DEFAULT_BUCKETS = 64
+VALUES_PER_BUCKET = 1 << 21
 
 
 def present(col: Column | str) -> Column:
@@ -58,15 +59,20 @@ def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), count_col:
 
 
 def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), count_col: str = "n",
-                      buckets: int = DEFAULT_BUCKETS, tiebreak: Sequence[str] = ()) -> DataFrame:
+                      buckets: int | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Adds ``below`` (rows ordered before this one in the same group) and
     ``group_n`` (rows in the group) to a table of distinct (keys, value, n).
     Rows sharing a value are ordered by ``tiebreak`` columns, which must then
-    make the order unique."""
+    make the order unique.
+
+    The approximate bucket bounds are written once: offsets and in-bucket sums must
+    agree on them, and the planner sees how small they are and need not shuffle the
+    values by group. ``counts`` should be a written table, as it is read repeatedly."""
     keys = list(keys)
+    buckets = buckets or max(DEFAULT_BUCKETS, -(-counts.count() // VALUES_PER_BUCKET))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), fractions, 1000).alias("_bounds"))
+    bounds = materialize(counts.groupBy(*keys).agg(
+        F.percentile_approx(F.col(value).cast("double"), fractions, max(1000, 10 * buckets)).alias("_bounds")), "bounds")
     with_bounds = keyed_join(counts, bounds, keys)
     with_bounds = with_bounds.withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value).cast("double")))).drop("_bounds")

@@ -341,6 +341,15 @@ def attrition_lda_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.lda_fit(rows, MODEL_FEATURES, "left").as_table(spark)
 
 
+def attrition_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which staff features drive the predicted leaving: discriminant coefficients on standardised features, ranked."""
+    rows = classify.complete_rows(employees(spark, tables_dir), MODEL_FEATURES).where(F.col("left").isin(0, 1))
+    model = classify.lda_fit(rows, MODEL_FEATURES, "left")
+    if not model.labels:
+        return spark.createDataFrame([(f, None, None) for f in MODEL_FEATURES], "feature string, coefficient double, rank int")
+    return spark.createDataFrame(model.importance(), "feature string, coefficient double, rank int")
+
+
 def attrition_lda_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted leaving for every complete row, with the model fitted on all of them."""
     rows = classify.complete_rows(employees(spark, tables_dir), MODEL_FEATURES)
