@@ -1,20 +1,19 @@
-"""Finds benchmark passages in documents by latent semantic retrieval.
-
-Passages of the benchmark become TF-IDF vectors, with document frequencies from
-the whole corpus, and a randomised singular value decomposition reduces them to a
-latent space. Every window of every document is projected into that space.
-Windows whose cosine with a passage is high are candidates; a candidate counts
-when the longest common subsequence covers enough of the passage, or for a
-paraphrase when it covers less but the passage's answer is there as well.
+"""Finds benchmark passages in documents by an inverted index of the passages' words.
+
+A passage counts as found where the longest common subsequence covers enough of
+it, or for a paraphrase when it covers less but the passage's answer is there as
+well. Either needs a least weight of the passage's words nearby, so only stretches
+of text that reach it are compared word by word, and no passage is missed. Words
+weigh more the rarer they are in the documents.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from sparkstudy.session import materialize
 
 BETWEEN_WORDS = re.compile(r"[^\w\s]+")
-#: Words of a benchmark passage at most, and of the document blocks; a window is two neighbouring blocks.
-PASSAGE, STRIDE = 64, 32
-#: Benchmark passages searched for at once, and dimensions of their latent space.
-PASSAGES_AT_ONCE, RANK = 2048, 64
-#: Least cosine of a candidate; least share of a passage in common order; the same for a paraphrase that has the answer.
-COSINE, COPIED, PARAPHRASED = 0.5, 0.7, 0.45
+#: Words of a benchmark passage at most, and of the document blocks; passages are compared with NEAR neighbouring blocks.
+PASSAGE, STRIDE, NEAR = 64, 32, 4
+#: Benchmark passages searched for at once.
+PASSAGES_AT_ONCE = 2048
+#: Least share of a passage in common order; the same for a paraphrase that has the answer.
+COPIED, PARAPHRASED = 0.7, 0.45
 #: Words in more than this share of documents tell no passages apart; only passages of little else use them.
 COMMON = 0.1
 #: The rarest words of a passage, which stand for its answer where the benchmark gives none.
@@ -62,10 +61,10 @@ def document_frequencies(docs: DataFrame, column: dict[str, int]) -> np.ndarray:
     """In how many documents each of the given words occurs, and last the number of documents."""
 
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(len(column) + 1, dtype=np.int64)
+        counts, known = np.zeros(len(column) + 1, dtype=np.int64), frozenset(column)
         for frame in frames:
             for text in frame["text"]:
-                counts[[k for w in set(words_of(text)) if (k := column.get(w)) is not None]] += 1
+                counts[[column[w] for w in known.intersection(words_of(text))]] += 1
             counts[-1] += len(frame)
         yield pd.DataFrame({"term": np.arange(len(counts)), "n": counts})
 
@@ -76,43 +75,12 @@ def document_frequencies(docs: DataFrame, column: dict[str, int]) -> np.ndarray:
 
 
 def telling_words(passages: pd.Series, column: dict[str, int], freq: np.ndarray) -> dict[str, int]:
-    """The words that make up the vectors, each with its place among them."""
+    """The words that have a weight, each with its place among them."""
     common = {w for w, k in column.items() if freq[k] > COMMON * max(freq[-1], 10)}
     needed = {w for words in passages if len(set(words) - common) < ANSWER_WORDS for w in words}
     return {w: i for i, w in enumerate(w for w in column if w not in common or w in needed)}
 
 
-def _rows(passages: pd.Series, column: dict[str, int], idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """TF-IDF vectors of unit length as (columns, weights)."""
-    for words in passages:
-        counts = Counter(column[w] for w in words if w in column)
-        places, n = np.array(list(counts)), np.array(list(counts.values()))
-        weights = (1 + np.log(n)) * idf[places]
-        yield places, weights / np.linalg.norm(weights)
-
-
-def latent_basis(passages: DataFrame, column: dict[str, int], idf: np.ndarray, rank: int, seed: int = 5, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix, one column each.
-
-    Randomised range finding: each round multiplies a block of vectors by the matrix
-    and its transpose, passage by passage on the executors, and makes the sum orthonormal."""
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(column), min(rank, len(column)))))[0].astype(np.float32)
-    for _ in range(rounds):
-        def multiply(frames: Iterator[pd.DataFrame], basis=basis) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(basis)
-            for frame in frames:
-                for places, weights in _rows(frame["words"], column, idf):
-                    total[places] += np.outer(weights, weights @ basis[places])
-            yield pd.DataFrame({"term": np.arange(len(total)), "sums": list(total)})
-
-        product = np.zeros_like(basis)
-        parts = passages.mapInPandas(multiply, "term int, sums array<float>")
-        for r in parts.toPandas().itertuples():
-            product[r.term] += r.sums
-        basis = np.linalg.svd(product, full_matrices=False)[0]
-    return basis
-
-
 def common_subsequence(a: list, b: list) -> int:
     """Length of the longest common subsequence, with a machine word's bits for the places in ``a``."""
     places: dict = {}
@@ -127,53 +95,64 @@ def common_subsequence(a: list, b: list) -> int:
 
 @dataclass
 class PassageIndex:
+    """column: word to its place; weight by place; owners: the passages with each word, from starts[place] on; least: weight that a match has."""
+
     column: dict[str, int]
-    terms: np.ndarray
-    latent: np.ndarray
+    weight: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    least: np.ndarray
     items: list[int]
     words: list[list[str]]
     answers: list[set[str]]
 
     @classmethod
-    def build(cls, passages: pd.DataFrame, column: dict[str, int], idf: np.ndarray, basis: np.ndarray) -> PassageIndex:
-        latent = np.stack([w @ basis[p] for p, w in _rows(passages["words"], column, idf)])
+    def build(cls, passages: pd.DataFrame, column: dict[str, int], idf: np.ndarray) -> PassageIndex:
+        weight = idf ** 2
+        words = [list(w) for w in passages["words"]]
         answers = [set(words_of(a)) if a else set(sorted(set(w) & column.keys(), key=lambda x: (-idf[column[x]], x))[:ANSWER_WORDS])
-                   for w, a in zip(passages["words"], passages["answer"])]
-        unit = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        # The extra row stands for words that no passage has.
-        terms = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-        return cls(column, terms, unit.T.astype(np.float32), passages["item_id"].tolist(), [list(w) for w in passages["words"]], answers)
+                   for w, a in zip(words, passages["answer"])]
+        least = []
+        for own, answer in zip(words, answers):
+            # The lightest words that can make up the share, and for a paraphrase at least its answer.
+            light = np.sort([weight[column[w]] if w in column else 0.0 for w in own])
+            copied, paraphrased = (light[:ceil(share * len(own) - 1e-9)].sum() for share in (COPIED, PARAPHRASED))
+            least.append(min(copied, max(paraphrased, sum(weight[column[w]] for w in answer & set(own) & column.keys()))))
+        pairs = np.array(sorted((column[w], p) for p, own in enumerate(words) for w in set(own) & column.keys())).reshape(-1, 2)
+        return cls(column, weight, np.searchsorted(pairs[:, 0], np.arange(len(column) + 1)), pairs[:, 1],
+                   np.array(least) * (1 - 1e-9) - 1e-9, passages["item_id"].tolist(), words, answers)
+
+    def nearby(self, part: list[str]) -> np.ndarray:
+        """The weight of each passage's words in the NEAR blocks from each block on."""
+        columns = np.fromiter(map(self.column.get, part, repeat(-1)), dtype=np.int64, count=len(part))
+        known = np.flatnonzero(columns >= 0)
+        terms = columns[known]
+        n = self.starts[terms + 1] - self.starts[terms]
+        owner = self.owners[np.repeat(self.starts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        count = -(-len(part) // STRIDE)
+        blocks = np.bincount(np.repeat(known // STRIDE, n) * len(self.items) + owner, np.repeat(self.weight[terms], n),
+                             (count + NEAR - 1) * len(self.items)).reshape(-1, len(self.items))
+        return sum(blocks[i:i + count] for i in range(NEAR))
 
     def search(self, text: str | None) -> list[tuple[int, float]]:
         """(item, share of the passage found) for each benchmark item in a text."""
         words = words_of(text)
-        if not words:
-            return []
         found: dict[int, float] = {}
         for at in range(0, len(words), STRIDE * 4096):  # bounds memory on very long texts; parts overlap by a window
-            part = words[at:at + STRIDE * 4097]
-            columns = np.fromiter(map(self.column.get, part, repeat(-1)), dtype=np.int32, count=len(part))
-            known = np.flatnonzero(columns >= 0)
-            blocks = np.zeros((len(part) // STRIDE + 2, self.terms.shape[1]), dtype=np.float32)
-            if not len(known):
-                continue
-            starts = np.flatnonzero(np.diff(known // STRIDE, prepend=-1))
-            blocks[known[starts] // STRIDE] = np.add.reduceat(self.terms[columns[known]], starts, axis=0)
-            windows = blocks[:-1] + blocks[1:]
-            norms = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            for w, p in zip(*np.nonzero((windows @ self.latent) / norms >= COSINE)):
-                # A passage may begin before the window or end after it.
-                near = part[max(0, (w - 1) * STRIDE):(w + 3) * STRIDE]
-                present = set(near)
-                if sum(x in present for x in self.words[p]) < PARAPHRASED * len(self.words[p]):
-                    continue  # no subsequence is longer than the words in common
-                share = common_subsequence(self.words[p], near) / len(self.words[p])
-                if share >= COPIED or share >= PARAPHRASED and self.answers[p] <= present:
+            part, last = words[at:at + STRIDE * 4097], -1
+            for b, p in zip(*(x.tolist() for x in np.nonzero(self.nearby(part) >= self.least))):
+                if b != last:
+                    near, last = part[b * STRIDE:(b + NEAR) * STRIDE], b
+                    present = set(near)
+                own = self.words[p]
+                needed = PARAPHRASED if self.answers[p] <= present else COPIED
+                # No subsequence is longer than the words in common.
+                if sum(map(present.__contains__, own)) / len(own) >= needed and (share := common_subsequence(own, near) / len(own)) >= needed:
                     found[self.items[p]] = max(share, found.get(self.items[p], 0.0))
         return sorted(found.items())
 
 
-def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataFrame:
+def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Adds hits (item_id, share of the passage) to every row; clean documents have none.
 
     ``benchmark`` has item_id and text, and may have answer. Null and empty texts are
@@ -192,7 +171,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, rank: int = RANK)
         idf = np.log((1 + freq[-1]) / (1 + freq[:-1])) + 0.01
         told = telling_words(rows["words"], column, freq)
         idf, column = idf[[column[w] for w in told]], told
-        index = PassageIndex.build(rows, column, idf, latent_basis(own, column, idf, rank))
+        index = PassageIndex.build(rows, column, idf)
         found = found.withColumn("hits", F.concat("hits", _searcher(index)("text")))
     return found
 
