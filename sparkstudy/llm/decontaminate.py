@@ -138,8 +138,8 @@ class PassageIndex:
         """(item, share of the passage found) for each benchmark item in a text."""
         words = words_of(text)
         found: dict[int, float] = {}
-        for at in range(0, len(words), STRIDE * 4096):  # bounds memory on very long texts; parts overlap by a window
-            part, last = words[at:at + STRIDE * 4097], -1
+        for at in range(0, len(words), STRIDE * 4096):  # bounds memory on very long texts; parts overlap by what is compared at once
+            part, last = words[at:at + STRIDE * (4096 + NEAR)], -1
             for b, p in zip(*(x.tolist() for x in np.nonzero(self.nearby(part) >= self.least))):
                 if b != last:
                     near, last = part[b * STRIDE:(b + NEAR) * STRIDE], b
