@@ -2,8 +2,10 @@
 
 The canonical form leaves out what copies of a licence differ in: case,
 punctuation, spacing, copyright lines and spellings that mean the same. A
-document, or a line of one, is under a licence if the digest of its entire
-canonical text is a known one.
+document, or a line or paragraph of one, has a licence notice if the digest of its
+entire canonical text is a known one. The terms of a licence are found anywhere in
+a document: where their first words stand, the digest of as many characters as the
+terms have is compared.
 """
 
 from __future__ import annotations
@@ -15,24 +17,39 @@ from pyspark.sql import functions as F
 EQUIVALENT = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
     "acknowledgement": "acknowledgment", "favour": "favor", "organisation": "organization", "whilst": "while",
-    "noncommercial": "non commercial", "copyright owner": "copyright holder", "v": "version", "ver": "version",
+    "noncommercial": "non commercial", "copyright owner": "copyright holder", "copyright holders": "copyright holder", "https": "http", "v": "version", "ver": "version",
 }
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
+#: Terms of licences: SPDX identifier, first words, and length and digest of the rest, all in canonical form.
+TERMS = (
+    ("MIT", "permission is hereby granted free of charge", 944,
+     "f2cf12937072c886a15a0de72476af080d37d0bb20250636c05f08926c5c10ed"),
+    ("ISC", "permission to use copy modify and or distribute", 632,
+     "cad6997abbb1b5c111192a096a8eb00b526be22ac82130ee0b58b2cea009a085"),
+    ("BSD-2-Clause", "redistribution and use in source and binary forms", 1147,
+     "145b59bbcf5ab0d086caf357a6aee783a9bad4332a073f13ac1cbe3ec94ccb42"),
+    ("BSD-2-Clause", "redistribution and use in source and binary forms", 1143,
+     "ae36e7906d310a2db5e60d6d3c293bca6b454ec287aa75864615f2bfa636b6c3"),
+    ("BSD-3-Clause", "redistribution and use in source and binary forms", 1336,
+     "a6228524b21ec7b0732f232ea5363b9413b9e695957d85e939a26f8478f70cad"),
+    ("BSD-3-Clause", "redistribution and use in source and binary forms", 1330,
+     "44ce9e3e5a3b65805a61ced21d14f8ed89ce339d945aed5aef9d6cb3bd90ccd3"),
+    ("Apache-2.0", "license shall mean the terms and conditions for use reproduction and distribution", 8648,
+     "d4438dee7ab7cc51d4c7d73684d499a15249b37b76702f3e9cb41c42dc3caae3"),
+    ("GPL-2.0-only", "the licenses for most software are designed to take away your freedom", 14185,
+     "0ba205987d04ca27347f2fe62c93de19f1008a88a95a214517286a2fc45a904d"),
+    ("GPL-2.0-only", "the licenses for most software are designed to take away your freedom", 14158,
+     "75f46036c302c1f0ee4783ff2affc73d5d0b543ea1c02174acc51435bc3b0dc3"),
+    ("GPL-3.0-only", "the gnu general public license is a free copyleft license for", 30729,
+     "546a7cd4c79156a97209b220b3b52e3a49b6b580c8d5ee61d154de03d363eba1"),
+    ("LGPL-3.0-only", "this version of the gnu lesser general public license incorporates", 6864,
+     "67468cdf7e3df24e0f3b47d212cc3f2385f799a97e34170b8ef58e16695ac33f"),
+    ("MPL-2.0", "1 definitions 1 1 contributor means", 13591,
+     "4b59acec4902a870c0bfd4bf7767ab8122a6a86b6c65ff7aaaa7cb131aa01c17"),
+    ("CC0-1.0", "the laws of most jurisdictions throughout the world automatically confer", 6095,
+     "1bc3a37e85db17e1a4da69c96addaed7f197af8b1314d24ad0ee527b666d5395"),
+    ("CC-BY-SA-4.0", "by exercising the licensed rights defined below you accept", 13625,
+     "d0f72b11fdc261fb138e508679937d23f594f169d13b1b468769a27a0b2ba307"),
+)
 #: SPDX identifiers with the names that notices give them.
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"), "MIT": ("MIT License", "MIT"),
@@ -51,7 +68,7 @@ NOTICES = ("Licensed under the {}.", "Licensed under {}.", "Released under the {
 
 def canonical(text: Column) -> Column:
     """A text without copyright lines, in lower case, words and numbers only, in one spelling."""
-    bare = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b[^\p{L}\n]*[0-9(©]|©|\(c\))[^\n]*$", " ")
+    bare = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b[^\p{L}\n]*[0-9(©]|©|\(c\)[^\n]*\b[12][0-9]{3}\b)[^\n]*$", " ")
     words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     words = F.regexp_replace(words, r" (v|ver)([0-9])", " version $2")
     for spelling, common in EQUIVALENT.items():
@@ -60,22 +77,39 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, more: dict[str, list[str]] | None = None) -> DataFrame:
-    """(license, digest) of the built-in notices and texts, and of ``more``, entire texts by licence."""
+    """(license, digest) of the built-in notices, and of ``more``, entire texts by licence."""
     texts = [(k, n.format(name)) for k, names in NAMES.items() for name in names for n in NOTICES]
-    texts += [("MIT", MIT), ("ISC", ISC)] + [(k, t) for k, ts in (more or {}).items() for t in ts]
+    texts += [(k, t) for k, ts in (more or {}).items() for t in ts]
     table = spark.createDataFrame(texts, "license string, text string")
     return table.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
 
 
+def _terms_after(text: Column, opening: str) -> Column:
+    """The licences whose terms start with ``opening`` in a canonical text, each as often as it does."""
+    known = [(name, n, digest) for name, own, n, digest in TERMS if own == opening]
+    name = lambda rest: F.coalesce(*[F.when(F.sha2(F.substring(rest, 1, n), 256) == digest, F.lit(name)) for name, n, digest in known])
+    pieces = F.split(text, opening)
+    found = F.filter(F.transform(F.slice(pieces, 2, F.size(pieces)), name), lambda x: x.isNotNull())
+    return F.when(F.contains(text, F.lit(opening)), found).otherwise(F.array().cast("array<string>"))
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, the licences found (sorted, each once) and n_matches, for every row.
 
-    Each line and each whole text of several lines is looked up. Null and empty texts, and texts under
-    no known licence, have an empty list. Rows that repeat a doc_id share their findings."""
+    Each line, each paragraph and each whole text of several lines is looked up, and the terms of
+    licences anywhere in the text. Null and empty texts, and texts under no known licence, have an
+    empty list. Rows that repeat a doc_id share their findings."""
     lines = F.split("text", "\n")
-    parts = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
-    looked_up = docs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", F.sha2(canonical(F.col("part")), 256).alias("digest"))
-    found = looked_up.join(known, "digest").groupBy("doc_id").agg(
+    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")) & (p != F.col("text")))
+    parts = F.when(F.size(lines) > 1, F.concat(F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("part"), F.lit(False).alias("whole"))),
+                                               F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))))
+    parts = parts.otherwise(F.transform(lines, lambda p: F.struct(p.alias("part"), F.lit(True).alias("whole"))))
+    forms = docs.select("doc_id", F.explode(parts).alias("p")).select("doc_id", "p.whole", canonical(F.col("p.part")).alias("form"))
+    terms = F.when(F.col("whole"), F.concat(*[_terms_after(F.col("form"), o) for o in sorted({t[1] for t in TERMS})])).otherwise(F.array().cast("array<string>"))
+    looked_up = forms.select("doc_id", F.sha2("form", 256).alias("digest"), terms.alias("terms"))
+    matched = looked_up.join(F.broadcast(known), "digest", "left").select(
+        "doc_id", F.explode(F.concat("terms", F.filter(F.array("license"), lambda x: x.isNotNull()))).alias("license"))
+    found = matched.groupBy("doc_id").agg(
         F.array_sort(F.collect_set("license")).alias("found"), F.count("*").alias("n")).withColumnRenamed("doc_id", "id")
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
     return joined.select("doc_id", F.coalesce("found", F.array().cast("array<string>")).alias("licenses"), F.coalesce("n", F.lit(0)).alias("n_matches"))
