@@ -1,11 +1,11 @@
 """Personal data and credentials in texts, as spans.
 
 Emails, IP addresses, payment cards and phone numbers follow from their form.
-Credentials look like any other string of letters and digits, so several weak
-labelers vote on each candidate: its form, a gazetteer of words that announce
-credentials, and the characters before it. Expectation-maximisation estimates how
-reliable each labeler is from how they agree, without any labelled text, and the
-classifier it trains decides on every span.
+Credentials look like any other string, so several weak labelers vote on each
+candidate, a long string with digits or any value that is assigned to a word of a
+gazetteer: its form, the gazetteer, and the characters before it.
+Expectation-maximisation estimates how reliable each labeler is from how they
+agree, without any labelled text, and the classifier it trains decides on every span.
 """
 
 from __future__ import annotations
@@ -28,6 +28,13 @@ KINDS = ("email", "ip", "card", "phone")
 #: Words that announce a credential.
 GAZETTEER = ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "auth", "bearer", "credential",
              "jeton", "clé", "passwort", "schlüssel", "clave", "contraseña")
+#: Those of them that announce little else.
+PASSWORDS = ("secret", "password", "passwd", "pwd", "credential", "passwort", "contraseña")
+#: A word of the gazetteer with an assignment sign, and the same with the value assigned.
+ASSIGNMENT = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(GAZETTEER)})[\"']?[ \t]*+[=:]++[ \t]*+[\"']?"
+ASSIGNED = ASSIGNMENT + r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^\s']++(?=')|[^\s\"']*[^\s\"'.,;:!?)\]}])"
+#: Numbers of labelers of generated values, long and with digits, and of those that people choose.
+GENERATED, CHOSEN = 4, 3
 #: Characters before a candidate that its context labelers see.
 CONTEXT = 24
 
@@ -63,13 +70,31 @@ def _named(kind: str) -> Column:
 
 
 def _votes(text: Column, span: Column) -> Column:
-    """What each labeler says about a candidate, as an array of 0 and 1."""
+    """What each labeler says about a candidate, as an array of 0 and 1; GENERATED votes or CHOSEN ones."""
     value, before = span["value"], F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT))))
     form = value.rlike("^[0-9a-fA-F]{24,}$") | (value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9].*[0-9].*[0-9]"))
     announced = before.rlike(rf"(^|[^\p{{L}}])({'|'.join(GAZETTEER)})[^\p{{L}}]*$")
     assigned = before.rlike(r"[=:]\s*[\"']?$")
     mixed = F.length(F.regexp_replace(value, "[^0-9]", "")) * 4 >= F.length(value)
-    return F.array(*[v.cast("int") for v in (form, announced, assigned, mixed)])
+    # People choose short values and those without digits. Other signs than letters, the word before and a sign right before tell them from prose.
+    generated = value.rlike(f"^{CREDENTIAL[CREDENTIAL.index('(?='):]}$")
+    password = before.rlike(rf"(^|[^\p{{L}}])({'|'.join(PASSWORDS)})[^\p{{L}}]*$")
+    chosen = (value.rlike(r"[^\p{L}]"), password, before.rlike(r"([=:]|[\"'])$"))
+    numbers = lambda votes: F.array(*[v.cast("int") for v in votes])
+    return F.when(generated, numbers((form, announced, assigned, mixed))).otherwise(numbers(chosen))
+
+
+def _with_assigned(found: DataFrame) -> DataFrame:
+    """Adds the values assigned to words of the gazetteer to the candidates, except where they overlap one."""
+    found = with_matches(found, "_assigned", ASSIGNED)
+
+    def value(s: Column) -> Column:
+        skipped = F.length(F.regexp_extract(s["value"], "^" + ASSIGNMENT, 0))
+        return F.struct((s["start"] + skipped).alias("start"), s["end"].alias("end"), F.substring(s["value"], skipped + 1, F.length(s["value"])).alias("value"))
+
+    found = found.withColumn("_assigned", F.transform("_assigned", value))
+    others = F.filter("_assigned", lambda a: ~F.exists("secret", lambda s: (a["start"] < s["end"]) & (s["start"] < a["end"])))
+    return found.withColumn("secret", F.array_sort(F.concat("secret", others))).drop("_assigned")
 
 
 def fit_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> list[float]:
@@ -103,10 +128,13 @@ def find_private(docs: DataFrame) -> DataFrame:
         found = with_matches(found, kind, pattern)
         if kind != "secret":
             found = found.withColumn(kind, _valid_spans(kind))
+    found = _with_assigned(found)
     voted = F.transform("secret", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _votes(F.col("_text"), s).alias("votes")))
     found = materialize(found.withColumn("secret", voted).drop("_text"), "spans")
     counts = found.select(F.explode("secret.votes").alias("votes")).groupBy("votes").count().collect()
-    weights = fit_reliability({tuple(r.votes): r["count"] for r in counts})
-    logit = lambda s: sum((F.lit(w) * s["votes"][i] for i, w in enumerate(weights[1:])), F.lit(weights[0]))
+    # Generated and chosen values have labelers of their own, and so a classifier each.
+    fits = [fit_reliability({tuple(r.votes): r["count"] for r in counts if len(r.votes) == n}) for n in (GENERATED, CHOSEN)]
+    sums = lambda s, weights: sum((F.lit(w) * F.get(s["votes"], F.lit(i)) for i, w in enumerate(weights[1:])), F.lit(weights[0]))
+    logit = lambda s: F.when(F.size(s["votes"]) == GENERATED, sums(s, fits[0])).otherwise(sums(s, fits[1]))
     found = found.withColumn("secret", F.filter("secret", lambda s: logit(s) > 0))
     return found.select("doc_id", F.concat(*[_named(k) for k in (*KINDS, "secret")]).alias("spans"))
