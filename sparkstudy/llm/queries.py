@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstudy.llm import decontaminate, licenses, lines, mixing, neighbours, private, sharding, simhash, tokens, toxicity
+from sparkstudy.llm import centroids, decontaminate, divergence, licenses, lines, mixing, neighbours, private, sharding, simhash, tokens, toxicity
 from sparkstudy.session import run_folder
 
 #: Words in a shingle and bits that near duplicates may differ in.
@@ -105,3 +105,46 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     found = decontaminate.with_benchmark_hits(docs, table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "hits").withColumn("contaminated", F.size("hits") > 0)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and which terms it favours."""
+    return divergence.source_divergence(table(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster after three moves of 16 centroids."""
+    return centroids.cluster_vectors(table(spark, sf_dir, "embeddings"), k=16, rounds=3)
+
+
+#: ``source_divergence`` as plain SQL over the documents table.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
+words AS (SELECT id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS lang_n FROM words GROUP BY lang, term HAVING count(DISTINCT id) >= 3),
+langs AS (SELECT lang, count(*) AS terms, sum(lang_n) AS words FROM kept GROUP BY lang),
+cells AS (SELECT lang, source, term, count(*) AS n FROM words JOIN kept USING (lang, term) GROUP BY lang, source, term),
+sources AS (
+  SELECT s.lang, s.source, coalesce(sum(n), 0) AS words
+  FROM (SELECT DISTINCT lang, source FROM docs) s LEFT JOIN cells c ON s.lang = c.lang AND s.source = c.source GROUP BY s.lang, s.source),
+shares AS (
+  SELECT s.lang, s.source, k.term, coalesce(n, 0) AS n,
+         1 + 1000000000 * (coalesce(n, 0) + 1)::HUGEINT // (s.words + l.terms) AS p,
+         1 + 1000000000 * (lang_n + 1)::HUGEINT // (l.words + l.terms) AS q
+  FROM sources s JOIN kept k ON s.lang = k.lang JOIN langs l ON s.lang = l.lang
+  LEFT JOIN cells c ON s.lang = c.lang AND s.source = c.source AND k.term = c.term),
+distances AS (
+  SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+  FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source GROUP BY ALL),
+found AS (
+  SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+  FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN distances d ON a.lang = d.lang AND a.source = d.source AND b.source = d.item
+  UNION ALL
+  SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q),
+ranked AS (
+  SELECT lang, source, part, item, value::BIGINT AS value,
+         row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank FROM found)
+SELECT * FROM ranked WHERE part = 'pair' OR rank <= 200"""
