@@ -29,7 +29,7 @@ from sparkstudy.llm.words import letter_runs
 SUBSETS, DIGITS = 24, 4
 NO_TERMS = "-" * DIGITS
 #: Distinct terms that a task counts before it passes the counts on.
-TERMS_HELD = 1_000_000
+TERMS_HELD = 250_000
 
 
 def lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.1) -> list[bytes]:
