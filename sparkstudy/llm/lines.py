@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import materialize
 
+#: Size of the table of bits that stands for a set of hashes.
+BITS = 2**27
 #: Hashes of the beginning and the end of a line, which two lines one edit apart cannot both differ in. Lines of
 #: 2q and 2q + 1 characters are cut at q; a line of 2q characters is also cut at q - 1, to meet those of 2q - 1.
 HALVES = """flatten(transform(if(length(line) % 2 = 0, array(length(line) div 2, length(line) div 2 - 1), array(length(line) div 2)), q -> array(
@@ -52,12 +54,27 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").withColumn("id", F.unhex(F.md5("line")))
 
 
+def only_in(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """The rows whose ``column``, a 64-bit hash, is in the one column of ``members``.
+
+    A table of bits, at most 16 MB whatever the number of members, first drops nearly
+    all other rows where they are, so that few rows have to move for the exact join."""
+    slot = lambda c: (F.col(c).bitwiseAND(F.lit(BITS - 1)))
+    bits = members.select(slot(column).alias("slot")).groupBy(F.expr("slot div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.expr("slot % 32768")).alias("bits"))
+    place = slot(column) % 32768
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    near = rows.join(F.broadcast(bits), (F.floor(slot(column) / 32768) == F.col("part")) & is_set, "left_semi")
+    return near.join(members, column, "left_semi")
+
+
 def near_repeats(lines: DataFrame) -> DataFrame:
     """The ids of lines that are one edit away from a line that first occurs earlier."""
     halves = lines.select(F.xxhash64("line").alias("mark"), F.explode(F.expr(HALVES)).alias("half"))
     shared = materialize(halves.groupBy("half").agg((F.min("mark") < F.max("mark")).alias("several")).filter("several").select("half"), "shared")
-    likely = materialize(halves.join(shared, "half", "left_semi").select("mark").distinct(), "likely")
-    texts = (lines.withColumn("mark", F.xxhash64("line")).join(likely, "mark", "left_semi")
+    likely = materialize(only_in(halves, "half", shared).select("mark").distinct(), "likely")
+    texts = (only_in(lines.withColumn("mark", F.xxhash64("line")), "mark", likely)
              .groupBy("id").agg(F.min(F.struct("doc", "place")).alias("first"), F.any_value("line").alias("line")))
     # After a sort these numbers rise with the order of first occurrence. They are written, so every use sees the same.
     texts = materialize(texts.orderBy("first").select("id", "line", F.monotonically_increasing_id().alias("nr")), "texts")
