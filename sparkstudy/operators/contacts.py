@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.functions import phones
+from sparkstudy.operators.components import connected_components
 from sparkstudy.operators.ordering import dense_row_index, first_per_key, round_robin_tags
 from sparkstudy.session import materialize
 
@@ -116,6 +117,51 @@ def group_balance(tagged: DataFrame, decimals: int = 3) -> DataFrame:
     return counts.select("tag", "n", F.bround(F.lit(100.0) * F.col("n") / total, decimals).alias("pct"))
 
 
+# --- persons ----------------------------------------------------------------------------
+
+def folded(text: str) -> Column:
+    """A text without surrounding white space and in lower case; NULL if nothing is left."""
+    bare = F.lower(F.regexp_replace(text, phones.EDGE_SPACE_PATTERN, ""))
+    return F.when(bare != "", bare)
+
+
+def person_name(text: str = "name") -> Column:
+    """The folded name; NULL for the placeholder 'guest', which names nobody."""
+    name = folded(text)
+    return F.when(name != "guest", name)
+
+
+def number_list(pieces: str = "pieces") -> Column:
+    """The distinct possible numbers among classified pieces, in canonical form."""
+    possible = F.filter(pieces, lambda p: p["status"] == "possible")
+    return F.array_distinct(F.transform(possible, lambda p: phones.format_e164(p["calling_code"], p["national"])))
+
+
+def match_persons(lines: DataFrame, plan: DataFrame) -> DataFrame:
+    """The person behind every line: (row_id, person_id, n_lines).
+
+    Two lines are one person if they have the same name and share a possible number
+    or an email, directly or through other lines. ``person_id`` is the smallest
+    row_id of the person's lines. A line without a name is a person of its own.
+
+    The graph links numbers and emails, not lines: a name's number is one node however
+    many lines repeat it, and a number that other names use too is another node there."""
+    reach = F.concat(F.transform(F.coalesce(number_list(), F.array().cast("array<string>")), lambda n: F.concat(F.lit("number "), n)),
+                     F.array_compact(F.array(F.concat(F.lit("email "), folded("email")))))
+    named = classified(lines, plan).select("row_id", person_name().alias("name"), reach.alias("reach"))
+    points = materialize(named.where(F.col("name").isNotNull()).select("row_id", "name", F.explode("reach").alias("point")), "points")
+    # A node is known by its first line. Two nodes with the same first line are linked by it anyway.
+    nodes = points.groupBy("name", "point").agg(F.min("row_id").alias("node"))
+    placed = materialize(points.join(nodes, ["name", "point"]).select("row_id", "node"), "placed")
+    least = placed.groupBy("row_id").agg(F.min("node").alias("a"), F.max("node").alias("last"), F.collect_set("node").alias("nodes"))
+    links = least.where(F.col("a") < F.col("last")).select("a", F.explode("nodes").alias("b"))
+    roots = connected_components(links).withColumnRenamed("node", "a")
+    persons = least.select("row_id", "a").join(roots, "a", "left").select("row_id", F.coalesce("component", "a").alias("person_id"))
+    matched = materialize(lines.select("row_id").join(persons, "row_id", "left").select(
+        "row_id", F.coalesce("person_id", "row_id").alias("person_id")), "persons")
+    return matched.join(matched.groupBy("person_id").agg(F.count("*").alias("n_lines")), "person_id").select("row_id", "person_id", "n_lines")
+
+
 # --- master contact table ---------------------------------------------------------------
 
 MASTER_STATE_COLUMNS = ["name", "phone", "file_id", "batch", "first_key", "first_line", "received_at"]

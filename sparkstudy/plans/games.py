@@ -311,22 +311,24 @@ SALES_REGIONS = ("NA", "EU", "JP", "Other")
 
 
 def genre_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per release year and genre, the units sold in each region (millions) and
-    their percent of all units sold there that year; NULL where nothing was sold."""
-    amount = {r: F.when(present(f"{r}_Sales"), F.col(f"{r}_Sales")).otherwise(0.0) for r in SALES_REGIONS}
-    sums = titles(spark, tables_dir).groupBy("Year_of_Release", "Genre").agg(
-        *[F.sum(x).alias(f"{r.lower()}_sales") for r, x in amount.items()])
+    """Per release year and genre: its releases, the units sold in each region
+    (millions), and their share of all units sold there that year, as a fraction.
+
+    Releases without a year are left out; a missing genre is a group of its own. A
+    share is NULL where the region sold nothing that year."""
+    amount = {r.lower(): F.when(present(f"{r}_Sales"), F.col(f"{r}_Sales")).otherwise(0.0) for r in SALES_REGIONS}
+    dated = titles(spark, tables_dir).where(F.col("Year_of_Release").isNotNull())
+    sums = dated.groupBy(F.col("Year_of_Release").alias("year"), "Genre").agg(
+        F.count("*").alias("n_releases"), *[F.sum(x).alias(f"{r}_sales") for r, x in amount.items()])
     # One row per year and genre, so a year's window holds as many rows as there are genres.
-    year = Window.partitionBy("Year_of_Release")
-    shares = [F.when(F.sum(c).over(year) > 0, F.lit(100.0) * F.col(c) / F.sum(c).over(year)).alias(c.replace("sales", "pct"))
-              for c in sums.columns[2:]]
-    return sums.select("*", *shares)
+    total = {r: F.sum(f"{r}_sales").over(Window.partitionBy("year")) for r in amount}
+    return sums.select("*", *[F.when(t != 0, F.col(f"{r}_sales") / t).alias(f"{r}_share") for r, t in total.items()])
 
 
-GENRE_SALES_SHARE_SQL = "WITH sums AS (SELECT Year_of_Release, Genre, " + ", ".join(
+GENRE_SALES_SHARE_SQL = "WITH sums AS (SELECT Year_of_Release AS year, Genre, count(*) AS n_releases, " + ", ".join(
     f"sum(CASE WHEN {r}_Sales IS NULL OR isnan({r}_Sales) THEN 0.0 ELSE {r}_Sales END) AS {r.lower()}_sales"
-    for r in SALES_REGIONS) + " FROM game_titles GROUP BY ALL) SELECT *, " + ", ".join(
-    f"100.0 * {r.lower()}_sales / nullif(sum({r.lower()}_sales) OVER (PARTITION BY Year_of_Release), 0) AS {r.lower()}_pct"
+    for r in SALES_REGIONS) + " FROM game_titles WHERE Year_of_Release IS NOT NULL GROUP BY ALL) SELECT *, " + ", ".join(
+    f"{r.lower()}_sales / nullif(sum({r.lower()}_sales) OVER (PARTITION BY year), 0) AS {r.lower()}_share"
     for r in SALES_REGIONS) + " FROM sums"
 
 

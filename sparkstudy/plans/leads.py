@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkstudy.operators import contacts, profile
-from sparkstudy.session import run_folder
+from sparkstudy.session import materialize, run_folder
 from sparkstudy.sources import export, leads as lead_source
 from sparkstudy.sources.tables import read_table
 
@@ -361,20 +361,36 @@ def phone_location_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_phone_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbers that kept leads give under more than one name, such as agency or
-    family numbers: how many names share one, how often it is given, and in which years."""
-    rows = _contacts(spark, tables_dir).where(F.col("formatted_phone").isNotNull())
-    # Names are counted in two steps, so a number that very many leads share is combined before each shuffle.
-    by_name = rows.groupBy("formatted_phone", "name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last"))
-    return by_name.groupBy("formatted_phone").agg(
-        F.count("name").alias("n_names"), F.sum("n").alias("n_uses"), F.min("first").alias("first_year"),
-        F.max("last").alias("last_year")).where(F.col("n_names") > 1)
-
-
-LEAD_PHONE_REUSE_SQL = "WITH" + _CAMPAIGN_CTES + """
-SELECT formatted_phone, count(DISTINCT name) AS n_names, count(*) AS n_uses, min(year) AS first_year, max(year) AS last_year
-FROM exploded WHERE formatted_phone IS NOT NULL GROUP BY formatted_phone HAVING count(DISTINCT name) > 1"""
+    """Numbers given under at least two names, such as agency or family numbers: one
+    row per number and name with the lines, files and years that hold them.
+
+    All lines count, repeats included. Names are compared without surrounding white
+    space and letter case; missing ones and the placeholder 'guest' are left out."""
+    lines = contacts.classified(_leads(spark, tables_dir), _plan(spark, tables_dir)).select(
+        "file_id", "year", contacts.person_name().alias("name"), contacts.number_list().alias("numbers"))
+    given = lines.where(F.col("name").isNotNull()).select("file_id", "year", "name", F.explode("numbers").alias("formatted_phone"))
+    # Counted per file first, so a number that very many lines share is combined before each shuffle.
+    per_file = given.groupBy("formatted_phone", "name", "file_id", "year").agg(F.count("*").alias("n"))
+    uses = materialize(per_file.groupBy("formatted_phone", "name").agg(
+        F.sum("n").alias("n_lines"), F.count("*").alias("n_files"), F.array_sort(F.collect_set("year")).alias("years")), "phone-uses")
+    names = uses.groupBy("formatted_phone").agg(F.count("*").alias("n_names")).where(F.col("n_names") > 1)
+    return uses.join(names, "formatted_phone").select("formatted_phone", "name", "n_names", "n_lines", "n_files", "years")
+
+
+LEAD_PHONE_REUSE_SQL = "WITH" + _LEADS_CTES + ", src AS (SELECT * FROM leads)," + _PIECES_CTES + r"""
+, folded AS (
+  SELECT row_id, lower(regexp_replace(name, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g')) AS name, file_id, year FROM leads),
+uses AS (
+  SELECT formatted_phone, f.name, count(DISTINCT f.row_id) AS n_lines, count(DISTINCT f.file_id) AS n_files, list_sort(list(DISTINCT f.year)) AS years
+  FROM folded f JOIN possible p ON f.row_id = p.row_id WHERE f.name NOT IN ('', 'guest') GROUP BY formatted_phone, f.name),
+named AS (SELECT *, count(*) OVER (PARTITION BY formatted_phone) AS n_names FROM uses)
+SELECT formatted_phone, name, n_names, n_lines, n_files, years FROM named WHERE n_names > 1"""
+
+
+def contact_person_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every lead line, recognised across years although the
+    number, its spelling or the email changes: row_id, person_id, n_lines."""
+    return contacts.match_persons(_leads(spark, tables_dir), _plan(spark, tables_dir))
 
 
 def contact_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
