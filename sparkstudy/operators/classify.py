@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,3 +224,26 @@ def confusion_report(scored: DataFrame, label: str, predicted: str = "predicted"
                     (F.col("fn") + F.col("tp")).alias("n_left"),
                     F.when(F.col("fn") > 0, F.col("tp") / F.col("fn")).alias("tp_per_fn"),
                     F.when(F.col("fp") > 0, F.col("tn") / F.col("fp")).alias("tn_per_fp"))
+
+
+# --- decision trees -----------------------------------------------------------------------
+
+def forest_fit(train: DataFrame, features: Sequence[str], label: str, trees: int = 40, depth: int = 10, seed: int = 42) -> PipelineModel:
+    """A random forest for a 0/1 label, grown by Spark's own distributed trainer.
+
+    Each level of all trees costs one pass over the rows and moves only counts by bin,
+    so no task needs a whole class or feature. Rows are sorted within partitions of
+    equal content first; the forest then does not depend on how ``train`` was dealt."""
+    rows = train.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_label"))
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = materialize(rows.repartition(parts, *features).sortWithinPartitions(*features, "_label"), "forest-rows")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=trees, maxDepth=depth, seed=seed,
+                                    featureSubsetStrategy="3", minInstancesPerNode=2)
+    return Pipeline(stages=[assembler, forest]).fit(rows)
+
+
+def forest_predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``probability`` of label 1 and ``predicted``, 1 from one half on; both depend on the features alone."""
+    chance = vector_to_array("probability")[1]
+    return model.transform(df).select(*df.columns, chance.alias("probability"), (chance >= 0.5).cast("int").alias("predicted"))

@@ -10,10 +10,12 @@ deterministic blocks of the line order with block offsets.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkstudy.functions import phones
 from sparkstudy.operators.components import connected_components
@@ -183,11 +185,24 @@ def master_state(leads: DataFrame, files: DataFrame) -> DataFrame:
                  .select(*MASTER_STATE_COLUMNS))
 
 
-def merge_batch(batch_rows: DataFrame, log_dir: str) -> None:
-    """Merge one arrival batch into the master's merge log: its rows are
-    appended under their batch folder. The cost is that of the batch, not of
-    the master; nothing already in the log is rewritten."""
-    batch_rows.select(*MASTER_STATE_COLUMNS).write.mode("append").partitionBy("batch").parquet(log_dir)
+def merge_batch(batch_rows: DataFrame, log_dir: str, batch: int) -> None:
+    """Merge one delivery into the master's log, as a new folder of its own.
+
+    The cost is that of the delivery, not of the master; nothing in the log is
+    rewritten. A delivery merged again gets another folder, and the log uses one of them."""
+    folder = f"{log_dir}/batch={batch}/merge=m{uuid.uuid4().hex[:12]}"
+    batch_rows.select(*[c for c in MASTER_STATE_COLUMNS if c != "batch"]).write.mode("errorifexists").parquet(folder)
+
+
+def merge_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:
+    """The merged deliveries, each once; ``schema`` is that of :func:`master_state`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(log_dir)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(StructType([*schema.fields, StructField("merge", StringType())])).parquet(log_dir)
+    # One name for each delivery: as many rows as deliveries.
+    merges = log.groupBy("batch").agg(F.max("merge").alias("merge"))
+    return log.join(merges, ["batch", "merge"], "left_semi").drop("merge")
 
 
 def master_table(log: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sparkstudy.operators import correlation, distributions, inference, profile
 from sparkstudy.operators.ordering import present
 from sparkstudy.session import materialize, run_folder
 from sparkstudy.sources import export
-from sparkstudy.sources.tables import read_table
+from sparkstudy.sources.tables import read_csv, read_table
 
 SCORE = "Critic_Score"
 SALES_COLUMNS = ["NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sales"]
@@ -33,6 +33,16 @@ def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- intake and audits ------------------------------------------------------------
 
+SCORE_TABLE_SCHEMA = """title_id bigint, Name string, Platform string, Year_of_Release int, Genre string, Publisher string,
+    NA_Sales double, EU_Sales double, JP_Sales double, Other_Sales double, Global_Sales double, Critic_Score double,
+    Critic_Count int, User_Score string, User_Count int, Developer string, Rating string"""
+
+
+def load_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The review-score table from its headed CSV export, typed, with empty cells as missing values."""
+    return read_csv(spark, path, SCORE_TABLE_SCHEMA)
+
+
 def intake_rules() -> list[tuple[str, object]]:
     """(rule name, condition a valid row meets), checked in order."""
     sales_ok = F.lit(True)

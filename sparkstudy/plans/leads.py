@@ -451,24 +451,21 @@ def lead_yield_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contact_master_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the lead files into a master contact table keyed by raw (name, phone).
 
-    Files sharing a received_at form one arrival batch, numbered in arrival
-    order. The master is kept as a merge log partitioned by batch: the history
-    is loaded in one pass (each batch's merge rows land in its own folder), the
-    last batch is then merged a second time as a re-delivered batch would be
-    (which leaves the master unchanged), and the master table is compacted
-    from the log and written. Returns the master table as written."""
+    Files with one received_at are one delivery. Deliveries are merged in turn, in
+    arrival order, into the master's log. Merging a delivery again, wherever in the
+    order, leaves the master as it is. Returns the master table as written."""
     out = output_dir or run_folder(spark, "contact-master")
-    log_dir = f"{out}/merge_log"
     files = read_table(spark, tables_dir, "lead_files")
     # One row per delivered file: the arrival-order window runs over file metadata only.
     batches = files.withColumn("batch", F.dense_rank().over(Window.orderBy("received_at")) - 1)
     leads = lead_source.canonical_leads(files, read_table(spark, tables_dir, "lead_rows"))
-    rows = contacts.master_state(leads, batches)
-    rows.write.mode("errorifexists").partitionBy("batch").parquet(log_dir)
-    # The re-delivered batch is rebuilt from its files, as a second delivery would arrive.
-    last = batches.agg(F.max("batch").alias("batch"))
-    contacts.merge_batch(contacts.master_state(leads, batches.join(last, on="batch", how="left_semi")), log_dir)
-    return export.write_table(contacts.master_table(spark.read.parquet(log_dir)), f"{out}/master")
+    # The lines are sorted into their deliveries once, so each merge reads no other delivery's lines.
+    export.write_partitioned(contacts.master_state(leads, batches), f"{out}/deliveries", "batch")
+    deliveries = export.read_partitioned(spark, f"{out}/deliveries", contacts.master_state(leads, batches).schema)
+    last = batches.agg(F.max("batch")).first()[0]
+    for batch in range(0 if last is None else last + 1):
+        contacts.merge_batch(deliveries.where(F.col("batch") == batch), f"{out}/merge_log", batch)
+    return export.write_table(contacts.master_table(contacts.merge_log(spark, f"{out}/merge_log", deliveries.schema)), f"{out}/master")
 
 
 CONTACT_MASTER_UPSERT_SQL = "WITH" + _LEADS_CTES + """,

@@ -188,6 +188,38 @@ FROM employees WHERE department IS NOT NULL GROUP BY department, "left"
 """
 
 
+def attrition_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leavers against stayers, over all staff (level 'status') and by salary (level
+    'status_salary'): group size, mean satisfaction and projects, and those promoted in
+    five years as percent of all staff and of the group. A missing salary counts only
+    in the first level."""
+    emp = employees(spark, tables_dir).where(F.col("left").isin(0, 1))
+    status = F.when(F.col("left") == 0, F.lit("stayed")).otherwise(F.lit("left")).alias("status")
+    sums = emp.groupBy(status, "salary").agg(
+        F.count("*").alias("n"), F.sum(F.when(present("satisfaction_level"), F.col("satisfaction_level"))).alias("satisfaction"),
+        F.count_if(present("satisfaction_level")).alias("rated"), F.sum("number_project").alias("projects"),
+        F.count_if(F.col("promotion_last_5years") == 1).alias("promoted"))
+    # From here on there is one row for each status and salary.
+    overall = sums.select("*", F.explode(F.when(F.col("salary").isNull(), F.array(F.lit("status"))).otherwise(
+        F.array(F.lit("status"), F.lit("status_salary")))).alias("level"))
+    groups = overall.groupBy("level", "status", F.when(F.col("level") == "status_salary", F.col("salary")).alias("salary")).agg(
+        *[F.sum(c).alias(c) for c in ("n", "satisfaction", "rated", "projects", "promoted")])
+    everyone = F.lit(employees(spark, tables_dir).count())
+    return groups.select("level", "status", "salary", "n", F.try_divide("satisfaction", "rated").alias("mean_satisfaction"),
+                         (F.col("projects") / F.col("n")).alias("mean_projects"), (100.0 * F.col("promoted") / everyone).alias("pct_of_total"),
+                         (100.0 * F.col("promoted") / F.col("n")).alias("pct_of_group"))
+
+
+ATTRITION_STATUS_SUMMARY_SQL = """
+WITH e AS (SELECT *, CASE "left" WHEN 0 THEN 'stayed' WHEN 1 THEN 'left' END AS status FROM employees),
+levels AS (SELECT 'status' AS level, status, CAST(NULL AS VARCHAR) AS salary, e.* EXCLUDE (status, salary) FROM e
+           UNION ALL SELECT 'status_salary', status, salary, e.* EXCLUDE (status, salary) FROM e WHERE salary IS NOT NULL)
+SELECT level, status, salary, count(*) AS n, avg(satisfaction_level) FILTER (WHERE NOT isnan(satisfaction_level)) AS mean_satisfaction,
+       avg(number_project) AS mean_projects, 100.0 * count(*) FILTER (WHERE promotion_last_5years = 1) / (SELECT count(*) FROM employees) AS pct_of_total,
+       100.0 * count(*) FILTER (WHERE promotion_last_5years = 1) / count(*) AS pct_of_group
+FROM levels WHERE status IS NOT NULL GROUP BY level, status, salary"""
+
+
 def employee_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values (as text, sorted) of each categorical column, with NULL counted."""
     return profile.distinct_values(employees(spark, tables_dir), CATEGORICAL_COLUMNS)
@@ -396,6 +428,22 @@ def attrition_model_comparison(spark: SparkSession, tables_dir: str) -> DataFram
     return out
 
 
+def attrition_nonlinear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted leaving for the held-out staff rows by a random forest, which finds the
+    groups of leavers that no single straight line separates.
+
+    The test rows are those of the seeded split; rows without all seven features are left out."""
+    rows = _split_table(spark, tables_dir)
+    train = rows.where((F.col("split") == "train") & F.col("left").isin(0, 1))
+    test = rows.where(F.col("split") == "test").select("employee_id", "left", *MODEL_FEATURES)
+    if train.select("left").distinct().count() < 2:
+        # Nothing to tell apart: everyone is as the training rows are.
+        only = train.select("left").first()
+        return test.select("employee_id", "left", F.lit(only["left"] if only else None).cast("int").alias("predicted"))
+    model = classify.forest_fit(train, MODEL_FEATURES, "left")
+    return classify.forest_predict(model, test).select("employee_id", "left", "predicted")
+
+
 # --- intake -----------------------------------------------------------------------------------
 
 def intake_rules() -> list[tuple[str, object]]:

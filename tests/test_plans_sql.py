@@ -18,6 +18,7 @@ CASES = [
     (staff.department_headcount, staff.DEPARTMENT_HEADCOUNT_SQL),
     (staff.department_salary_crosstab, staff.DEPARTMENT_SALARY_CROSSTAB_SQL),
     (staff.department_attrition_summary, staff.DEPARTMENT_ATTRITION_SUMMARY_SQL),
+    (staff.attrition_status_summary, staff.ATTRITION_STATUS_SUMMARY_SQL),
     (staff.feature_average_rank, staff.FEATURE_AVERAGE_RANK_SQL),
     (staff.employee_box_stats, staff.EMPLOYEE_BOX_STATS_SQL),
     (staff.employee_intake, staff.EMPLOYEE_INTAKE_SQL),
