@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import run_folder
 
-#: Queries sent to the executors at once, and candidates in a tile.
-QUERY_BLOCK, TILE = 4096, 1024
+#: Queries sent to the executors at once, and the queries and candidates in a tile.
+QUERY_BLOCK, TILE_QUERIES, TILE = 1 << 15, 4096, 1024
 
 
 def usable_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
@@ -31,35 +31,56 @@ def usable_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embed
 
 
 class Rounded:
-    """Vectors as whole numbers from -127 to 127 times a scale, with the norms that bound the error."""
+    """Vectors as whole numbers from -127 to 127 times a scale, with the norms that bound the error.
+
+    Norms are taken of vectors divided by their largest number, so very large and very small numbers neither overflow nor vanish."""
 
     def __init__(self, vectors: np.ndarray):
-        self.scale = np.abs(vectors).max(axis=1) / 127
-        whole = np.rint(vectors / self.scale[:, None])
+        top = np.abs(vectors).max(axis=1)
+        unit = vectors / top[:, None]
+        whole = np.rint(unit * 127)
+        self.scale = top / 127
         # Products of 8-bit numbers summed in single precision are exact up to 1,040 dimensions; `slack` covers longer sums.
         self.whole = whole.astype(np.int8).astype(np.float32)
-        self.norm = np.linalg.norm(vectors, axis=1)
-        self.error = np.linalg.norm(vectors - whole * self.scale[:, None], axis=1)
+        self.norm = np.linalg.norm(unit, axis=1) * top
+        self.error = np.linalg.norm(unit - whole / 127, axis=1) * top
         self.slack = 1e-6 * vectors.shape[1]
 
 
-def _search_tile(queries: np.ndarray, q: Rounded, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, heaps: list, k: int) -> None:
-    c = Rounded(vectors)
-    near = (q.whole @ c.whole.T) * q.scale[:, None].astype(np.float32) * c.scale.astype(np.float32)
-    span = (q.norm[:, None] * (c.error + c.slack * c.norm) + q.error[:, None] * (c.norm + c.error)).astype(np.float32)
-    near[own[:, None] == ids] = -np.inf
-    worst = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
-    if near.shape[1] > k:
-        worst = np.maximum(worst, np.partition(near - span, -k, axis=1)[:, -k])
-    rows, cols = np.nonzero((near + span >= worst[:, None]) & (near > -np.inf))
-    for at in range(0, len(rows), 1 << 16):
-        r, s = rows[at:at + (1 << 16)], cols[at:at + (1 << 16)]
-        scores = (queries[r] * vectors[s]).sum(axis=1)
-        for i, score, vec_id in zip(r.tolist(), scores.tolist(), ids[s].tolist()):
-            if len(heaps[i]) < k:
-                heapq.heappush(heaps[i], (score, -vec_id))
-            elif (score, -vec_id) > heaps[i][0]:
-                heapq.heapreplace(heaps[i], (score, -vec_id))
+class Queries:
+    """Up to TILE_QUERIES queries with the best candidates found so far.
+
+    A query is divided by a power of two that brings its largest number near 1. This
+    changes neither the order of its candidates nor any digit of a score."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, k: int):
+        _, self.power = np.frexp(np.abs(vectors).max(axis=1))
+        self.vectors, self.ids, self.k = np.ldexp(vectors, -self.power[:, None]), ids, k
+        self.rounded, self.heaps = Rounded(self.vectors), [[] for _ in ids]
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray, c: Rounded) -> None:
+        """Takes a tile's candidates into the heaps of the queries that they are near to."""
+        q, k, heaps = self.rounded, self.k, self.heaps
+        near = (q.whole @ c.whole.T) * q.scale[:, None] * c.scale
+        span = q.norm[:, None] * (c.error + c.slack * c.norm) + q.error[:, None] * (c.norm + c.error)
+        near[self.ids[:, None] == ids] = -np.inf
+        worst = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
+        if near.shape[1] > k:
+            worst = np.maximum(worst, np.partition(near - span, -k, axis=1)[:, -k])
+        rows, cols = np.nonzero((near + span >= worst[:, None]) & (near > -np.inf))
+        for at in range(0, len(rows), 1 << 16):
+            r, s = rows[at:at + (1 << 16)], cols[at:at + (1 << 16)]
+            scores = (self.vectors[r] * vectors[s]).sum(axis=1)
+            for i, score, vec_id in zip(r.tolist(), scores.tolist(), ids[s].tolist()):
+                if len(heaps[i]) < k:
+                    heapq.heappush(heaps[i], (score, -vec_id))
+                elif (score, -vec_id) > heaps[i][0]:
+                    heapq.heapreplace(heaps[i], (score, -vec_id))
+
+    def found(self) -> pd.DataFrame:
+        rows = [(q, -i, s) for q, h in zip(self.ids.tolist(), self.heaps) for s, i in h]
+        frame = pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+        return frame.assign(score=np.ldexp(frame["score"], np.repeat(self.power, [len(h) for h in self.heaps])))
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20, query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -87,19 +108,21 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20, q
 
 def _searcher(block: pd.DataFrame, k: int):
     """Searches one block of queries against the candidates of a partition."""
-    groups = {n: (np.stack(g["vector"].to_list()), g["vec_id"].to_numpy()) for n, g in block.groupby(block["vector"].map(len))}
+    by_length = {n: (np.stack(g["vector"].to_list()), g["vec_id"].to_numpy()) for n, g in block.groupby(block["vector"].map(len))}
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {n: (v, Rounded(v), ids, [[] for _ in ids]) for n, (v, ids) in groups.items()}
+        parts = {n: [Queries(v[at:at + TILE_QUERIES], ids[at:at + TILE_QUERIES], k) for at in range(0, len(ids), TILE_QUERIES)]
+                 for n, (v, ids) in by_length.items()}
         for frame in frames:
             lengths = frame["vector"].map(len)
-            for n, (vectors, rounded, own, heaps) in state.items():
+            for n, queries in parts.items():
                 same = frame[lengths == n]
                 for at in range(0, len(same), TILE):
-                    tile = same.iloc[at:at + TILE]
-                    _search_tile(vectors, rounded, tile["vec_id"].to_numpy(), np.stack(tile["vector"].to_list()), own, heaps, k)
-        for _, _, own, heaps in state.values():
-            rows = [(int(q), -i, s) for q, h in zip(own, heaps) for s, i in h]
-            yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+                    ids, vectors = same["vec_id"].to_numpy()[at:at + TILE], np.stack(same["vector"].iloc[at:at + TILE].to_list())
+                    rounded = Rounded(vectors)
+                    for part in queries:
+                        part.search(ids, vectors, rounded)
+        for queries in parts.values():
+            yield from (part.found() for part in queries)
 
     return run

@@ -22,6 +22,25 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 15 * 7
 
 
+@pytest.mark.parametrize("size", [1e-30, 1e-22, 1.0, 1e20, 1e30])
+def test_neighbours_of_very_large_and_very_small_vectors(spark, size):
+    rng = np.random.default_rng(5)
+    m = rng.standard_normal((120, 8)) * size * 10.0 ** rng.integers(-3, 4, (120, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table.filter("vec_id % 20 = 0"), table, k=5).collect()
+    for q in range(0, 120, 20):
+        scores = (m * m[q]).sum(axis=1)
+        order = [int(i) for i in np.lexsort((np.arange(120), -scores)) if i != q][:5]
+        rows = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
+        assert [r.vec_id for r in rows] == order and [r.score for r in rows] == scores[order].tolist()
+    assert len(got) == 6 * 5 and nearest_of_none(spark) == 0
+
+
+def nearest_of_none(spark) -> int:
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    return neighbours.nearest_neighbours(none, none).count()
+
+
 def test_mix_meets_its_targets(spark, docs_of):
     rows = [(i, "w " * (i % 17), f"s{i % 3}" if i % 7 else None) for i in range(400)] + [(1000, "w " * 5000, "s0"), (1001, None, "s1"), (1002, "", "zero")]
     docs = docs_of(*rows)
