@@ -60,10 +60,15 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL-2.0"), "ISC": ("ISC License", "ISC"),
     "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0"), "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0"), "CC0-1.0": ("CC0 1.0", "CC0-1.0"),
+    "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0-only"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "EPL-2.0"), "BSL-1.0": ("Boost Software License 1.0", "BSL-1.0"),
+    "Zlib": ("zlib License", "Zlib"), "Unlicense": ("Unlicense",),
 }
 #: Sentences that consist of a licence's name and these words.
 NOTICES = ("Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "Released under {}.",
            "This work is licensed under the {}.", "This work is licensed under {}.", "SPDX-License-Identifier: {}", "License: {}")
+#: Up to so many known digests go to every executor whole (about 40 MB); more are joined by shuffling.
+BROADCAST_ROWS = 200_000
 
 
 def canonical(text: Column) -> Column:
@@ -79,6 +84,8 @@ def canonical(text: Column) -> Column:
 def known_licenses(spark: SparkSession, more: dict[str, list[str]] | None = None) -> DataFrame:
     """(license, digest) of the built-in notices, and of ``more``, entire texts by licence."""
     texts = [(k, n.format(name)) for k, names in NAMES.items() for name in names for n in NOTICES]
+    # A choice of two licences is a notice of both.
+    texts += [(k, n.format(f"{a} {word} {b}")) for a in NAMES for b in NAMES if a != b for word in ("OR", "AND") for n in NOTICES for k in (a, b)]
     texts += [(k, t) for k, ts in (more or {}).items() for t in ts]
     table = spark.createDataFrame(texts, "license string, text string")
     return table.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).distinct()
@@ -93,23 +100,38 @@ def _terms_after(text: Column, opening: str) -> Column:
     return F.when(F.contains(text, F.lit(opening)), found).otherwise(F.array().cast("array<string>"))
 
 
+def _parts() -> Column:
+    """A text's lines, its paragraphs of several lines and the text as a whole, each with the paragraph it is in."""
+    part = lambda text, at, level: F.struct(text.alias("text"), at.cast("int").alias("at"), F.lit(level).alias("level"))
+    paragraphs = F.split("text", r"\n\s*\n")
+    lines = F.flatten(F.transform(paragraphs, lambda p, i: F.transform(F.split(p, "\n"), lambda line: part(line, i, "line"))))
+    wrapped = F.filter(F.transform(paragraphs, lambda p, i: part(p, i, "paragraph")), lambda p: F.contains(F.trim(p["text"]), F.lit("\n")) & (p["text"] != F.col("text")))
+    whole = F.array(part(F.col("text"), F.lit(-1), "whole"))
+    return F.when(F.contains("text", F.lit("\n")), F.concat(lines, wrapped, whole)).otherwise(whole)
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, the licences found (sorted, each once) and n_matches, for every row.
 
-    Each line, each paragraph and each whole text of several lines is looked up, and the terms of
-    licences anywhere in the text. Null and empty texts, and texts under no known licence, have an
-    empty list. Rows that repeat a doc_id share their findings."""
-    lines = F.split("text", "\n")
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")) & (p != F.col("text")))
-    parts = F.when(F.size(lines) > 1, F.concat(F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("part"), F.lit(False).alias("whole"))),
-                                               F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))))
-    parts = parts.otherwise(F.transform(lines, lambda p: F.struct(p.alias("part"), F.lit(True).alias("whole"))))
-    forms = docs.select("doc_id", F.explode(parts).alias("p")).select("doc_id", "p.whole", canonical(F.col("p.part")).alias("form"))
-    terms = F.when(F.col("whole"), F.concat(*[_terms_after(F.col("form"), o) for o in sorted({t[1] for t in TERMS})])).otherwise(F.array().cast("array<string>"))
-    looked_up = forms.select("doc_id", F.sha2("form", 256).alias("digest"), terms.alias("terms"))
-    matched = looked_up.join(F.broadcast(known), "digest", "left").select(
-        "doc_id", F.explode(F.concat("terms", F.filter(F.array("license"), lambda x: x.isNotNull()))).alias("license"))
-    found = matched.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("license")).alias("found"), F.count("*").alias("n")).withColumnRenamed("doc_id", "id")
+    Each line, each paragraph and each whole text is looked up, and the terms of licences anywhere in
+    the text. n_matches counts places: a notice counts once, though its line, its paragraph and its text
+    may have the same canonical form. Null and empty texts, and texts under no known licence, have an
+    empty list; an empty table gives no rows. Rows that repeat a doc_id share their findings."""
+    forms = docs.select("doc_id", F.explode(_parts()).alias("p")).select("doc_id", "p.at", "p.level", canonical(F.col("p.text")).alias("form"))
+    terms = F.when(F.col("level") == "whole", F.concat(*[_terms_after(F.col("form"), o) for o in sorted({t[1] for t in TERMS})]))
+    looked_up = forms.select("doc_id", "at", "level", F.sha2("form", 256).alias("digest"), terms.alias("terms"))
+    by_digest = known.groupBy("digest").agg(F.collect_set("license").alias("named"))
+    by_digest = F.broadcast(by_digest) if known.count() <= BROADCAST_ROWS else by_digest
+    matched = looked_up.join(by_digest, "digest", "left").filter(F.col("named").isNotNull() | (F.size("terms") > 0))
+    count = lambda level: F.count_if((F.col("level") == level) & F.col("named").isNotNull()).alias(level)
+    places = matched.groupBy("doc_id", "digest", "at").agg(
+        F.first("named").alias("named"), F.first("terms", ignorenulls=True).alias("terms"), count("line"), count("paragraph"), count("whole"))
+    notices = places.groupBy("doc_id", "digest").agg(
+        F.first("named").alias("named"), F.first("terms", ignorenulls=True).alias("terms"),
+        F.greatest(F.sum(F.greatest("line", "paragraph")), F.max("whole")).alias("n"))
+    none = F.array().cast("array<string>")
+    found = notices.groupBy(F.col("doc_id").alias("id")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.concat(F.coalesce("named", none), F.coalesce("terms", none)))))).alias("found"),
+        F.sum(F.col("n") + F.size(F.coalesce("terms", none))).alias("n"))
     joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    return joined.select("doc_id", F.coalesce("found", F.array().cast("array<string>")).alias("licenses"), F.coalesce("n", F.lit(0)).alias("n_matches"))
+    return joined.select("doc_id", F.coalesce("found", none).alias("licenses"), F.coalesce("n", F.lit(0)).alias("n_matches"))
