@@ -278,11 +278,12 @@ def tukey_intervals(df: DataFrame, value: str, group_col: str, focus: str, by: S
 
 def group_zscore(df: DataFrame, value: str, group_col: str, out: str = "z") -> DataFrame:
     """Absolute z-score within the group using the population standard deviation
-    (divisor n); NULL when that deviation is 0. The per-group statistics are a
-    small table joined back to the rows."""
+    (divisor n); NULL when that deviation is 0. The per-group statistics are written
+    first, so the planner knows their size: a small table goes to the rows, which then
+    stay where they are even if one group holds most of them."""
     rows = df.where(F.col(group_col).isNotNull() & present(value))
-    stats = rows.groupBy(group_col).agg(F.avg(F.col(value).cast("double")).alias("_mu"),
-                                        F.stddev_pop(F.col(value).cast("double")).alias("_sd"))
+    stats = materialize(rows.groupBy(group_col).agg(F.avg(F.col(value).cast("double")).alias("_mu"),
+                                                    F.stddev_pop(F.col(value).cast("double")).alias("_sd")), "group-moments")
     return (rows.join(stats, on=group_col)
                 .withColumn(out, F.when(F.col("_sd") > 0, F.abs(F.col(value) - F.col("_mu")) / F.col("_sd")))
                 .drop("_mu", "_sd"))

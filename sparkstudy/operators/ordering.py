@@ -5,9 +5,9 @@ single task. The helpers here keep every step distributed:
 
 * values are first collapsed to one row per distinct value with its count
   (partial aggregation before the shuffle), so heavy ties cost nothing;
-* positions within a group come from range buckets: approximate bucket
-  bounds per group, exact counts per bucket, a prefix sum over the small
-  bucket table, and a window inside each bucket only;
+* positions within a group come from ranges of the order: exact counts per
+  range, a prefix sum over the small table of ranges, and a window inside
+  each range only;
 * global row numbers use deterministic blocks of the order, block offsets
   from a small count table, and a window inside each block.
 """
@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from sparkstudy.session import materialize
 
-# Range buckets per group for position windows: at least so many, and more as the
-# distinct values grow, so that a window task holds about VALUES_PER_BUCKET of them.
-DEFAULT_BUCKETS = 64
-VALUES_PER_BUCKET = 1 << 21
+# Distinct values that one window task orders; more are dealt into ranges of about this size.
+VALUES_PER_RANGE = 1 << 20
 
 
 def present(col: Column | str) -> Column:
@@ -59,44 +57,44 @@ def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), count_col:
 
 
 def cumulative_counts(counts: DataFrame, value: str, keys: Sequence[str] = (), count_col: str = "n",
-                      buckets: int | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+                      tiebreak: Sequence[str] = (), range_size: int = VALUES_PER_RANGE) -> DataFrame:
     """Adds ``below`` (rows ordered before this one in the same group) and
     ``group_n`` (rows in the group) to a table of distinct (keys, value, n).
     Rows sharing a value are ordered by ``tiebreak`` columns, which must then
     make the order unique.
 
-    The approximate bucket bounds are written once: offsets and in-bucket sums must
-    agree on them, and the planner sees how small they are and need not shuffle the
-    values by group. ``counts`` should be a written table, as it is read repeatedly."""
+    ``counts`` should be a written table, as it is read repeatedly. If it has more than
+    ``range_size`` rows, they are sorted into ranges of keys and value first, and the ranges
+    are written: their offsets and the sums inside them must agree on which row is where."""
     keys = list(keys)
-    buckets = buckets or max(DEFAULT_BUCKETS, -(-counts.count() // VALUES_PER_BUCKET))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = materialize(counts.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), fractions, max(1000, 10 * buckets)).alias("_bounds")), "bounds")
-    with_bounds = keyed_join(counts, bounds, keys)
-    with_bounds = with_bounds.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value).cast("double")))).drop("_bounds")
-    bucket_w = Window.partitionBy(*keys).orderBy("_bucket")
-    offsets = (with_bounds.groupBy(*keys, "_bucket").agg(F.sum(count_col).alias("_bucket_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_bucket_n").over(bucket_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("group_n", F.sum("_bucket_n").over(Window.partitionBy(*keys)))
-               .drop("_bucket_n"))
-    in_bucket = (Window.partitionBy(*keys, "_bucket").orderBy(value, *tiebreak)
-                 .rowsBetween(Window.unboundedPreceding, -1))
-    within = with_bounds.withColumn("_within", F.coalesce(F.sum(count_col).over(in_bucket), F.lit(0)))
-    return (keyed_join(within, offsets, keys + ["_bucket"])
-                  .withColumn("below", (F.col("_offset") + F.col("_within")).cast("long"))
-                  .withColumn("group_n", F.col("group_n").cast("long"))
-                  .drop("_bucket", "_offset", "_within"))
+    earlier = lambda *by: Window.partitionBy(*by).orderBy(value, *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = -(-counts.count() // range_size)
+    if ranges <= 1:
+        return (counts.withColumn("below", F.coalesce(F.sum(count_col).over(earlier(*keys)), F.lit(0)).cast("long"))
+                      .withColumn("group_n", F.sum(count_col).over(Window.partitionBy(*keys)).cast("long")))
+    dealt = materialize(counts.repartitionByRange(ranges, *keys, value, *tiebreak).withColumn("_range", F.spark_partition_id()), "ranges")
+    # One row per group and range it reaches into.
+    sums = dealt.groupBy(*keys, "_range").agg(F.sum(count_col).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                          F.sum("_n").over(Window.partitionBy(*keys)).cast("long").alias("group_n"))
+    within = dealt.withColumn("_within", F.coalesce(F.sum(count_col).over(earlier(*keys, "_range")), F.lit(0)))
+    return (keyed_join(within, offsets, keys + ["_range"])
+            .withColumn("below", (F.col("_offset") + F.col("_within")).cast("long"))
+            .drop("_range", "_offset", "_within"))
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deals rows that are about to grow over as many tasks as a shuffle has. The number is
+    given, as the planner would otherwise gather them in few tasks while they are small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
 def positions(df: DataFrame, value: str, keys: Sequence[str] = (), reuse: bool = False) -> DataFrame:
     """Distinct present values per group with ``n``, ``below`` and ``group_n``.
 
-    The per-value counts are written once to the shared folder, since bucket
-    bounds, offsets and in-bucket sums all read them and would otherwise each
-    re-scan and re-aggregate the source. With ``reuse`` the finished table is
+    The per-value counts are written once to the shared folder, since they are
+    counted and then read again, which would otherwise re-scan the source. With ``reuse`` the finished table is
     written too, for callers that read it more than once (medians and then
     deviations, order statistics and then position sums)."""
     counts = materialize(value_counts(df, value, keys), "value-counts")
@@ -143,7 +141,7 @@ def expand_positions(pos: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     chunks = (pos.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / chunk))))
                  .withColumn("_start", F.col("below") + F.col("_chunk") * chunk + 1)
                  .withColumn("_end", F.least(F.col("below") + F.col("n"), F.col("_start") + chunk - 1)))
-    return (chunks.repartition("_start")
+    return (spread(chunks, *pos.columns, "_start")
                   .withColumn("i", F.explode(F.sequence(F.col("_start"), F.col("_end"))))
                   .drop("_chunk", "_start", "_end"))
 

@@ -8,6 +8,8 @@ records count as they are. Each job is a function of ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from sparkstudy.sources import export
 from sparkstudy.sources.tables import read_csv, read_table
 
 SCORE = "Critic_Score"
+# A group needs more scores than this for its tests to be trusted.
+ENOUGH = 30
 SALES_COLUMNS = ["NA_Sales", "EU_Sales", "JP_Sales", "Other_Sales", "Global_Sales"]
 
 
@@ -251,16 +255,19 @@ FROM s JOIN g ON s.Platform = g.Platform WHERE g.sd > 0 AND abs(s.Critic_Score -
 """
 
 
-def score_normality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shapiro-Wilk and D'Agostino-Pearson per genre and per platform, in one job."""
-    s = scored(spark, tables_dir).select("Genre", "Platform", SCORE)
-    tagged = s.select(SCORE, F.explode(F.array_compact(F.array(
+def _by_group(rows: DataFrame) -> DataFrame:
+    """Every score once for its genre and once for its platform: (group_column, group_value, score)."""
+    return rows.select(SCORE, F.explode(F.array_compact(F.array(
         F.when(F.col("Genre").isNotNull(), F.struct(F.lit("Genre").alias("group_column"),
                                                      F.col("Genre").alias("group_value"))),
         F.when(F.col("Platform").isNotNull(), F.struct(F.lit("Platform").alias("group_column"),
                                                         F.col("Platform").alias("group_value"))),
     ))).alias("_g")).select("_g.group_column", "_g.group_value", SCORE)
-    return inference.normality_report(tagged, SCORE, ["group_column", "group_value"])
+
+
+def score_normality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shapiro-Wilk and D'Agostino-Pearson per genre and per platform, in one job."""
+    return inference.normality_report(_by_group(scored(spark, tables_dir)), SCORE, ["group_column", "group_value"])
 
 
 def score_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,35 +349,33 @@ GENRE_SALES_SHARE_SQL = "WITH sums AS (SELECT Year_of_Release AS year, Genre, co
     for r in SALES_REGIONS) + " FROM sums"
 
 
-def _passes(spark: SparkSession, tables_dir: str, group1: str, group2: str) -> DataFrame:
-    """Scored rows of two platforms tagged 'all', plus those kept by the trim tagged 'trimmed'."""
-    s = scored(spark, tables_dir).where(F.col("Platform").isin(group1, group2))
-    z = inference.group_zscore(s, SCORE, "Platform", "_z")
-    return z.select("title_id", "Platform", SCORE, F.explode(
+def _passes(rows: DataFrame, group_col: str, group1: str, group2: str) -> DataFrame:
+    """The scores of two groups tagged 'all', plus those kept by the trim tagged 'trimmed'."""
+    z = inference.group_zscore(rows.where(F.col(group_col).isin(group1, group2)), SCORE, group_col, "_z")
+    return z.select(group_col, SCORE, F.explode(
         F.when(F.col("_z") < 3, F.array(F.lit("all"), F.lit("trimmed"))).otherwise(F.array(F.lit("all")))
     ).alias("pass"))
 
 
-def _pc_ps4_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _passes(spark, tables_dir, "PC", "PS4")
-
-
 def score_qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal quantile plot points of PC and PS4 scores, before and after trimming."""
-    return distributions.qq_points(_pc_ps4_passes(spark, tables_dir), SCORE, ["pass", "Platform"])
-
-
-def compare_groups_report(spark: SparkSession, tables_dir: str, group1: str = "PC", group2: str = "PS4",
-                          alpha: float = 0.05, with_normality: bool = True) -> dict[str, DataFrame]:
-    """The full two-group comparison: normality per group and pass, Levene on
-    the untrimmed pass to choose between the pooled and Welch tests, and that
-    same test on both passes. Returns the tests and, unless ``with_normality``
-    is off, the normality report (built only when asked for, since building it
-    already writes its position tables)."""
-    passes = _passes(spark, tables_dir, group1, group2)
-    lev = (inference.levene(passes.where(F.col("pass") == "all"), SCORE, "Platform")
+    return distributions.qq_points(_passes(scored(spark, tables_dir), "Platform", "PC", "PS4"), SCORE, ["pass", "Platform"])
+
+
+def compare_two_groups(rows: DataFrame, group_col: str, group1: str, group2: str, alpha: float = 0.05,
+                       with_normality: bool = True) -> dict[str, DataFrame]:
+    """The full comparison of two groups' scores: normality per group and pass, Levene on
+    the untrimmed pass to choose between the pooled and Welch tests, and that same test on
+    both passes. Returns the tests, one row per pass even if a group has no scores, and,
+    unless ``with_normality`` is off, the normality report (built only when asked for,
+    since building it already writes its position tables)."""
+    # Read by every step below: written once, so the scores are not derived again for each.
+    passes = materialize(_passes(rows, group_col, group1, group2), "passes")
+    lev = (inference.levene(passes.where(F.col("pass") == "all"), SCORE, group_col)
            .select(F.col("statistic").alias("levene_statistic"), F.col("p_value").alias("levene_p")))
-    m = inference.two_group_moments(passes, SCORE, "Platform", group1, group2, by=["pass"])
+    moments = inference.two_group_moments(passes, SCORE, group_col, group1, group2, by=["pass"])
+    both = rows.sparkSession.createDataFrame([("all",), ("trimmed",)], "pass string")
+    m = both.join(moments, "pass", "left").withColumns({n: F.coalesce(n, F.lit(0)).cast("long") for n in ("n1", "n2")})
     m = (m.withColumn("_one", F.lit(1))
           .join(F.broadcast(lev.withColumn("_one", F.lit(1))), on="_one").drop("_one")
           .withColumn("equal_var", F.col("levene_p") > F.lit(alpha)))
@@ -383,13 +388,12 @@ def compare_groups_report(spark: SparkSession, tables_dir: str, group1: str = "P
             .withColumn("df", F.when(eq, p_df).otherwise(w_df))
             .withColumn("p_value", t_pvalue(F.col("statistic"), F.col("df")))
             .withColumn("reject", verdict(F.col("p_value"), alpha))
-            .withColumn("sizes_ok", (F.col("n1") > 30) & (F.col("n2") > 30)))
-    tests = out.select("pass", F.lit(group1).alias("group1"), F.lit(group2).alias("group2"), "n1", "n2", "mean1",
-                       "mean2", "sizes_ok", "levene_statistic", "levene_p", "equal_var", "test", "statistic", "df",
-                       "p_value", "reject")
-    report = {"tests": tests}
+            .withColumn("sizes_ok", (F.col("n1") > ENOUGH) & (F.col("n2") > ENOUGH)))
+    report = {"tests": out.select("pass", F.lit(group1).alias("group1"), F.lit(group2).alias("group2"), "n1", "n2", "mean1",
+                                  "mean2", "sizes_ok", "levene_statistic", "levene_p", "equal_var", "test", "statistic", "df",
+                                  "p_value", "reject")}
     if with_normality:
-        report["normality"] = inference.normality_report(passes, SCORE, ["pass", "Platform"])
+        report["normality"] = inference.normality_report(passes, SCORE, ["pass", group_col])
     return report
 
 
@@ -397,11 +401,61 @@ def compare_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PC against PS4: size check, Levene-chosen t-test, before and after trimming outliers.
 
     The normality report of both groups and passes is written to the shared folder, under compare-normality."""
-    report = compare_groups_report(spark, tables_dir)
+    report = compare_two_groups(scored(spark, tables_dir), "Platform", "PC", "PS4")
     materialize(report["normality"], "compare-normality")
     return report["tests"]
 
 
+def score_study_report(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The review-score study: do critics rate sports games differently from other genres,
+    PC from PS4 releases, and shooters from strategy games?
+
+    ``audit`` counts missing values, ``sizes`` says which of the compared groups have enough
+    scores, ``normality`` tests those groups, and ``comparisons`` holds every test: sports
+    against all releases, against all others and against each genre; the two pairs with the
+    test that fits their variances, with and without outliers."""
+    rows = materialize(scored(spark, tables_dir).select("Genre", "Platform", SCORE), "scored")
+    named = spark.createDataFrame([("Genre", "Sports"), ("Genre", "Shooter"), ("Genre", "Strategy"), ("Platform", "PC"), ("Platform", "PS4")],
+                                  "group_column string, group_value string")
+    groups = _by_group(rows).join(F.broadcast(named), ["group_column", "group_value"], "left_semi")
+    n = F.coalesce("n", F.lit(0))
+    sizes = named.join(groups.groupBy(*named.columns).agg(F.count("*").alias("n")), named.columns, "left").select(
+        *named.columns, n.alias("n"), (n > ENOUGH).alias("enough"))
+
+    total = rows.count()
+    found = []
+    for against, others in (("overall", F.lit(total)), ("rest", total - F.col("n"))):
+        test = inference.one_sample_vs_mean(rows, SCORE, "Genre", against=against).where(F.col("Genre") == "Sports")
+        found.append(test.select(
+            F.lit("sports").alias("question"), F.lit("one_sample").alias("test"), F.lit("all").alias("pass"), F.col("Genre").alias("group1"),
+            F.lit(against).alias("group2"), F.col("n").alias("n1"), others.cast("long").alias("n2"), F.col("mean").alias("mean1"),
+            F.col("mu").alias("mean2"), "statistic", "p_value", "reject"))
+    columns = found[0].columns
+    for question, column, pair in (("platforms", "Platform", ("PC", "PS4")), ("genres", "Genre", ("Shooter", "Strategy"))):
+        tests = compare_two_groups(rows, column, *pair, with_normality=False)["tests"]
+        found.append(tests.withColumn("question", F.lit(question)).select(*columns))
+
+    # One row per genre, so these joins are small.
+    means = materialize(inference.group_moments(rows, SCORE, "Genre").select("Genre", "n", "mean"), "genre-means")
+    first, second = (means.select(F.col("Genre").alias(f"group{i}"), F.col("n").alias(f"n{i}"), F.col("mean").alias(f"mean{i}")) for i in (1, 2))
+    question = F.when((F.col("group1") == "Sports") | (F.col("group2") == "Sports"), "sports").when(
+        (F.col("group1") == "Shooter") & (F.col("group2") == "Strategy"), "genres")
+    pairs = inference.tukey_hsd(rows, SCORE, "Genre").withColumn("question", question).where(F.col("question").isNotNull())
+    found.append(pairs.join(first, "group1").join(second, "group2").select(
+        "question", F.lit("tukey").alias("test"), F.lit("all").alias("pass"), "group1", "group2", "n1", "n2", "mean1", "mean2",
+        F.lit(None).cast("double").alias("statistic"), F.col("p_adj").alias("p_value"), "reject"))
+    comparisons = reduce(DataFrame.unionByName, found).withColumn("p_value", F.round("p_value", 6))
+    return {"audit": profile.null_profile(titles(spark, tables_dir)), "sizes": sizes,
+            "normality": inference.normality_report(groups, SCORE, named.columns), "comparisons": comparisons}
+
+
+def score_study(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every part of the review-score study, written to a folder each; returns the comparisons."""
+    out = output_dir or run_folder(spark, "score-study")
+    parts = score_study_report(spark, tables_dir)
+    return {name: export.write_table(part, f"{out}/{name}") for name, part in parts.items()}["comparisons"]
+
+
 GAME_NULL_PROFILE_COLUMNS = [
     ("title_id", "bigint"), ("Name", "string"), ("Platform", "string"), ("Year_of_Release", "int"),
     ("Genre", "string"), ("Publisher", "string"), ("NA_Sales", "double"), ("EU_Sales", "double"),

@@ -12,12 +12,12 @@ def test_average_rank_known_answer(spark):
     assert ranks == {1.0: (1, 1.0), 2.0: (2, 2.5), 3.0: (1, 4.0)}
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_cumulative_counts_match_pandas_ranks(spark, buckets):
-    rng = np.random.default_rng(buckets)
+@pytest.mark.parametrize("range_size", [1000, 50, 7])
+def test_cumulative_counts_match_pandas_ranks(spark, range_size):
+    rng = np.random.default_rng(range_size)
     pdf = pd.DataFrame({"g": rng.choice(["a", "b", None], 600), "x": rng.integers(0, 40, 600).astype(float)})
     counts = ordering.value_counts(spark.createDataFrame(pdf), "x", ["g"])
-    got = ordering.cumulative_counts(counts, "x", ["g"], buckets=buckets).toPandas()
+    got = ordering.cumulative_counts(counts, "x", ["g"], range_size=range_size).toPandas()
     for g, part in pdf.groupby("g", dropna=False):
         ranks = part["x"].rank(method="average")
         expected = dict(zip(part["x"], ranks))
