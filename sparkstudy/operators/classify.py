@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -243,7 +244,24 @@ def forest_fit(train: DataFrame, features: Sequence[str], label: str, trees: int
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
+def cross_fitted(rows: DataFrame, features: Sequence[str], label: str, unit: str, folds: int = 5) -> DataFrame:
+    """``rows`` with the ``probability`` of label 1, from a forest that has not seen the row's ``unit``.
+
+    Units are dealt into folds by hash; each fold is scored by a forest learnt from all
+    others. Where there are no others, the probability is one half."""
+    dealt = rows.withColumn("_fold", F.pmod(F.xxhash64(unit), F.lit(folds)))
+    scored = []
+    for fold in range(folds):
+        others, own = dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold)
+        if others.isEmpty():
+            scored.append(own.withColumn("probability", F.lit(0.5)))
+        else:
+            scored.append(forest_predict(forest_fit(others, features, label), own).drop("predicted"))
+    return reduce(DataFrame.unionByName, scored).drop("_fold")
+
+
 def forest_predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` with ``probability`` of label 1 and ``predicted``, 1 from one half on; both depend on the features alone."""
-    chance = vector_to_array("probability")[1]
+    # A forest that has seen label 0 only gives no chance of label 1.
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return model.transform(df).select(*df.columns, chance.alias("probability"), (chance >= 0.5).cast("int").alias("predicted"))

@@ -77,10 +77,10 @@ def explode_contacts(lines: DataFrame, plan: DataFrame, locations: DataFrame) ->
     return phones.with_location(out, "_digits", locations, "phone_country").drop("_digits")
 
 
-def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str = "location",
-                    nationality_list: str = "nationality") -> DataFrame:
-    """Contacts whose phone place is on the location list or whose raw
-    nationality is on the nationality list; exact text, NULL matches nothing.
+def with_audience(contacts: DataFrame, terms: DataFrame, location_list: str = "location",
+                  nationality_list: str = "nationality") -> DataFrame:
+    """Adds ``in_audience``: whether the contact's phone place is on the location list or
+    its raw nationality on the nationality list; exact text, NULL matches nothing.
     Passing the same list name twice tests both columns against one list."""
     loc_terms = terms.where(F.col("list_name") == location_list).select("term").distinct()
     nat_terms = terms.where(F.col("list_name") == nationality_list).select("term").distinct()
@@ -89,8 +89,14 @@ def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str =
                      contacts["phone_country"] == loc_terms["term"], "left").drop("term")
                .join(nat_terms.withColumn("_nat_hit", F.lit(True)),
                      F.col("nationality") == nat_terms["term"], "left").drop("term"))
-    return (flagged.where(F.coalesce("_loc_hit", F.lit(False)) | F.coalesce("_nat_hit", F.lit(False)))
-                   .drop("_loc_hit", "_nat_hit"))
+    hit = F.coalesce("_loc_hit", F.lit(False)) | F.coalesce("_nat_hit", F.lit(False))
+    return flagged.withColumn("in_audience", hit).drop("_loc_hit", "_nat_hit")
+
+
+def select_audience(contacts: DataFrame, terms: DataFrame, location_list: str = "location",
+                    nationality_list: str = "nationality") -> DataFrame:
+    """The contacts that :func:`with_audience` marks."""
+    return with_audience(contacts, terms, location_list, nationality_list).where("in_audience").drop("in_audience")
 
 
 def assign_send_groups(audience: DataFrame, tags: Sequence[str] = SEND_TAGS) -> DataFrame:
@@ -139,6 +145,13 @@ def number_list(pieces: str = "pieces") -> Column:
     return F.array_distinct(F.transform(possible, lambda p: phones.format_e164(p["calling_code"], p["national"])))
 
 
+def person_marks(lines: DataFrame, plan: DataFrame, *keep: str) -> DataFrame:
+    """What a line tells of its person: row_id, the other columns to ``keep``, name, and ``reach``, its possible numbers and email."""
+    reach = F.concat(F.transform(F.coalesce(number_list(), F.array().cast("array<string>")), lambda n: F.concat(F.lit("number "), n)),
+                     F.array_compact(F.array(F.concat(F.lit("email "), folded("email")))))
+    return classified(lines, plan).select("row_id", *keep, person_name().alias("name"), reach.alias("reach"))
+
+
 def match_persons(lines: DataFrame, plan: DataFrame) -> DataFrame:
     """The person behind every line: (row_id, person_id, n_lines).
 
@@ -148,9 +161,7 @@ def match_persons(lines: DataFrame, plan: DataFrame) -> DataFrame:
 
     The graph links numbers and emails, not lines: a name's number is one node however
     many lines repeat it, and a number that other names use too is another node there."""
-    reach = F.concat(F.transform(F.coalesce(number_list(), F.array().cast("array<string>")), lambda n: F.concat(F.lit("number "), n)),
-                     F.array_compact(F.array(F.concat(F.lit("email "), folded("email")))))
-    named = classified(lines, plan).select("row_id", person_name().alias("name"), reach.alias("reach"))
+    named = person_marks(lines, plan)
     points = materialize(named.where(F.col("name").isNotNull()).select("row_id", "name", F.explode("reach").alias("point")), "points")
     # A node is known by its first line. Two nodes with the same first line are linked by it anyway.
     nodes = points.groupBy("name", "point").agg(F.min("row_id").alias("node"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -456,6 +458,42 @@ def score_study(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return {name: export.write_table(part, f"{out}/{name}") for name, part in parts.items()}["comparisons"]
 
 
+def score_adjusted_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score of every genre with platforms held equal, and of every platform with genres held equal.
+
+    A score is taken as a genre's part plus a platform's part, fitted by least squares. The
+    fit needs only the count and sum of each pair of genre and platform, so those few rows are
+    all that leaves the executors. Genres and platforms that no chain of releases links to the
+    others are fitted apart."""
+    rows = scored(spark, tables_dir).where(F.col("Genre").isNotNull() & F.col("Platform").isNotNull())
+    cells = rows.groupBy("Genre", "Platform").agg(F.count("*").alias("n"), F.sum(SCORE).alias("total")).orderBy("Genre", "Platform").toPandas()
+    return spark.createDataFrame(additive_means(cells, ["Genre", "Platform"]), "factor string, value string, n long, mean double, adjusted_mean double")
+
+
+def additive_means(cells: pd.DataFrame, factors: list[str]) -> list[tuple]:
+    """(factor, value, n, mean, adjusted mean) from the ``n`` and ``total`` of every pair of two factors' values."""
+    part = pd.Series(range(len(cells)))
+    while True:
+        linked = part
+        for f in factors:
+            linked = linked.groupby(cells[f]).transform("min")
+        if linked.equals(part):
+            break
+        part = linked
+    found = []
+    for _, own in cells.groupby(part):
+        codes = [own[f].astype("category").cat for f in factors]
+        design = np.hstack([np.eye(len(c.categories))[c.codes] for c in codes])
+        weight, n = np.sqrt(own["n"].to_numpy(float)), own["n"].to_numpy()
+        effects = np.linalg.lstsq(design * weight[:, None], own["total"] / own["n"] * weight, rcond=None)[0]
+        first, second = np.split(effects, [len(codes[0].categories)])
+        average = [np.average(e[c.codes], weights=n) for e, c in zip((first, second), codes)]
+        for f, c, adjusted in zip(factors, codes, (first + average[1], second + average[0])):
+            sums = own.groupby(f)[["n", "total"]].sum().loc[list(c.categories)]
+            found += [(f, v, int(k), float(t / k), float(a)) for v, k, t, a in zip(c.categories, sums["n"], sums["total"], adjusted)]
+    return found
+
+
 GAME_NULL_PROFILE_COLUMNS = [
     ("title_id", "bigint"), ("Name", "string"), ("Platform", "string"), ("Year_of_Release", "int"),
     ("Genre", "string"), ("Publisher", "string"), ("NA_Sales", "double"), ("EU_Sales", "double"),

@@ -476,6 +476,6 @@ agg AS (
 SELECT k.name, k.phone, k.row_id, k.year, a.first_received_at, a.last_received_at, a.n_files
 FROM kept k JOIN agg a ON k.name IS NOT DISTINCT FROM a.name AND k.phone = a.phone"""
 
-# Canonical lead lines, first lines per raw pair and kept lines, for SQL over the raw tables.
-LEAD_LINES_CTES = _LEADS_CTES
-
+# Stages of the lead jobs, for SQL of other jobs over the raw tables: canonical, first and
+# kept lines, and the phone pieces of the lines in ``src``.
+LEAD_LINES_CTES, PIECES_CTES = _LEADS_CTES, _PIECES_CTES

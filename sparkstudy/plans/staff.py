@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkstudy.functions.pvalues import verdict
 from sparkstudy.operators import classify, correlation, distributions, inference, profile
-from sparkstudy.operators.ordering import average_rank, present
+from sparkstudy.operators.ordering import average_rank, positions, present
 from sparkstudy.session import materialize, run_folder
 from sparkstudy.sources import export
 from sparkstudy.sources.tables import read_table
@@ -444,6 +444,22 @@ def attrition_nonlinear_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return classify.forest_predict(model, test).select("employee_id", "left", "predicted")
 
 
+def attrition_risk_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each member of staff is to leave, with the rank of that risk among those still employed.
+
+    Everyone is scored by a forest learnt from other people, so their own past does not
+    tell. Records exported twice count once; records without all seven features are left
+    out. Equal risks share the lowest rank; leavers have none."""
+    known = F.col("left").isin(0, 1)
+    for f in MODEL_FEATURES:
+        known = known & present(f)
+    rows = materialize(employees(spark, tables_dir).where(known).distinct(), "staff")
+    scored = materialize(classify.cross_fitted(rows, MODEL_FEATURES, "left", "employee_id"), "risks")
+    scored = scored.withColumn("_safety", -F.col("probability"))
+    ranks = positions(scored.where("left = 0"), "_safety").select("_safety", F.lit(0).alias("left"), (F.col("below") + 1).alias("risk_rank"))
+    return scored.join(ranks, ["_safety", "left"], "left").select("employee_id", "department", "salary", "left", "probability", "risk_rank")
+
+
 # --- intake -----------------------------------------------------------------------------------
 
 def intake_rules() -> list[tuple[str, object]]:

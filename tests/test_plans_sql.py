@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from sparkstudy.plans import games, leads, staff
+from sparkstudy.plans import games, lead_reviews, leads, staff
 
 CASES = [
     (staff.employee_null_profile, staff.EMPLOYEE_NULL_PROFILE_SQL),
@@ -50,6 +50,9 @@ CASES = [
     (games.critic_score_describe, games.CRITIC_SCORE_DESCRIBE_SQL),
     (games.genre_sales_share, games.GENRE_SALES_SHARE_SQL),
     (leads.lead_phone_reuse, leads.LEAD_PHONE_REUSE_SQL),
+    (lead_reviews.lead_file_overlap, lead_reviews.LEAD_FILE_OVERLAP_SQL),
+    (lead_reviews.lead_phone_recovery, lead_reviews.LEAD_PHONE_RECOVERY_SQL),
+    (lead_reviews.campaign_waves, lead_reviews.CAMPAIGN_WAVES_SQL),
 ]
 
 
