@@ -3,6 +3,11 @@
 ``run(spark, sf_dir)`` applies the stages to the documents table of a folder of
 tables. Each stage is written before the next one reads it, so a lost executor
 costs at most the stage it was working on.
+
+Every stage takes nulls in any column, repeated rows and an empty table, which gives
+an empty corpus, and all but the last return the columns they were given. A null or
+empty text is never toxic and holds no benchmark passage; such documents are near
+duplicates of one another, and have no words to be mixed by.
 """
 
 from __future__ import annotations

@@ -156,7 +156,8 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Adds hits (item_id, share of the passage) to every row; clean documents have none.
 
     ``benchmark`` has item_id and text, and may have answer. Null and empty texts are
-    clean, and benchmark items without words or item_id match nothing. The benchmark is
+    clean, and benchmark items without words or item_id match nothing. A column that is
+    already called hits is replaced; an empty table gives no rows. The benchmark is
     searched for in sets of passages of bounded size, each against all documents."""
     passages = materialize(benchmark_passages(benchmark), "passages")
     sets = max(1, -(-passages.count() // PASSAGES_AT_ONCE))
