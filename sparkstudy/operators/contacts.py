@@ -197,12 +197,16 @@ def master_state(leads: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def merge_batch(batch_rows: DataFrame, log_dir: str, batch: int) -> None:
-    """Merge one delivery into the master's log, as a new folder of its own.
+    """Merge one delivery into the master's log; see :func:`merge_batches`."""
+    merge_batches(batch_rows.where(F.col("batch") == batch), log_dir)
 
-    The cost is that of the delivery, not of the master; nothing in the log is
+
+def merge_batches(rows: DataFrame, log_dir: str) -> None:
+    """Merge one or more deliveries into the master's log, as a new folder of its own.
+
+    The cost is that of the deliveries, not of the master; nothing in the log is
     rewritten. A delivery merged again gets another folder, and the log uses one of them."""
-    folder = f"{log_dir}/batch={batch}/merge=m{uuid.uuid4().hex[:12]}"
-    batch_rows.select(*[c for c in MASTER_STATE_COLUMNS if c != "batch"]).write.mode("errorifexists").parquet(folder)
+    rows.select(*MASTER_STATE_COLUMNS).write.mode("errorifexists").parquet(f"{log_dir}/merge=m{uuid.uuid4().hex[:12]}")
 
 
 def merge_log(spark: SparkSession, log_dir: str, schema: StructType) -> DataFrame:

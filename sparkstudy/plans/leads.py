@@ -448,24 +448,33 @@ def lead_yield_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- master contact table ---------------------------------------------------------------------
 
+# Merges into the master table in one run, at most.
+MERGES = 64
+
+
 def contact_master_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the lead files into a master contact table keyed by raw (name, phone).
 
     Files with one received_at are one delivery. Deliveries are merged in turn, in
-    arrival order, into the master's log. Merging a delivery again, wherever in the
-    order, leaves the master as it is. Returns the master table as written."""
+    arrival order, into the master's log; of more than ``MERGES``, neighbours share a
+    merge, so that thousands of small deliveries don't cost a job each. Merging a
+    delivery again, wherever in the order, leaves the master as it is. Returns the
+    master table as written."""
     out = output_dir or run_folder(spark, "contact-master")
     files = read_table(spark, tables_dir, "lead_files")
     # One row per delivered file: the arrival-order window runs over file metadata only.
     batches = files.withColumn("batch", F.dense_rank().over(Window.orderBy("received_at")) - 1)
     leads = lead_source.canonical_leads(files, read_table(spark, tables_dir, "lead_rows"))
-    # The lines are sorted into their deliveries once, so each merge reads no other delivery's lines.
-    export.write_partitioned(contacts.master_state(leads, batches), f"{out}/deliveries", "batch")
-    deliveries = export.read_partitioned(spark, f"{out}/deliveries", contacts.master_state(leads, batches).schema)
-    last = batches.agg(F.max("batch")).first()[0]
-    for batch in range(0 if last is None else last + 1):
-        contacts.merge_batch(deliveries.where(F.col("batch") == batch), f"{out}/merge_log", batch)
-    return export.write_table(contacts.master_table(contacts.merge_log(spark, f"{out}/merge_log", deliveries.schema)), f"{out}/master")
+    n_batches = (batches.agg(F.max("batch")).first()[0] or 0) + 1
+    together = -(-n_batches // MERGES)
+    state = contacts.master_state(leads, batches).withColumn("turn", F.floor(F.col("batch") / together).cast("int"))
+    # The lines are sorted by merge once, so each merge reads no other delivery's lines.
+    export.write_partitioned(state, f"{out}/deliveries", "turn")
+    deliveries = export.read_partitioned(spark, f"{out}/deliveries", state.schema)
+    for turn in range(-(-n_batches // together)):
+        contacts.merge_batches(deliveries.where(F.col("turn") == turn), f"{out}/merge_log")
+    log = contacts.merge_log(spark, f"{out}/merge_log", deliveries.drop("turn").schema)
+    return export.write_table(contacts.master_table(log), f"{out}/master")
 
 
 CONTACT_MASTER_UPSERT_SQL = "WITH" + _LEADS_CTES + """,
