@@ -46,15 +46,20 @@ def contact_additions(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def start_contact_stream(spark: SparkSession, lines_dir: str, read_files: Callable[[], DataFrame], table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None, compact_every: int = 100) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, compact_every: int = 100,
+                         max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume, when ``checkpoint_dir`` holds a previous run) the
     contact stream over the Parquet files arriving in ``lines_dir``.
 
     ``read_files`` returns the file table as it is now; every batch calls it. After
-    ``compact_every`` batches the table gets a new snapshot; keep the number for a table's life."""
+    ``compact_every`` batches the table gets a new snapshot; keep the number for a table's life.
+    A batch is limited by files or by bytes, not both. With bytes, the number of
+    batches follows the amount of data, however many small files it comes in."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.parquet(lines_dir).select("row_id", "file_id", "row_seq", "cells")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -53,3 +53,18 @@ def test_snapshots_replace_older_batches(spark, tmp_path):
     assert {p.split("/")[-4] for p in leads._changes(spark, table).inputFiles() if "/batches/" in p} == {"2"}
     listed.append((2, 2013, ["Name", "Phone"]))
     assert contacts() == {("Ada", "+1 1"): (0, 2015, 5), ("Bo", "+1 2"): (100, 2013, 5)}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    files = lambda: spark.createDataFrame([(1, 2015, ["Name", "Phone"])], FILES)
+    inbox = str(tmp_path / "inbox")
+    spark.createDataFrame([(i, 1, i, ["Ada", f"+1 {i % 7}"]) for i in range(60)], LINE_SCHEMA).repartition(30).write.parquet(inbox)
+
+    def batches(limit):
+        table = str(tmp_path / f"contacts-{limit}")
+        start_contact_stream(spark, inbox, files, table, str(tmp_path / f"checkpoint-{limit}"), max_bytes_per_trigger=limit).awaitTermination()
+        found = sorted((r.phone, r.row_id, r.n_lines) for r in contact_table(spark, table, files()).collect())
+        assert found == [(f"+1 {i}", i, len(range(i, 60, 7))) for i in range(7)]
+        return len(os.listdir(f"{table}/batches/0"))
+
+    assert batches(64 << 20) == 1 < batches(12_000)
