@@ -13,22 +13,24 @@ the hashes at two neighbouring steps that fit its number of terms.
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkstudy.llm.words import letter_runs
+from sparkstudy.llm.words import distinct, letter_runs_of
 
 #: Random draws from the lexicon, hexadecimal digits of a hash, and the digits of a subset without terms.
 SUBSETS, DIGITS = 24, 4
 NO_TERMS = "-" * DIGITS
-#: Distinct terms that a task counts before it passes the counts on.
+#: Every hash as it is written, and last a subset without terms.
+WRITTEN = np.array([f"{h:0{DIGITS}x}" for h in range(16**DIGITS)] + [NO_TERMS], f"S{DIGITS}")
+#: Counts of terms that a task holds before it sums them up and passes them on.
 TERMS_HELD = 250_000
 
 
@@ -39,18 +41,24 @@ def lexicon(docs: DataFrame, rarest: float = 0.001, commonest: float = 0.1) -> l
     ``rarest``, however many documents there are, so the driver and every task can hold them."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
+        held: list[pa.Table] = []
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["term", "docs"])
+        def summed() -> Iterator[pa.RecordBatch]:
+            if held:
+                counts = pa.concat_tables(held).group_by("term", use_threads=False).aggregate([("docs", "sum")])
+                held.clear()
+                yield from counts.select(["term", "docs_sum"]).rename_columns(["term", "docs"]).to_batches()
 
         for batch in batches:
-            for text in batch.column("text"):
-                found.update(set(letter_runs(text.as_py())))
-                if len(found) > TERMS_HELD:
-                    yield rows()
-                    found.clear()
-        yield rows()
+            for texts, owner, runs in letter_runs_of(batch.column("text")):
+                words = runs.dictionary_encode()
+                # A word counts once for each text that has it.
+                pairs = distinct(words.indices.to_numpy().astype(np.int64) * texts + owner)
+                docs_with = np.bincount(pairs // texts, minlength=len(words.dictionary))
+                held.append(pa.table({"term": words.dictionary.cast(pa.binary()), "docs": pa.array(docs_with, pa.int64())}))
+                if sum(map(len, held)) > TERMS_HELD:
+                    yield from summed()
+        yield from summed()
 
     size = docs.count()
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -63,30 +71,44 @@ class Fingerprinter:
     """Fingerprints texts by a lexicon. Equal texts have equal fingerprints."""
 
     def __init__(self, terms: list[bytes]):
-        self.place = {term: i for i, term in enumerate(terms)}
+        self.terms = pa.array(terms, pa.large_binary())
         codes = np.array([int.from_bytes(hashlib.blake2b(t, digest_size=8).digest()) for t in terms], np.uint64)
         #: A hash of each term, and how many steps of each draw keep the term.
-        self.codes = codes
-        draws = np.random.default_rng(1).integers(0, 2**63, SUBSETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        mixed = (codes[:, None] ^ codes[:, None] >> np.uint64(29)) * draws
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-        chance = (mixed >> np.uint64(11)).astype(np.float64) / 2.0**53
-        self.steps = np.minimum(-np.log2(np.maximum(chance, 2.0**-40)) // 2, 15).astype(np.int8)
+        self.codes = [code.tobytes() for code in codes]
+        self.steps = np.empty((len(terms), SUBSETS), np.int8)
+        for k, draw in enumerate(np.random.default_rng(1).integers(0, 2**63, SUBSETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)):
+            mixed = (codes ^ codes >> np.uint64(29)) * draw
+            mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+            chance = (mixed >> np.uint64(11)).astype(np.float64) / 2.0**53
+            self.steps[:, k] = np.minimum(-np.log2(np.maximum(chance, 2.0**-40)) // 2, 15)
 
     def fingerprint(self, text: bytes) -> str:
         """``=`` and a digest of the text if it has no lexicon terms, else the step and the hashes at this step and the next."""
-        known = sorted(p for t in set(letter_runs(text)) if (p := self.place.get(t)) is not None)
-        if not known:
-            return "=" + hashlib.blake2b(text, digest_size=8).hexdigest()
-        steps, codes = self.steps[known].T, self.codes[known]
-        first = len(known).bit_length() // 2
-        hashes = []
-        for step in (first, first + 1):
-            draw, term = np.nonzero(steps >= step)
-            ends = np.searchsorted(draw, np.arange(SUBSETS + 1)).tolist()
-            members = codes[term].tobytes()
-            hashes += [f"{zlib.crc32(members[8 * a:8 * b]) & 0xFFFF:0{DIGITS}x}" if b > a else NO_TERMS for a, b in zip(ends, ends[1:])]
-        return f"{first:x}" + "".join(hashes)
+        return self.fingerprints(pa.array([text], pa.binary()))[0]
+
+    def fingerprints(self, texts: pa.Array) -> list[str]:
+        """The fingerprint of each text."""
+        marks: list[str] = []
+        for count, owner, runs in letter_runs_of(texts):
+            place = pc.index_in(runs, value_set=self.terms).fill_null(-1).to_numpy().astype(np.int64)
+            owner, place = np.divmod(distinct((owner * len(self.codes) + place)[place >= 0]), max(1, len(self.codes)))
+            known = np.bincount(owner, minlength=count).tolist()
+            first = np.array([n.bit_length() // 2 for n in known])
+            # The subsets that hold a term: few of them, as the step grows with the number of terms.
+            row, draw = np.nonzero(self.steps[place] >= first[owner][:, None])
+            later = self.steps[place[row], draw] > first[owner[row]]
+            cell = owner[row] * 2 * SUBSETS + draw
+            cells, terms = np.concatenate([cell, cell[later] + SUBSETS]), np.concatenate([place[row], place[row[later]]])
+            hashes = [0] * (count * 2 * SUBSETS)
+            for k, term in zip(cells.tolist(), terms.tolist()):
+                hashes[k] = crc32(self.codes[term], hashes[k])
+            written = np.full(len(hashes), len(WRITTEN) - 1)
+            written[cells] = np.array(hashes)[cells] & 0xFFFF
+            found, width = WRITTEN[written].tobytes().decode(), 2 * SUBSETS * DIGITS
+            for i, n in enumerate(known):
+                marks.append(f"{first[i]:x}{found[i * width:(i + 1) * width]}" if n
+                             else "=" + hashlib.blake2b(texts[len(marks)].as_py(), digest_size=8).hexdigest())
+        return marks
 
 
 def likeness(one: str, two: str) -> float:
@@ -122,10 +144,10 @@ def with_fingerprints(docs: DataFrame, terms: list[bytes], column: str = "finger
 
     ``terms`` comes from ``lexicon``. The new column replaces one of the same name."""
 
-    @F.pandas_udf("string")
-    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         printer = Fingerprinter(terms)
         for texts in batches:
-            yield texts.map(printer.fingerprint)
+            yield pa.array(printer.fingerprints(texts), pa.string())
 
     return docs.withColumn(column, fingerprint(F.coalesce("text", F.lit("")).cast("binary")))

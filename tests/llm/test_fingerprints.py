@@ -1,8 +1,12 @@
 """Fingerprints of equal, edited and unrelated texts."""
 
 import random
+from zlib import crc32
+
+import pyarrow as pa
 
 from sparkstudy.llm import fingerprints
+from sparkstudy.llm.words import letter_runs, letter_runs_of
 
 
 def _texts(count, words=200):
@@ -44,3 +48,21 @@ def test_likeness_across_steps():
     assert fingerprints.likeness(one, "2" + "aaaa" * 24 + "bbbb" * 24) == 1.0  # step 2 is the second of one and the first of the other
     assert fingerprints.likeness(one, "3" + "aaaa" * 48) == 0.0
     assert fingerprints.likeness(one, "=12") == 0.0
+
+
+def test_texts_taken_together_equal_each_by_itself(monkeypatch):
+    monkeypatch.setattr("sparkstudy.llm.words.TOGETHER", 5000)  # so that these few texts are read in several parts
+    texts = [t.encode() for t in _texts(40)] + [b"", b"  ", "Été x".encode(), b"a", b"", b"no such words"]
+    terms = sorted({w for t in texts[:40:2] for w in letter_runs(t)})
+    known = fingerprints.Fingerprinter(terms)
+
+    def plain(text):
+        places = [i for i, t in enumerate(terms) if t in set(letter_runs(text))]
+        first = len(places).bit_length() // 2
+        kept = [[b"".join(known.codes[i] for i in places if known.steps[i, k] >= step) for k in range(fingerprints.SUBSETS)] for step in (first, first + 1)]
+        return f"{first:x}" + "".join(f"{crc32(m) & 0xFFFF:04x}" if m else "----" for step in kept for m in step)
+
+    marks = known.fingerprints(pa.array(texts))
+    assert marks[:40] == [plain(t) for t in texts[:40]] and [m[0] for m in marks[40:]] == ["="] * 6
+    read = [(owner.tolist(), runs.to_pylist()) for _, owner, runs in letter_runs_of(pa.array(texts))]
+    assert len(read) > 5 and [w for _, runs in read for w in runs] == [w for t in texts for w in letter_runs(t)]
