@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -130,13 +129,22 @@ def likeness(one: str, two: str) -> float:
 
 
 def likeness_of(one: str, two: str) -> Column:
-    """The likeness of two columns of fingerprints."""
-
-    @F.pandas_udf("double")
-    def compared(ones: pd.Series, twos: pd.Series) -> pd.Series:
-        return pd.Series([likeness(a, b) for a, b in zip(ones, twos)], dtype=float)
+    """The ``likeness`` of two columns of fingerprints, worked out by Spark itself."""
+    ones, twos = F.col(one), F.col(two)
+    apart = F.conv(F.substring(ones, 1, 1), 16, 10).cast("int") - F.conv(F.substring(twos, 1, 1), 16, 10).cast("int")
+    width = SUBSETS * DIGITS
 
-    return compared(one, two)
+    def hashes(mark: Column, ahead: Column) -> Column:
+        shared = F.when(apart == 0, F.substring(mark, 2, 2 * width)).when(ahead, F.substring(mark, 2, width)).otherwise(F.substring(mark, 2 + width, width))
+        return F.regexp_extract_all(shared, F.lit(f"(.{{{DIGITS}}})"))
+
+    # Null where neither text has a term, else whether the hashes are equal: their mean, nulls aside, is the likeness.
+    same = F.zip_with(hashes(ones, apart > 0), hashes(twos, apart < 0), lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), (a == b).cast("int")))
+    counted = F.aggregate(same, F.struct(F.lit(0).alias("equal"), F.lit(0).alias("used")),
+                          lambda sums, x: F.struct((sums["equal"] + F.coalesce(x, F.lit(0))).alias("equal"), (sums["used"] + x.isNotNull().cast("int")).alias("used")),
+                          lambda sums: F.when(sums["used"] > 0, sums["equal"] / sums["used"]).otherwise(0.0))
+    return (F.when(ones == twos, 1.0).when(ones.startswith("=") | twos.startswith("="), 0.0)
+            .when(F.abs(apart) > 1, 0.0).otherwise(counted))
 
 
 def with_fingerprints(docs: DataFrame, terms: list[bytes], column: str = "fingerprint") -> DataFrame:

@@ -50,6 +50,19 @@ def test_likeness_across_steps():
     assert fingerprints.likeness(one, "=12") == 0.0
 
 
+def test_likeness_of_columns_equals_that_of_two_texts(spark):
+    draw = random.Random(3)
+    texts = _texts(30, 300) + _texts(30, 60) + _texts(30, 15) + ["", "1", "1"]
+    known = fingerprints.Fingerprinter(sorted({w for t in texts for w in letter_runs(t.encode())}))
+    marks = [known.fingerprint(t.encode()) for t in texts]
+    # Made-up edits: the first words of each text, so that many pairs lie one step apart.
+    marks += [known.fingerprint(t[:len(t) * draw.randrange(3, 9) // 10].encode()) for t in texts]
+    pairs = [(a, b) for i, a in enumerate(marks) for b in (marks[i - len(texts)], marks[i - 1], a)]
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", fingerprints.likeness_of("a", "b").alias("near")).collect()
+    expected = {(a, b): fingerprints.likeness(a, b) for a, b in pairs}
+    assert {(r.a, r.b): r.near for r in got} == expected and len(set(expected.values())) > 10
+
+
 def test_texts_taken_together_equal_each_by_itself(monkeypatch):
     monkeypatch.setattr("sparkstudy.llm.words.TOGETHER", 5000)  # so that these few texts are read in several parts
     texts = [t.encode() for t in _texts(40)] + [b"", b"  ", "Été x".encode(), b"a", b"", b"no such words"]
