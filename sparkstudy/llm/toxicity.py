@@ -1,113 +1,146 @@
 """Toxicity scores from the nearest labelled examples.
 
-The model keeps the words that set toxic texts apart, a TF-IDF vector of those
-words for each labelled example, and an inverted index of the vectors in blocks
-with the largest weight of each word per block. A text's score is the
-similarity-weighted vote of its nearest examples by exact cosine: blocks are
-read in the order of the most they could give, until none can beat the worst
-neighbour found.
+The model keeps a TF-IDF vector of every word of each labelled example, clean ones
+included, in which words that set toxic texts apart weigh more. A text's score is
+the vote of its nearest examples by exact cosine. Most words are rare, and an
+inverted index gives their part of the cosine for all examples at once. The part of
+the common words is a matrix in blocks of examples, and a block is read only if it
+could still hold one of the nearest.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled rows that a model is fitted on, at most; chosen by a hash of doc_id.
 MAX_EXAMPLES = 20_000
-#: Words that a model keeps, at most, the most frequent in toxic examples first.
-MAX_TERMS = 4096
-#: Examples whose vectors share a block of the index.
-BLOCK = 128
+#: How many times its TF-IDF weight a word gains if only toxic texts hold it.
+TELLING = 20.0
+#: Examples that share a block, share of the examples that hold a common word, and texts that are compared at once.
+BLOCK, COMMON, BATCH = 512, 0.125, 128
+#: More than the rounding error of a cosine, which is kept to six digits.
+SLACK = 1e-6
 #: Nearest examples that vote, and the weight of the share of toxic examples beside them.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.5
 WORD = re.compile(r"\w+")
-SCORED = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic: int>>"
+SCORED = "score double, doc_id array<bigint>, similarity array<double>, toxic array<int>"
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def count_terms(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of a text's known words, ascending, and how often each occurs."""
+    words = Counter(words_of(text))
+    columns = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+    order = np.argsort(columns)[np.count_nonzero(columns < 0):]
+    return columns[order], np.fromiter(words.values(), np.int32, len(words))[order]
+
+
 @dataclass
 class ToxicityModel:
-    """terms: word to column; idf by column; examples as sparse rows; rest_rate: share of toxic examples without any term."""
+    """terms: word to column; gain: weight by column; rate, rest_rate: share of toxic examples, and of those without words.
+
+    postings: row and weight of the examples that hold each rare word, from starts on. place: a common word's
+    column in common, the examples' weights of these words; most: the largest length of such a row in each block."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    gain: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     starts: np.ndarray
-    places: np.ndarray
-    weights: np.ndarray
+    postings: np.ndarray
+    place: np.ndarray
+    common: np.ndarray
     most: np.ndarray
     rate: float
     rest_rate: float
 
     @classmethod
-    def build(cls, terms: list[str], doc_freq: np.ndarray, n_docs: int, examples: pd.DataFrame) -> ToxicityModel:
-        """examples: doc_id, toxic and found, a {column: count} of each labelled text."""
-        idf = np.log((1 + n_docs) / (1 + doc_freq)) + 1
-        near = examples[examples["found"].map(len) > 0].reset_index(drop=True)
-        rest = examples[examples["found"].map(len) == 0]
-        blocks = max(1, -(-len(near) // BLOCK))
-        rows = [(t, i, w) for i, found in enumerate(near["found"]) for t, w in unit_vector(found, idf)]
-        rows.sort()
-        t, i, w = (np.array(x) for x in zip(*rows)) if rows else (np.array([], int), np.array([], int), np.array([]))
-        cell = t * blocks + i // BLOCK
-        most = np.zeros(len(terms) * blocks)
-        np.maximum.at(most, cell, w)
-        return cls({x: k for k, x in enumerate(terms)}, idf, near["doc_id"].to_numpy(), near["toxic"].to_numpy(dtype=int),
-                   np.searchsorted(cell, np.arange(len(terms) * blocks + 1)).reshape(-1), i % BLOCK, w, most.reshape(len(terms), blocks),
-                   float(examples["toxic"].mean()) if len(examples) else 0.0, (rest["toxic"].sum() + 0.01) / (len(rest) + 1))
-
-    def find(self, text: str | None) -> tuple[tuple[int, int], ...]:
-        counts = Counter(k for w in words_of(text) if (k := self.terms.get(w)) is not None)
-        return tuple(sorted(counts.items()))
-
-    def nearest(self, found: tuple[tuple[int, int], ...]) -> list[tuple[float, int]]:
-        """The nearest examples as (cosine, row), nearest first, ties to the earlier row."""
-        query, blocks = unit_vector(dict(found), self.idf), self.most.shape[1]
-        bound = sum(w * self.most[t] for t, w in query) * (1 + 1e-9)
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == NEIGHBOURS and bound[b] < best[0][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in query:
-                s, e = self.starts[t * blocks + b], self.starts[t * blocks + b + 1]
-                scores[self.places[s:e]] += w * self.weights[s:e]
-            for place in np.flatnonzero(scores):
-                item = (round(float(scores[place]), 12), -int(b * BLOCK + place))
-                if len(best) < NEIGHBOURS:
-                    heapq.heappush(best, item)
-                elif item > best[0]:
-                    heapq.heapreplace(best, item)
-        return [(s, -r) for s, r in sorted(best, reverse=True)]
-
-    def score(self, found: tuple[tuple[int, int], ...]) -> tuple[float, list[dict]]:
-        """The score and its evidence; a text without any term gets the share of toxic examples like it."""
-        near = self.nearest(found) if found else []
-        if not near:
-            return self.rest_rate, []
-        votes = sum(s * self.toxic[r] for s, r in near) + PRIOR_WEIGHT * self.rate
-        evidence = [{"doc_id": int(self.doc_ids[r]), "similarity": s, "toxic": int(self.toxic[r])} for s, r in near]
-        return float(votes / (sum(s for s, _ in near) + PRIOR_WEIGHT)), evidence
-
-
-def unit_vector(found: dict[int, int], idf: np.ndarray) -> list[tuple[int, float]]:
-    weights = [(t, (1 + np.log(n)) * idf[t]) for t, n in found.items()]
-    norm = sum(w * w for _, w in weights) ** 0.5
-    return [(t, w / norm) for t, w in weights]
+    def build(cls, terms: dict[str, int], gain: np.ndarray, examples: pa.Table) -> ToxicityModel:
+        """examples: doc_id, toxic, and the terms of each labelled text with their weights in its unit vector."""
+        doc_ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+        sizes = examples["terms"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+        term = examples["terms"].combine_chunks().flatten().to_numpy()
+        weight = examples["weights"].combine_chunks().flatten().to_numpy()
+        near, rest = sizes > 0, toxic[sizes == 0]
+        blocks = max(1, -(-near.sum() // BLOCK))
+        row = np.repeat(np.arange(near.sum(), dtype=np.int32), sizes[near])
+        frequent = np.flatnonzero(np.bincount(term, minlength=len(terms)) > COMMON * near.sum())
+        place = np.full(len(terms), -1, dtype=np.int32)
+        place[frequent] = np.arange(len(frequent))
+        dense = place[term] >= 0
+        common = np.zeros((blocks * BLOCK, len(frequent)), dtype=np.float32)
+        common[row[dense], place[term[dense]]] = weight[dense]
+        term, row, weight = term[~dense], row[~dense], weight[~dense]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
+        order = np.argsort(term, kind="stable").astype(np.int32)
+        postings = np.empty((len(term), 2), dtype=np.float32)
+        postings[:, 0], postings[:, 1] = row[order], weight[order]
+        return cls(terms, gain, doc_ids[near], toxic[near], starts, postings, place,
+                   common.reshape(blocks, BLOCK, -1), np.sqrt((common ** 2).sum(axis=1)).reshape(blocks, BLOCK).max(axis=1),
+                   float(toxic.mean()) if len(toxic) else 0.0, float(rest.sum() + 0.01) / (len(rest) + 1))
+
+    def nearest(self, found: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text's terms and counts, the rows and cosines of the nearest examples, nearest first, ties to the earlier row."""
+        size = len(self.most) * BLOCK
+        scores = np.zeros((len(found), size), dtype=np.float32)
+        queries = np.zeros((len(found), self.common.shape[2]), dtype=np.float32)
+        for i, (terms, counts) in enumerate(found):
+            weights, place = unit_vector(terms, counts, self.gain), self.place[terms]
+            rare = place < 0
+            queries[i, place[~rare]] = weights[~rare]
+            if rare.any():
+                starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
+                held = np.concatenate([self.postings[s:e] for s, e in zip(starts.tolist(), ends.tolist())])
+                scores[i] = np.bincount(held[:, 0].astype(int), held[:, 1] * np.repeat(weights[rare], ends - starts), minlength=size)
+        # Common words only add to a score, so the last of the nearest has at least what rare words give the k-th best block.
+        k = min(NEIGHBOURS, len(self.doc_ids))
+        tops = scores.reshape(len(found), -1, BLOCK).max(axis=2)
+        worst = np.partition(tops, -k, axis=1)[:, -k] - SLACK if 0 < k <= len(self.most) else np.zeros(len(found))
+        bound = tops + np.sqrt((queries ** 2).sum(axis=1))[:, None] * self.most
+        for b, block in enumerate(self.common):
+            able = np.flatnonzero(bound[:, b] + SLACK >= worst)
+            scores[able, b * BLOCK:(b + 1) * BLOCK] += queries[able] @ block.T
+        return [_best(s, w, k) for s, w in zip(scores, worst)]
+
+    def score(self, texts: list[str]) -> Iterator[tuple[float, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each text's score, and doc_id, similarity and label of the examples that voted.
+
+        A vote weighs s / (1.01 - s) at a cosine of s, so that a copy of an example outvotes texts that merely
+        resemble it. A text without any known word gets the share of toxic examples among those without words."""
+        for start in range(0, len(texts), BATCH):
+            for rows, near in self.nearest([count_terms(t, self.terms) for t in texts[start:start + BATCH]]):
+                votes, toxic = near / (1.01 - np.minimum(near, 1)), self.toxic[rows]
+                score = (votes @ toxic + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT) if len(rows) else self.rest_rate
+                yield float(score), self.doc_ids[rows], near, toxic
+
+
+def _best(scores: np.ndarray, worst: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the k largest scores above zero, of which none is below worst."""
+    rows = np.flatnonzero(scores >= max(worst, SLACK))
+    near = scores[rows].astype(float).round(6)
+    if len(rows) > k:
+        rows, near = rows[near >= (least := np.partition(near, -k)[-k])], near[near >= least]
+    order = np.argsort(-near, kind="stable")[:k]
+    return rows[order], near[order]
+
+
+def unit_vector(terms: np.ndarray, counts: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * gain[terms]
+    return weights / np.sqrt((weights ** 2).sum())
 
 
 def _origin(text: str) -> int:
@@ -122,57 +155,58 @@ def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.assign(origin=[_origin(t) for t in texts], words=[list(set(words_of(t))) for t in texts])
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """Words whose texts are toxic more often than not, at the lower end of a 95% interval.
+def telling_terms(examples: DataFrame) -> DataFrame:
+    """Every word of the examples, with the least share of toxic texts among those that hold it.
 
-    examples: toxic, origin, words. Copies of one text share their origin and count once."""
+    examples: toxic, origin, words. The share is the lower end of a 95% interval, so a word
+    needs several texts to tell. Copies of one text share their origin and count once."""
     n, p, z2 = F.col("n"), F.col("toxic") / F.col("n"), 4.0
     lower = (p + z2 / 2 / n - F.sqrt(z2 * (p * (1 - p) / n + z2 / 4 / n / n))) / (1 + z2 / n)
-    counts = (examples.groupBy("origin", "toxic").agg(F.min_by("words", "doc_id").alias("words"))
-              .select("toxic", F.explode("words").alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
-    best = counts.filter(lower >= 0.5).orderBy(F.desc("toxic"), "word").limit(MAX_TERMS)
-    return [r.word for r in best.select("word").collect()]
+    return (examples.select("origin", "toxic", F.explode("words").alias("word")).distinct()
+            .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).select("word", lower.alias("share")))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Fits the model on the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    At most ``max_examples`` labelled rows are used; document frequencies cover all
-    of ``docs``. Rows without a label or doc_id are left out; a doc_id labelled twice
-    counts as toxic if either label says so. Without any toxic example, every text
-    scores the same."""
+    At most ``max_examples`` labelled rows are used, with all their words; document
+    frequencies cover all of ``docs``. Rows without a label or doc_id are left out; a
+    doc_id labelled twice counts as toxic if either label says so. Without any toxic
+    example, no text scores as toxic."""
     marked = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     # A bounded table of two numbers a row: small enough to send to every executor at any input size.
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(
-        _describe, "doc_id long, toxic int, origin long, words array<string>")
-    terms = telling_terms(examples)
-    column = {w: k for k, w in enumerate(terms)}
-
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    telling = telling_terms(examples.mapInPandas(_describe, "doc_id long, toxic int, origin long, words array<string>")).toArrow().sort_by("word")
+    terms = {w: k for k, w in enumerate(telling["word"].to_pylist())}
+    share = telling["share"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, n = np.zeros(len(column) + 1, dtype=np.int64), 0
+        terms, counts, n = shared.value, np.zeros(len(shared.value) + 1, dtype=np.int64), 0
         for frame in frames:
             n += len(frame)
             for text in frame["text"]:
-                for k in {k for w in words_of(text) if (k := column.get(w)) is not None}:
-                    counts[k] += 1
+                words = set(words_of(text))
+                columns = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+                counts[columns[columns >= 0]] += 1
         counts[-1] = n
-        yield pd.DataFrame({"term": np.arange(len(counts)), "n": counts})
+        yield pd.DataFrame({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     freq = np.zeros(len(terms) + 1, dtype=np.int64)
-    for r in docs.select("text").mapInPandas(tally, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        freq[r.term] = r.n
+    found = docs.select("text").mapInPandas(tally, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    freq[found["term"].to_numpy()] = found["n"].to_numpy()
+
+    rate = chosen.agg(F.avg("toxic")).first()[0] or 0.0
+    excess = (share - rate).clip(0) / max(1 - rate, 1e-9)
+    gain = (np.log((1 + freq[-1]) / (1 + freq[:-1])) + 1) * (1 + TELLING * excess)
 
-    def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [Counter(k for w in words_of(t) if (k := column.get(w)) is not None) for t in frame["text"]]
-            yield frame[["doc_id", "toxic"]].assign(terms=[list(f) for f in found], counts=[list(f.values()) for f in found])
+            found = [count_terms(t, shared.value) for t in frame["text"]]
+            yield frame[["doc_id", "toxic"]].assign(terms=[t for t, _ in found], weights=[unit_vector(t, n, gain) for t, n in found])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(
-        locate, "doc_id long, toxic int, terms array<int>, counts array<int>").orderBy("doc_id").toPandas()
-    rows["found"] = [dict(zip(t, c)) for t, c in zip(rows["terms"], rows["counts"])]
-    return ToxicityModel.build(terms, freq[:-1], int(freq[-1]), rows)
+    rows = examples.mapInPandas(weigh, "doc_id long, toxic int, terms array<int>, weights array<float>").orderBy("doc_id").toArrow()
+    return ToxicityModel.build(terms, gain, rows)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,14 +214,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts hold no term and score as texts without terms do. Columns that are
     already called score or evidence are replaced; an empty table gives no rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
     @F.pandas_udf(SCORED)
     def score(texts: pd.Series) -> pd.DataFrame:
-        seen: dict = {}
-        found = [model.find(t) for t in texts]
-        for f in found:
-            if f not in seen:
-                seen[f] = model.score(f)
-        return pd.DataFrame({"score": [seen[f][0] for f in found], "evidence": [seen[f][1] for f in found]})
+        different = texts.fillna("").unique().tolist()
+        seen = dict(zip(different, shared.value.score(different)))
+        return pd.DataFrame([seen[t] for t in texts.fillna("")], columns=["score", "doc_id", "similarity", "toxic"])
 
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("score", "evidence")]
-    return docs.select(*others, score("text").alias("_found")).select(*others, "_found.score", "_found.evidence")
+    return docs.select(*others, score("text").alias("_found")).select(
+        *others, "_found.score", F.arrays_zip("_found.doc_id", "_found.similarity", "_found.toxic").alias("evidence"))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,5 +234,35 @@ def test_toxicity_learns_words_from_labels(spark, docs_of):
     assert {r.score for r in toxicity.with_toxicity(docs, empty).select("score").collect()} != {None}
 
 
+def test_toxicity_finds_a_copy_of_any_example(spark, docs_of):
+    rng = random.Random(5)
+    texts = {i: prose(60, rng) + (" grobbel snark" if i % 5 == 0 else "") for i in range(150)}  # made-up insults
+    rare = " ".join(f"odd{i}word" for i in range(40))  # made up: toxic by its label alone, no word of it occurs elsewhere
+    docs = docs_of(*texts.items(), (900, rare), (901, rare + " " + texts[1].split()[0]), (902, texts[1]))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in texts] + [(900, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert got[901].evidence[0].doc_id == 900 and got[901].score >= 0.7
+    assert got[902].evidence[0] == (1, 1.0, 0) and got[902].score < 0.1
+
+
+@pytest.mark.parametrize("common", [0.0, 0.125, 1.0])
+def test_toxicity_neighbours_equal_brute_force(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    monkeypatch.setattr(toxicity, "BLOCK", 128)
+    rng = np.random.default_rng(4)
+    held = (rng.random((3000, 200)) < 1 / np.arange(1, 201)) * rng.integers(1, 5, (3000, 200))
+    held[2000:2020] = held[:20]
+    gain = rng.uniform(1, 9, 200)
+    found = [(np.flatnonzero(h).astype(np.int32), h[h > 0].astype(np.int32)) for h in held]
+    examples = pa.table({"doc_id": range(3000), "toxic": [0] * 3000, "terms": [t for t, _ in found], "weights": [toxicity.unit_vector(t, n, gain) for t, n in found]})
+    model = toxicity.ToxicityModel.build({str(k): k for k in range(200)}, gain, examples)
+    weights = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * gain
+    unit = weights / np.sqrt((weights ** 2).sum(axis=1, keepdims=True))
+    for row, (rows, near) in enumerate(model.nearest(found[:100])):
+        cosines = unit @ unit[row]
+        assert np.allclose(near, np.sort(cosines)[::-1][:toxicity.NEIGHBOURS], atol=2e-6)
+        assert np.allclose(near, cosines[rows], atol=2e-6) and len(set(rows)) == toxicity.NEIGHBOURS
+
+
 def test_words_split_on_punctuation():
     assert decontaminate.words_of("A-b, c!!\nD") == re.findall(r"\w+", "a-b, c!!\nd")
