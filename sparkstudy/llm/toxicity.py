@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -29,6 +30,8 @@ MAX_EXAMPLES = 20_000
 TELLING = 20.0
 #: Examples that share a block, share of the examples that hold a common word, and texts that are compared at once.
 BLOCK, COMMON, BATCH = 512, 0.125, 128
+#: Examples whose words enter the index at once, to bound memory beside the index itself.
+INDEXED_AT_ONCE = 1024
 #: More than the rounding error of a cosine, which is kept to six digits.
 SLACK = 1e-6
 #: Nearest examples that vote, and the weight of the share of toxic examples beside them.
@@ -41,7 +44,27 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def count_terms(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+class Vocabulary:
+    """Different words, each with its place among them as its column.
+
+    They are kept and sent as one Arrow array. The table to look them up, which is
+    much larger, is made by each process that needs it; the driver does not."""
+
+    def __init__(self, words: pa.Array):
+        self.words = words
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.words,)
+
+    @cached_property
+    def get(self) -> Callable[[str, int], int]:
+        return dict(zip(self.words.to_pylist(), range(len(self.words)))).get
+
+
+def count_terms(text: str | None, terms: Vocabulary | dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The columns of a text's known words, ascending, and how often each occurs."""
     words = Counter(words_of(text))
     columns = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
@@ -56,7 +79,7 @@ class ToxicityModel:
     postings: row and weight of the examples that hold each rare word, from starts on. place: a common word's
     column in common, the examples' weights of these words; most: the largest length of such a row in each block."""
 
-    terms: dict[str, int]
+    terms: Vocabulary | dict[str, int]
     gain: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
@@ -69,26 +92,35 @@ class ToxicityModel:
     rest_rate: float
 
     @classmethod
-    def build(cls, terms: dict[str, int], gain: np.ndarray, examples: pa.Table) -> ToxicityModel:
+    def build(cls, terms: Vocabulary | dict[str, int], gain: np.ndarray, examples: pa.Table) -> ToxicityModel:
         """examples: doc_id, toxic, and the terms of each labelled text with their weights in its unit vector."""
         doc_ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
-        sizes = examples["terms"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-        term = examples["terms"].combine_chunks().flatten().to_numpy()
-        weight = examples["weights"].combine_chunks().flatten().to_numpy()
+        parts = examples.select(["terms", "weights"]).to_batches(max_chunksize=INDEXED_AT_ONCE)
+        sizes = np.concatenate([np.zeros(0, int), *[p["terms"].value_lengths().to_numpy(zero_copy_only=False) for p in parts]])
+        held = np.zeros(len(terms), dtype=np.int64)
+        for part in parts:
+            held += np.bincount(part["terms"].flatten().to_numpy(), minlength=len(terms))
         near, rest = sizes > 0, toxic[sizes == 0]
         blocks = max(1, -(-near.sum() // BLOCK))
-        row = np.repeat(np.arange(near.sum(), dtype=np.int32), sizes[near])
-        frequent = np.flatnonzero(np.bincount(term, minlength=len(terms)) > COMMON * near.sum())
+        frequent = np.flatnonzero(held > COMMON * near.sum())
         place = np.full(len(terms), -1, dtype=np.int32)
         place[frequent] = np.arange(len(frequent))
-        dense = place[term] >= 0
         common = np.zeros((blocks * BLOCK, len(frequent)), dtype=np.float32)
-        common[row[dense], place[term[dense]]] = weight[dense]
-        term, row, weight = term[~dense], row[~dense], weight[~dense]
-        starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
-        order = np.argsort(term, kind="stable").astype(np.int32)
-        postings = np.empty((len(term), 2), dtype=np.float32)
-        postings[:, 0], postings[:, 1] = row[order], weight[order]
+        held[frequent] = 0
+        starts = np.concatenate([[0], np.cumsum(held)])
+        postings = np.empty((starts[-1], 2), dtype=np.float32)
+        free, rows = starts[:-1].copy(), np.cumsum(near) - 1
+        for first, part in zip(np.cumsum([0, *map(len, parts)]), parts):
+            term, weight = part["terms"].flatten().to_numpy(), part["weights"].flatten().to_numpy()
+            row = np.repeat(rows[first:first + len(part)], sizes[first:first + len(part)])
+            dense = place[term] >= 0
+            common[row[dense], place[term[dense]]] = weight[dense]
+            order = np.flatnonzero(~dense)
+            order = order[np.argsort(term[order], kind="stable")]
+            term = term[order]
+            at = free[term] + np.arange(len(term)) - np.searchsorted(term, term)
+            postings[at, 0], postings[at, 1] = row[order], weight[order]
+            free += np.bincount(term, minlength=len(terms))
         return cls(terms, gain, doc_ids[near], toxic[near], starts, postings, place,
                    common.reshape(blocks, BLOCK, -1), np.sqrt((common ** 2).sum(axis=1)).reshape(blocks, BLOCK).max(axis=1),
                    float(toxic.mean()) if len(toxic) else 0.0, float(rest.sum() + 0.01) / (len(rest) + 1))
@@ -178,8 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     # A bounded table of two numbers a row: small enough to send to every executor at any input size.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     telling = telling_terms(examples.mapInPandas(_describe, "doc_id long, toxic int, origin long, words array<string>")).toArrow().sort_by("word")
-    terms = {w: k for k, w in enumerate(telling["word"].to_pylist())}
-    share = telling["share"].to_numpy()
+    terms, share = Vocabulary(telling["word"].combine_chunks()), telling["share"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(terms)
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, counts, n = shared.value, np.zeros(len(shared.value) + 1, dtype=np.int64), 0

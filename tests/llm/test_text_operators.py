@@ -1,8 +1,10 @@
 """Decontamination, line dedup, licences, private data, tokens and toxicity on small made-up rows."""
 
 import os
+import pickle
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -264,5 +266,21 @@ def test_toxicity_neighbours_equal_brute_force(monkeypatch, common):
         assert np.allclose(near, cosines[rows], atol=2e-6) and len(set(rows)) == toxicity.NEIGHBOURS
 
 
+def test_toxicity_index_needs_little_more_memory_than_it_holds():
+    rng = np.random.default_rng(8)
+    words = pa.array([f"w{k}" for k in range(50_000)])
+    held = [np.unique(rng.integers(0, len(words), 400, dtype=np.int32)) for _ in range(6000)]
+    examples = pa.table({"doc_id": range(6000), "toxic": [0] * 6000, "terms": held, "weights": [np.ones(len(h), np.float32) for h in held]})
+    tracemalloc.start()
+    try:
+        model = toxicity.ToxicityModel.build(toxicity.Vocabulary(words), np.ones(len(words)), examples)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    sent = pickle.dumps(model)
+    assert len(model.postings) == sum(map(len, held)) and most < 2.5 * len(sent)
+    assert pickle.loads(sent).terms.get("w7", -1) == 7
+
+
 def test_words_split_on_punctuation():
     assert decontaminate.words_of("A-b, c!!\nD") == re.findall(r"\w+", "a-b, c!!\nd")
