@@ -36,12 +36,19 @@ INDEXED_AT_ONCE = 1024
 SLACK = 1e-6
 #: Nearest examples that vote, and the weight of the share of toxic examples beside them.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.5
-WORD = re.compile(r"\w+")
+#: In UTF-8, the ASCII characters that no word holds become spaces; all other bytes stay.
+BETWEEN_WORDS = bytes(c if c >= 128 or re.match(r"\w", chr(c)) else 32 for c in range(256))
+#: The other characters that no word holds.
+OTHER_MARK = re.compile(r"[^\w\x00-\x7f]")
 SCORED = "score double, doc_id array<bigint>, similarity array<double>, toxic array<int>"
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """The runs of letters, digits and underscores in a text, in lower case.
+
+    Most marks between words are ASCII. A byte table and split() find these words in half the time that a pattern takes."""
+    text = (text or "").lower().encode().translate(BETWEEN_WORDS).decode()
+    return (text if text.isascii() else OTHER_MARK.sub(" ", text)).split()
 
 
 class Vocabulary:
@@ -140,13 +147,13 @@ class ToxicityModel:
                 scores[i] = np.bincount(held[:, 0].astype(int), held[:, 1] * np.repeat(weights[rare], ends - starts), minlength=size)
         # Common words only add to a score, so the last of the nearest has at least what rare words give the k-th best block.
         k = min(NEIGHBOURS, len(self.doc_ids))
-        tops = scores.reshape(len(found), -1, BLOCK).max(axis=2)
-        worst = np.partition(tops, -k, axis=1)[:, -k] - SLACK if 0 < k <= len(self.most) else np.zeros(len(found))
+        tops, worst = _floor(scores, k)
         bound = tops + np.sqrt((queries ** 2).sum(axis=1))[:, None] * self.most
         for b, block in enumerate(self.common):
             able = np.flatnonzero(bound[:, b] + SLACK >= worst)
             scores[able, b * BLOCK:(b + 1) * BLOCK] += queries[able] @ block.T
-        return [_best(s, w, k) for s, w in zip(scores, worst)]
+        # The whole scores raise that bound, so that few examples are left to be sorted.
+        return [_best(s, w, k) for s, w in zip(scores, _floor(scores, k)[1])]
 
     def score(self, texts: list[str]) -> Iterator[tuple[float, np.ndarray, np.ndarray, np.ndarray]]:
         """Each text's score, and doc_id, similarity and label of the examples that voted.
@@ -160,6 +167,12 @@ class ToxicityModel:
                 yield float(score), self.doc_ids[rows], near, toxic
 
 
+def _floor(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best score in each block, and what the k-th best score of a text is at least: that of the k-th best block."""
+    tops = scores.reshape(len(scores), -1, BLOCK).max(axis=2)
+    return tops, np.partition(tops, -k, axis=1)[:, -k] - SLACK if 0 < k <= tops.shape[1] else np.zeros(len(scores))
+
+
 def _best(scores: np.ndarray, worst: float, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the k largest scores above zero, of which none is below worst."""
     rows = np.flatnonzero(scores >= max(worst, SLACK))
