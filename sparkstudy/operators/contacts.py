contact_return_by_year: phone cells are read once

Symptom: Counting returning people parsed every phone cell three times and joined the lead files to their lines three times.
Evidence: Two stages over all 2.1 million lines took 92 of about 155 task seconds. Both parsed the same cells, and one did so twice, because Spark repeats an exploded expression in a filter.
Fix: The marks of a line (name, numbers, email) are stored once, with the year, and match_persons takes them from there. The years of a person come from one grouping instead of a distinct, a minimum and a join, and the count of lines per person is left out where it is not used.
Effect: at 1 GB of input CPU 1809 -> 1205 s, shuffle 5.14 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.75 GB, longest task 60 -> 35 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 9491 -> 5193 s, shuffle 31.72 -> 26.61 GB, spill 4.31 -> 4.56 GB, read 25.67 -> 22.84 GB, longest task 88 -> 46 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 2042 -> 1241 s, shuffle 5.14 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.75 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -152,17 +152,22 @@ def person_marks(lines: DataFrame, plan: DataFrame, *keep: str) -> DataFrame:
     return classified(lines, plan).select("row_id", *keep, person_name().alias("name"), reach.alias("reach"))
 
 
-def match_persons(lines: DataFrame, plan: DataFrame) -> DataFrame:
+def match_persons(lines: DataFrame, plan: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """The person behind every line: (row_id, person_id, n_lines).
 
     Two lines are one person if they have the same name and share a possible number
     or an email, directly or through other lines. ``person_id`` is the smallest
     row_id of the person's lines. A line without a name is a person of its own.
 
+    Reading phone cells costs more than all else here. A caller that has stored the
+    :func:`person_marks` of its lines passes them as ``marks``; the result then has
+    the lines of ``marks``, with the other columns kept there.
+
     The graph links numbers and emails, not lines: a name's number is one node however
     many lines repeat it, and a number that other names use too is another node there."""
-    named = person_marks(lines, plan)
-    points = materialize(named.where(F.col("name").isNotNull()).select("row_id", "name", F.explode("reach").alias("point")), "points")
+    if marks is None:
+        marks = materialize(person_marks(lines, plan), "person-marks")
+    points = marks.where(F.col("name").isNotNull()).select("row_id", "name", F.explode("reach").alias("point"))
     # A node is known by its first line. Two nodes with the same first line are linked by it anyway.
     nodes = points.groupBy("name", "point").agg(F.min("row_id").alias("node"))
     placed = materialize(points.join(nodes, ["name", "point"]).select("row_id", "node"), "placed")
@@ -170,9 +175,12 @@ def match_persons(lines: DataFrame, plan: DataFrame) -> DataFrame:
     links = least.where(F.col("a") < F.col("last")).select("a", F.explode("nodes").alias("b"))
     roots = connected_components(links).withColumnRenamed("node", "a")
     persons = least.select("row_id", "a").join(roots, "a", "left").select("row_id", F.coalesce("component", "a").alias("person_id"))
-    matched = materialize(lines.select("row_id").join(persons, "row_id", "left").select(
-        "row_id", F.coalesce("person_id", "row_id").alias("person_id")), "persons")
-    return matched.join(matched.groupBy("person_id").agg(F.count("*").alias("n_lines")), "person_id").select("row_id", "person_id", "n_lines")
+    kept = [c for c in marks.columns if c not in ("row_id", "name", "reach")]
+    matched = materialize(marks.select("row_id", *kept).join(persons, "row_id", "left").select(
+        "row_id", F.coalesce("person_id", "row_id").alias("person_id"), *kept), "persons")
+    # A left join, as the planner leaves the count out where nobody asks for it.
+    sizes = matched.groupBy("person_id").agg(F.count("*").alias("n_lines"))
+    return matched.where(F.col("person_id").isNotNull()).join(sizes, "person_id", "left").select("row_id", "person_id", "n_lines", *kept)
 
 
 # --- master contact table ---------------------------------------------------------------

@@ -81,11 +81,12 @@ def contact_return_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     possible number nor an email, cannot be matched and are left out."""
     files, rows, plan = _tables(spark, tables_dir, "lead_files", "lead_rows", "numbering_plan")
     leads = canonical_leads(files, rows)
-    known = contacts.person_marks(leads, plan, "year").where(F.col("name").isNotNull() & (F.size("reach") > 0)).select("row_id", "year")
-    seen = materialize(known.join(contacts.match_persons(leads, plan), "row_id").select("person_id", "year").distinct(), "person-years")
-    first = seen.groupBy("person_id").agg(F.min("year").alias("first_year"))
+    marks = materialize(contacts.person_marks(leads, plan, "year"), "person-marks")
+    known = marks.where(F.col("name").isNotNull() & (F.size("reach") > 0))
+    seen = contacts.match_persons(leads, plan, known).groupBy("person_id").agg(F.collect_set("year").alias("years"))
+    each = seen.select(F.array_min("years").alias("first_year"), F.explode("years").alias("year"))
     # One row per pair of years from here on.
-    cohorts = materialize(seen.join(first, "person_id").groupBy("first_year", "year").agg(F.count("*").alias("n")), "cohorts")
+    cohorts = materialize(each.groupBy("first_year", "year").agg(F.count("*").alias("n")), "cohorts")
     people = cohorts.where("first_year = year").select("first_year", F.col("n").alias("n_people"))
     grid = people.join(cohorts.select("year").distinct(), F.col("year") > F.col("first_year"))
     returned = F.coalesce("n", F.lit(0)).cast("long")

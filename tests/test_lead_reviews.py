@@ -51,6 +51,22 @@ def test_returning_people_match_a_count_by_person(spark, data_dir):
     assert all(r.pct_returned == pytest.approx(100 * r.n_returned / r.n_people) for r in got)
 
 
+def test_returning_people_are_counted_from_one_reading_of_the_phone_cells(spark, tmp_path, monkeypatch):
+    files = [(1, 2015, ["name", "phone", "email"]), (2, 2016, ["name", "phone", "email"]), (3, 2017, ["name", "phone", "email"]), (4, None, ["name", "phone", "email"])]
+    ann, bo, cy = ["Ann", "+7 900 111-11-11", None], ["Bo", None, "b@x.org"], ["Cy", "+7 900 333-33-33", None]
+    # A line that comes twice, a row_id shared by lines of two years, lines without row_id, year, name, number or cells.
+    rows = [(1, 1, 1, ann), (1, 1, 1, ann), (2, 1, 2, bo), (3, 3, 1, ann), (4, 2, 1, cy), (4, 3, 2, cy), (None, 2, 2, bo), (5, 4, 1, bo),
+            (6, 2, 3, [None, "+7 900 111-11-11", None]), (7, 2, 4, ["Ann", "n/a", " "]), (8, 2, 5, None), (9, None, 1, ann)]
+    for name, data, schema in [("lead_files", files, "file_id long, year int, headers array<string>"), ("lead_rows", rows, "row_id long, file_id long, row_seq long, cells array<string>"),
+                               ("numbering_plan", [("7", [10])], "calling_code string, lengths array<int>")]:
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    read, classified = [], contacts.classified
+    monkeypatch.setattr(contacts, "classified", lambda *a: read.append(a) or classified(*a))
+    got = {(r.first_year, r.year): (r.n_people, r.n_returned) for r in lead_reviews.contact_return_by_year(spark, str(tmp_path)).collect()}
+    assert got == {(2015, 2016): (2, 0), (2015, 2017): (2, 1), (2016, 2017): (1, 1)}
+    assert len(read) == 1
+
+
 def test_a_wave_sent_again_reaches_no_number_twice(spark, tmp_path):
     columns = "formatted_phone string, wave int, year int, file_id long, row_seq long, row_id long, phone_pos int, name string, nationality string, phone_country string"
     line = lambda phone, wave, i: (phone, wave, 2015, 1, i, i, 1, "Ada", None, "X")
